@@ -1,0 +1,9 @@
+from carestar import jobs
+
+
+def test_category_summary_shape(spark, tiny):
+    df = jobs.diagnosis_category_summary(spark, tiny)
+    assert df.columns == ["diagnosis_category", "encounters", "bed_days", "total_cost"]
+    rows = {r.diagnosis_category: r for r in df.collect()}
+    assert set(rows) <= {None, "Cardiology", "Endocrinology", "Respiratory", "General"}
+    assert sum(r.encounters for r in rows.values()) == jobs.star_of(spark, tiny).silver_encounters.count()
