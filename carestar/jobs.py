@@ -3,23 +3,337 @@
 Every job takes a Spark session and the folder that holds the landed tables
 (``patients.parquet``, ``encounters.parquet``, ``medications.parquet`` and
 ``landed_files.parquet``) and returns a DataFrame. Jobs that write tables
-put them below the session's ``spark.checkpoint.dir`` and return what they
-read back.
+put them in a fresh folder below the session's ``spark.checkpoint.dir`` and
+return what they read back. Reports build the star schema lazily from the
+feeds, so Catalyst prunes whatever a report does not use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carestar.plans import reports
+from carestar import schemas
+from carestar.plans import care, quality, reports, silver, warehouse
 from carestar.plans.star import DEFAULT_RUN_TS, Star, build_star, read_feeds
+from carestar.session import scratch_path
+from carestar.sources import catalog
+from carestar.sources.feeds import read_feed, read_table
+from carestar.sources.parquet import write_table
 
 
 def star_of(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> Star:
     return build_star(spark, read_feeds(spark, root), run_ts)
 
 
+def _feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {f: read_feed(spark, root, f) for f in ("patients", "encounters", "medications")}
+
+
+# ---- tables of the warehouse ------------------------------------------------
+
+def _refresh_one(spark: SparkSession, root: str, name: str) -> DataFrame:
+    out = scratch_path(spark, "warehouse")
+    return warehouse.refresh_warehouse(spark, read_feeds(spark, root), out, tables=[name])[name]
+
+
+def silver_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, tidied patient feed written as the unpartitioned silver table."""
+    return _refresh_one(spark, root, "silver_patients")
+
+
+def silver_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Typed encounter feed with valid stays, partitioned by ingest month."""
+    return _refresh_one(spark, root, "silver_encounters")
+
+
+def silver_medications(spark: SparkSession, root: str) -> DataFrame:
+    """Medication feed with a parsed administration time, partitioned by ingest month."""
+    return _refresh_one(spark, root, "silver_medications")
+
+
+def dim_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Patient dimension: one member per patient id with a dense key."""
+    return _refresh_one(spark, root, "dim_patient")
+
+
+def dim_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Provider dimension of the providers of kept encounters."""
+    return _refresh_one(spark, root, "dim_provider")
+
+
+def dim_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnosis dimension of normalized codes with their category."""
+    return _refresh_one(spark, root, "dim_diagnosis")
+
+
+def dim_medication(spark: SparkSession, root: str) -> DataFrame:
+    """Medication dimension of normalized (drug, route) pairs."""
+    return _refresh_one(spark, root, "dim_medication")
+
+
+def dim_time(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension, 2010-01-01 to 2035-12-31."""
+    return _refresh_one(spark, root, "dim_time")
+
+
+def fact_encounter(spark: SparkSession, root: str) -> DataFrame:
+    """Encounter fact, rebuilt together with the dimensions it references."""
+    return _refresh_one(spark, root, "fact_encounter")
+
+
+def fact_medication_admin(spark: SparkSession, root: str) -> DataFrame:
+    """Medication administration fact, rebuilt after fact_encounter and the dimensions."""
+    return _refresh_one(spark, root, "fact_medication_admin")
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """One full refresh; returns the row count of each of the ten tables."""
+    out = scratch_path(spark, "warehouse")
+    return warehouse.row_counts(warehouse.refresh_warehouse(spark, read_feeds(spark, root), out))
+
+
+def register_tables(spark: SparkSession, root: str, database: str = "carestar_gold") -> DataFrame:
+    """Refresh, then expose the seven gold tables to SQL in ``database``."""
+    out = scratch_path(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, read_feeds(spark, root), out)
+    locations = {t: warehouse.table_location(out, t) for t in schemas.GOLD_TABLES}
+    return catalog.register_tables(spark, database, locations)
+
+
+def star_schema_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh, then check key uniqueness, key resolution and completeness."""
+    out = scratch_path(spark, "warehouse")
+    tables = warehouse.refresh_warehouse(spark, read_feeds(spark, root), out)
+    return warehouse.star_schema_integrity(tables)
+
+
+def quarantine_rejected_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Write the encounter rows silver cleaning drops, with the reason,
+    to a quarantine table beside silver encounters."""
+    out = scratch_path(spark, "silver")
+    enc = read_feed(spark, root, "encounters")
+    write_table(silver.silver_encounters(enc, DEFAULT_RUN_TS), f"{out}/silver_encounters",
+                schemas.SILVER_ENCOUNTERS, schemas.SILVER_PARTITIONS)
+    rejected = silver.rejected_encounters(enc)
+    return write_table(rejected, f"{out}/silver_encounters_rejected", rejected.schema)
+
+
+# ---- reports over the star ---------------------------------------------------
+
 def diagnosis_category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Encounter count, bed days and total cost per diagnosis category."""
     s = star_of(spark, root)
     return reports.diagnosis_category_summary(s.fact_encounter, s.dim_diagnosis)
+
+
+def cost_by_diagnosis_code(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, patients, stay and cost statistics per diagnosis code."""
+    return reports.cost_by_diagnosis_code(star_of(spark, root).fact_encounter)
+
+
+def monthly_encounter_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters, patients, bed days and cost per admission month."""
+    s = star_of(spark, root)
+    return reports.monthly_encounter_trend(s.fact_encounter, s.dim_time)
+
+
+def length_of_stay_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters per stay length with shares and cumulative shares."""
+    return reports.length_of_stay_distribution(star_of(spark, root).fact_encounter)
+
+
+def weekend_admission_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of weekend admissions per diagnosis category."""
+    s = star_of(spark, root)
+    return reports.weekend_admission_share(s.fact_encounter, s.dim_time, s.dim_diagnosis)
+
+
+def quarterly_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters and cost by year, quarter and category with subtotals."""
+    s = star_of(spark, root)
+    return reports.quarterly_cost_rollup(s.fact_encounter, s.dim_time, s.dim_diagnosis)
+
+
+def provider_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters, patients, bed days and cost per provider."""
+    s = star_of(spark, root)
+    return reports.provider_workload(s.fact_encounter, s.dim_provider)
+
+
+def top_providers_by_cost(spark: SparkSession, root: str) -> DataFrame:
+    """The ten providers with the highest total encounter cost."""
+    s = star_of(spark, root)
+    return reports.top_providers_by_cost(reports.provider_workload(s.fact_encounter, s.dim_provider))
+
+
+def patient_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient: encounters, bed days, cost, administrations, first and last admission."""
+    s = star_of(spark, root)
+    return reports.patient_utilization(s.fact_encounter, s.fact_medication_admin,
+                                       s.dim_patient, s.dim_time)
+
+
+def patients_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """Patient counts by age band and gender."""
+    return reports.patients_by_age_band(star_of(spark, root).dim_patient)
+
+
+def cost_percentiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and 90th percentile of encounter cost per category."""
+    s = star_of(spark, root)
+    return reports.cost_percentiles_by_category(s.fact_encounter, s.dim_diagnosis)
+
+
+def cost_outlier_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters billed above their category's 99th percentile cost."""
+    s = star_of(spark, root)
+    return reports.cost_outlier_encounters(s.fact_encounter, s.dim_diagnosis)
+
+
+def month_over_month_cost_change(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly cost against the calendar month before."""
+    s = star_of(spark, root)
+    return reports.month_over_month_cost_change(s.fact_encounter, s.dim_time)
+
+
+def running_cost_per_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative cost and encounter number per patient in admission order."""
+    s = star_of(spark, root)
+    return reports.running_cost_per_patient(s.fact_encounter, s.dim_time)
+
+
+def medication_usage_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Administrations per normalized drug, route and month."""
+    s = star_of(spark, root)
+    return reports.medication_usage_by_month(s.fact_medication_admin, s.dim_medication, s.dim_time)
+
+
+def route_mix_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mix of administration routes within each diagnosis category."""
+    s = star_of(spark, root)
+    return reports.route_mix_by_category(s.fact_medication_admin, s.fact_encounter, s.dim_diagnosis)
+
+
+def polypharmacy_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters during which at least five different drugs were given."""
+    s = star_of(spark, root)
+    return reports.polypharmacy_encounters(s.fact_medication_admin, s.dim_medication)
+
+
+def zip3_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Patients, encounters and cost per three-digit postal prefix."""
+    s = star_of(spark, root)
+    return reports.zip3_utilization(s.dim_patient, s.fact_encounter)
+
+
+def weekday_admission_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions and mean stay by weekday of admission."""
+    s = star_of(spark, root)
+    return reports.weekday_admission_pattern(s.fact_encounter, s.dim_time)
+
+
+def admissions_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Encounters and bed days over every subset of (gender, category)."""
+    s = star_of(spark, root)
+    return reports.admissions_cube(s.fact_encounter, s.dim_patient, s.dim_diagnosis)
+
+
+def approx_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate cost quantiles per category."""
+    s = star_of(spark, root)
+    return reports.approx_cost_quantiles(s.fact_encounter, s.dim_diagnosis)
+
+
+def approx_distinct_providers_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct providers per category."""
+    s = star_of(spark, root)
+    return reports.approx_distinct_providers_by_category(s.fact_encounter, s.dim_diagnosis)
+
+
+def approx_distinct_patients_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct patients admitted per month."""
+    enc = read_feed(spark, root, "encounters")
+    return reports.approx_distinct_patients_by_month(silver.silver_encounters(enc, DEFAULT_RUN_TS))
+
+
+# ---- stays and administrations -------------------------------------------------
+
+def _silver_encounters(spark: SparkSession, root: str) -> DataFrame:
+    return silver.silver_encounters(read_feed(spark, root, "encounters"), DEFAULT_RUN_TS)
+
+
+def readmissions_30d(spark: SparkSession, root: str) -> DataFrame:
+    """Stays followed by another admission of the patient within 30 days."""
+    return care.readmissions_30d(_silver_encounters(spark, root))
+
+
+def daily_census(spark: SparkSession, root: str) -> DataFrame:
+    """Patients in house and admissions for every day of the covered period."""
+    return care.daily_census(_silver_encounters(spark, root))
+
+
+def episodes_of_care(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's overlapping or back-to-back stays merged into episodes."""
+    return care.episodes_of_care(_silver_encounters(spark, root))
+
+
+def first_administration_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from admission to the first medication, per encounter."""
+    meds = silver.silver_medications(read_feed(spark, root, "medications"), DEFAULT_RUN_TS)
+    return care.first_administration_delay(_silver_encounters(spark, root), meds)
+
+
+def medication_outside_stay(spark: SparkSession, root: str) -> DataFrame:
+    """Administrations dated outside their encounter's stay."""
+    return care.medication_outside_stay(read_feed(spark, root, "medications"),
+                                        read_feed(spark, root, "encounters"))
+
+
+def orphan_medications(spark: SparkSession, root: str) -> DataFrame:
+    """Administrations not tied to a kept encounter, with the reason."""
+    return care.orphan_medications(read_feed(spark, root, "medications"),
+                                   read_feed(spark, root, "encounters"))
+
+
+def late_arriving_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Encounter rows landing more than 30 days after the stay ended."""
+    return care.late_arriving_encounters(read_feed(spark, root, "encounters"))
+
+
+# ---- feed quality --------------------------------------------------------------
+
+def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, blank and unparseable values per column of the three feeds."""
+    return quality.feed_quality_report(_feeds(spark, root))
+
+
+def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact copies and re-sent or changed versions per feed."""
+    return quality.repeated_rows_report(_feeds(spark, root))
+
+
+def medication_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Raw spellings per normalized drug name."""
+    return quality.medication_name_variants(read_feed(spark, root, "medications"))
+
+
+def patient_version_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Patient ids delivered with conflicting attribute versions."""
+    sp = silver.silver_patients(read_feed(spark, root, "patients"), DEFAULT_RUN_TS)
+    return quality.patient_version_conflicts(sp)
+
+
+# ---- stored tables --------------------------------------------------------------
+
+def profile_table(spark: SparkSession, root: str) -> DataFrame:
+    """Column types, row count, files and bytes of each landed feed table."""
+    from functools import reduce
+    return reduce(DataFrame.unionByName, [
+        catalog.profile_table(read_table(spark, root, t), t)
+        for t in ("patients", "encounters", "medications")])
+
+
+def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """First three medication rows by landing time and id."""
+    return catalog.preview_rows(read_feed(spark, root, "medications"),
+                                ["received_at", "medication_admin_id"], 3)

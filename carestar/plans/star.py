@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,34 +28,69 @@ def read_feeds(spark: SparkSession, root: str) -> Feeds:
     return Feeds(*(read_feed(spark, root, f) for f in ("patients", "encounters", "medications")))
 
 
-@dataclass
 class Star:
-    silver_patients: DataFrame
-    silver_encounters: DataFrame
-    silver_medications: DataFrame
-    dim_patient: DataFrame
-    dim_provider: DataFrame
-    dim_diagnosis: DataFrame
-    dim_medication: DataFrame
-    dim_time: DataFrame
-    fact_encounter: DataFrame
-    fact_medication_admin: DataFrame
+    """The ten warehouse tables of one run, each built on first use.
+
+    Building is lazy per table, so a report pays only for the dimensions it
+    reads; dimension keys are numbered (and checkpointed) once per Star.
+    """
+
+    TABLES = ("silver_patients", "silver_encounters", "silver_medications", "dim_patient",
+              "dim_provider", "dim_diagnosis", "dim_medication", "dim_time",
+              "fact_encounter", "fact_medication_admin")
+
+    def __init__(self, spark: SparkSession, feeds: Feeds, run_ts=DEFAULT_RUN_TS,
+                 start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END):
+        self.spark, self.feeds, self.run_ts, self.start, self.end = spark, feeds, run_ts, start, end
+
+    @cached_property
+    def silver_patients(self) -> DataFrame:
+        return silver.silver_patients(self.feeds.patients, self.run_ts)
+
+    @cached_property
+    def silver_encounters(self) -> DataFrame:
+        return silver.silver_encounters(self.feeds.encounters, self.run_ts)
+
+    @cached_property
+    def silver_medications(self) -> DataFrame:
+        return silver.silver_medications(self.feeds.medications, self.run_ts)
+
+    @cached_property
+    def dim_patient(self) -> DataFrame:
+        return dimensions.dim_patient(self.silver_patients, self.run_ts)
+
+    @cached_property
+    def dim_provider(self) -> DataFrame:
+        return dimensions.dim_provider(self.silver_encounters)
+
+    @cached_property
+    def dim_diagnosis(self) -> DataFrame:
+        return dimensions.dim_diagnosis(self.silver_encounters)
+
+    @cached_property
+    def dim_medication(self) -> DataFrame:
+        return dimensions.dim_medication(self.silver_medications)
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        return dimensions.dim_time(self.spark, self.start, self.end)
+
+    @cached_property
+    def fact_encounter(self) -> DataFrame:
+        return facts.fact_encounter(self.silver_encounters, self.dim_patient, self.dim_provider,
+                                    self.dim_diagnosis, self.start, self.end)
+
+    @cached_property
+    def fact_medication_admin(self) -> DataFrame:
+        return facts.fact_medication_admin(self.silver_medications, self.dim_medication,
+                                           self.dim_patient, self.fact_encounter,
+                                           self.start, self.end)
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: getattr(self, name) for name in self.TABLES}
 
 
 def build_star(spark: SparkSession, feeds: Feeds, run_ts=DEFAULT_RUN_TS,
                start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> Star:
-    """All ten tables from the three feeds for one run time."""
-    sp = silver.silver_patients(feeds.patients, run_ts)
-    se = silver.silver_encounters(feeds.encounters, run_ts)
-    sm = silver.silver_medications(feeds.medications, run_ts)
-    dp = dimensions.dim_patient(sp, run_ts)
-    dpr = dimensions.dim_provider(se)
-    dd = dimensions.dim_diagnosis(se)
-    dm = dimensions.dim_medication(sm)
-    dt_ = dimensions.dim_time(spark, start, end)
-    fe = facts.fact_encounter(se, dp, dpr, dd, start, end)
-    fm = facts.fact_medication_admin(sm, dm, dp, fe, start, end)
-    return Star(sp, se, sm, dp, dpr, dd, dm, dt_, fe, fm)
+    """All ten tables from the three feeds for one run time (built on use)."""
+    return Star(spark, feeds, run_ts, start, end)
