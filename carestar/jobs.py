@@ -337,3 +337,151 @@ def preview_rows(spark: SparkSession, root: str) -> DataFrame:
     """First three medication rows by landing time and id."""
     return catalog.preview_rows(read_feed(spark, root, "medications"),
                                 ["received_at", "medication_admin_id"], 3)
+
+
+# ---- history, merges and incremental loads ---------------------------------------
+
+def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Patient ids linked into clusters through shared name, birth date and zip."""
+    from carestar.plans.identity import patient_identity_clusters as clusters
+    return clusters(silver.silver_patients(read_feed(spark, root, "patients"), DEFAULT_RUN_TS))
+
+
+def scd2_dim_patient(spark: SparkSession, root: str) -> DataFrame:
+    """Patient history: one version per change of gender, birth date or zip."""
+    from carestar.plans.history import merge_scd2
+    sp = silver.silver_patients(read_feed(spark, root, "patients"), DEFAULT_RUN_TS)
+    return merge_scd2(spark, sp, scratch_path(spark, "scd2_dim_patient"))
+
+
+def upsert_silver_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Merge patient deliveries, one batch per landing year, into the latest
+    cleaned version of each patient."""
+    from carestar.plans.history import apply_patient_batches, landing_cutoffs
+    patients = read_feed(spark, root, "patients")
+    return apply_patient_batches(spark, patients, scratch_path(spark, "current_patients"),
+                                 landing_cutoffs(patients), DEFAULT_RUN_TS)
+
+
+def incremental_silver_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Append landed encounter rows to silver encounters, one run per landing year."""
+    from carestar.plans.history import append_encounter_runs, landing_cutoffs
+    enc = read_feed(spark, root, "encounters")
+    return append_encounter_runs(spark, enc, scratch_path(spark, "silver_encounters"),
+                                 landing_cutoffs(enc))
+
+
+def merge_fact_medication_admin(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert administration batches (one per landing year) into a medication
+    fact holding each administration once."""
+    from carestar.plans import facts
+    from carestar.plans.history import apply_latest_batches, landing_cutoffs
+    s = star_of(spark, root)
+    meds = read_feed(spark, root, "medications")
+    state = apply_latest_batches(spark, meds, "medication_admin_id",
+                                 scratch_path(spark, "administrations"), landing_cutoffs(meds),
+                                 schemas.feed_schema("medications"))
+    return facts.fact_medication_admin(silver.silver_medications(state, DEFAULT_RUN_TS),
+                                       s.dim_medication, s.dim_patient, s.fact_encounter,
+                                       distinct_encounters=True)
+
+
+# ---- CSV feeds ---------------------------------------------------------------------
+
+def read_feed_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the landed encounter CSV files, bound by each file's header."""
+    from carestar.sources.csv_feed import parse_feed_files
+    files = read_table(spark, root, "landed_files").where(F.col("feed") == "encounters")
+    return parse_feed_files(files, "encounters")
+
+
+def land_feed_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Land the encounter feed as a headered CSV folder and read it back."""
+    from carestar.sources.csv_feed import land_feed_csv as land
+    enc = read_feed(spark, root, "encounters")
+    text = enc.withColumn("received_at",
+                          F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    return land(text, scratch_path(spark, "landed_encounters"))
+
+
+# ---- synthetic feeds -----------------------------------------------------------------
+
+def generate_encounters(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Reproducible synthetic stays for the patients of the patient feed."""
+    from carestar.plans.synthetic import generate_encounters as gen
+    return gen(read_feed(spark, root, "patients"), seed)
+
+
+def generate_medications(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Reproducible synthetic administrations within the encounter feed's stays."""
+    from carestar.plans.synthetic import generate_medications as gen
+    return gen(read_feed(spark, root, "encounters"), seed)
+
+
+# ---- models ------------------------------------------------------------------------------
+
+def length_of_stay_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted stay length for the holdout encounters."""
+    from carestar.plans.models import length_of_stay_model as model
+    s = star_of(spark, root)
+    return model(s.fact_encounter, s.dim_patient, s.dim_diagnosis, s.dim_time)
+
+
+def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """30-day readmission risk score for every discharge."""
+    from carestar.plans.models import readmission_features, readmission_risk_model as model
+    s = star_of(spark, root)
+    feats = readmission_features(care.readmissions_30d(s.silver_encounters), s.fact_encounter,
+                                 s.dim_patient, s.dim_diagnosis, s.silver_medications)
+    return model(feats)
+
+
+# ---- streams -----------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_silver_medications(spark: SparkSession, root: str) -> DataFrame:
+    """Continuous ingest of the medication feed into silver medications."""
+    from carestar.streaming import jobs as streams
+    return streams.stream_silver_medications(spark, root, *_stream_paths(spark, "stream_silver"))
+
+
+def stream_dedupe_administrations(spark: SparkSession, root: str) -> DataFrame:
+    """The administration stream with re-sent messages dropped."""
+    from carestar.streaming import jobs as streams
+    return streams.stream_dedupe_administrations(spark, root, *_stream_paths(spark, "stream_dedupe"))
+
+
+def stream_hourly_administrations(spark: SparkSession, root: str) -> DataFrame:
+    """Administrations per clock hour and route from the stream."""
+    from carestar.streaming import jobs as streams
+    return streams.stream_hourly_administrations(spark, root, *_stream_paths(spark, "stream_hourly"))
+
+
+def stream_late_administrations(spark: SparkSession, root: str) -> DataFrame:
+    """Administrations that landed more than a day after they were given."""
+    from carestar.streaming import jobs as streams
+    return streams.stream_late_administrations(spark, root, *_stream_paths(spark, "stream_late"))
+
+
+def stream_encounter_costs_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily encounter counts and cost kept current from the encounter stream."""
+    from carestar.streaming import jobs as streams
+    return streams.stream_encounter_costs_by_day(spark, root, *_stream_paths(spark, "stream_costs"))
+
+
+def stream_patient_upserts(spark: SparkSession, root: str) -> DataFrame:
+    """The patient feed applied as a stream of upserts."""
+    from carestar.streaming import jobs as streams
+    return streams.stream_patient_upserts(spark, root, *_stream_paths(spark, "stream_patients"))
+
+
+def stream_fact_medication_admin(spark: SparkSession, root: str) -> DataFrame:
+    """The medication fact kept current from the medication and encounter streams."""
+    from carestar.streaming import jobs as streams
+    out, ck = _stream_paths(spark, "stream_fact")
+    return streams.stream_fact_medication_admin(spark, root, read_feed(spark, root, "patients"),
+                                                out, ck)

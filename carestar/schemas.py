@@ -51,6 +51,10 @@ SILVER_MEDICATIONS = _struct([
     ("received_at", TS), ("admin_time", TS), ("ingested_at", TS),
     ("ingest_year", I), ("ingest_month", I)])
 
+CURRENT_PATIENTS = _struct([
+    ("patient_id", S), ("first_name", S), ("last_name", S), ("dob", D),
+    ("gender", S), ("zip", S), ("received_at", TS)])
+
 DIM_PATIENT = _struct([("patient_id", S), ("gender", S), ("dob", D), ("zip", S),
                        ("age", I), ("patient_key", L)])
 DIM_PROVIDER = _struct([("provider_id", S), ("provider_key", L)])

@@ -1,0 +1,63 @@
+"""Tables rewritten in numbered versions with a commit log.
+
+A merge writes the whole new version into ``<root>/v<number>`` and only then
+appends a one-row commit record (version, landing-time mark) under
+``<root>/_commits``. Readers take the newest committed version, so a merge
+that stops midway leaves the previous version in force, and running it again
+rewrites the same version folder. Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+_COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
+                               T.StructField("mark", T.TimestampType()),
+                               T.StructField("committed_at", T.TimestampType())])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _commits(self) -> DataFrame | None:
+        path = f"{self.root}/_commits"
+        if not _exists(self.spark, path):
+            return None
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(path)
+
+    def head(self) -> tuple[int, dt.datetime | None]:
+        """(newest committed version, its landing-time mark); (0, None) when new."""
+        commits = self._commits()
+        if commits is None:
+            return 0, None
+        row = commits.orderBy(F.col("version").desc()).select("version", "mark").first()
+        return (0, None) if row is None else (row.version, row.mark)
+
+    def version_path(self, version: int) -> str:
+        return f"{self.root}/v{version:010d}"
+
+    def current(self) -> DataFrame | None:
+        version, _ = self.head()
+        if version == 0:
+            return None
+        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
+
+    def commit(self, df: DataFrame, mark: dt.datetime | None) -> DataFrame:
+        """Write ``df`` as the next version, then record the commit."""
+        version, _ = self.head()
+        nxt = version + 1
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(nxt))
+        record = self.spark.createDataFrame(
+            [(nxt, mark, dt.datetime.now(dt.timezone.utc))], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        return self.spark.read.schema(self.schema).parquet(self.version_path(nxt))
