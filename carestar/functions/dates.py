@@ -14,39 +14,34 @@ from pyspark.sql import Column, functions as F
 from carestar.functions.text import col_of
 
 # yyyy, optionally -M or -MM, optionally -d or -dd, optionally 'T' or a space
-# followed by anything (a time of day that is ignored).
-LENIENT_DATE_PATTERN = r"(?s)^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2}))?)?(?:[T ].*)?$"
+# followed by anything (a time of day that is ignored). Group 1 is the date.
+LENIENT_DATE_PATTERN = r"(?s)^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[T ].*)?$"
 
 # yyyy-MM-dd, optionally 'T' or a space and HH:mm[:ss[.ffffff]], then an
 # optional zone: 'Z' or +hh:mm / -hh:mm.
-TIMESTAMP_PATTERN = (r"^(\d{4}-\d{2}-\d{2})"
-                     r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?"
-                     r"(Z|[+-]\d{2}:\d{2})?)?$")
+TIMESTAMP_PATTERN = (r"^\d{4}-\d{2}-\d{2}"
+                     r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(?:Z|[+-]\d{2}:\d{2})?)?$")
+ZONE_SUFFIX = r"(?:Z|[+-]\d{2}:\d{2})$"
 
 STRICT_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
-
-def strip_outer_whitespace(c: Column | str) -> Column:
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
 
 
-def _group_or(text: Column, pattern: str, idx: int, default: str) -> Column:
-    g = F.regexp_extract(text, pattern, idx)
-    return F.when(g == "", F.lit(default)).otherwise(g)
+def strip_outer_whitespace(c: Column | str) -> Column:
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def lenient_date(c: Column | str) -> Column:
     """Read a date written yyyy[-M[-d]] with an optional time suffix.
 
     Outer white space is ignored and a missing month or day is 1. Impossible
-    dates and any other text give NULL.
+    dates and any other text give NULL. One regular-expression pass picks the
+    date part and one parse reads it.
     """
-    text = strip_outer_whitespace(c)
-    year = F.regexp_extract(text, LENIENT_DATE_PATTERN, 1)
-    month = _group_or(text, LENIENT_DATE_PATTERN, 2, "1")
-    day = _group_or(text, LENIENT_DATE_PATTERN, 3, "1")
-    spelled = F.concat_ws("-", year, month, day)
-    return F.when(year != "", F.try_to_date(spelled, "yyyy-M-d")).cast("date")
+    part = F.regexp_extract(strip_outer_whitespace(c), LENIENT_DATE_PATTERN, 1)
+    return F.when(part != "", F.try_to_date(part, "yyyy[-M[-d]]")).cast("date")
 
 
 def strict_date(c: Column | str) -> Column:
@@ -64,17 +59,10 @@ def lenient_timestamp(c: Column | str) -> Column:
     a zone the wall time is UTC; a date alone is midnight.
     """
     text = strip_outer_whitespace(c)
-    p = TIMESTAMP_PATTERN
-    day = F.regexp_extract(text, p, 1)
-    hour = _group_or(text, p, 2, "00")
-    minute = _group_or(text, p, 3, "00")
-    second = _group_or(text, p, 4, "00")
-    fraction = F.rpad(F.regexp_extract(text, p, 5), 6, "0")
-    zone = _group_or(text, p, 6, "Z")
-    spelled = F.concat(day, F.lit(" "), hour, F.lit(":"), minute, F.lit(":"),
-                       second, F.lit("."), fraction, zone)
-    return F.when(day != "", F.try_to_timestamp(
-        spelled, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))).cast("timestamp")
+    zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    parsed = F.try_to_timestamp(F.translate(zoned, "T", " "),
+                                F.lit("yyyy-MM-dd[ HH:mm[:ss[.SSSSSS]]]XXX"))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), parsed).cast("timestamp")
 
 
 def utc_date(ts: Column | str) -> Column:
