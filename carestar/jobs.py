@@ -123,77 +123,79 @@ def quarantine_rejected_encounters(spark: SparkSession, root: str) -> DataFrame:
 def diagnosis_category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Encounter count, bed days and total cost per diagnosis category."""
     s = star_of(spark, root)
-    return reports.diagnosis_category_summary(s.fact_encounter, s.dim_diagnosis)
+    return reports.diagnosis_category_summary(s.encounter_measures, s.diagnosis_members)
 
 
 def cost_by_diagnosis_code(spark: SparkSession, root: str) -> DataFrame:
     """Volume, patients, stay and cost statistics per diagnosis code."""
-    return reports.cost_by_diagnosis_code(star_of(spark, root).fact_encounter)
+    return reports.cost_by_diagnosis_code(star_of(spark, root).encounters_by_patient, "patient_member")
 
 
 def monthly_encounter_trend(spark: SparkSession, root: str) -> DataFrame:
     """Encounters, patients, bed days and cost per admission month."""
     s = star_of(spark, root)
-    return reports.monthly_encounter_trend(s.fact_encounter, s.dim_time)
+    return reports.monthly_encounter_trend(s.encounters_by_patient, s.dim_time, "patient_member")
 
 
 def length_of_stay_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Encounters per stay length with shares and cumulative shares."""
-    return reports.length_of_stay_distribution(star_of(spark, root).fact_encounter)
+    return reports.length_of_stay_distribution(star_of(spark, root).encounter_measures)
 
 
 def weekend_admission_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of weekend admissions per diagnosis category."""
     s = star_of(spark, root)
-    return reports.weekend_admission_share(s.fact_encounter, s.dim_time, s.dim_diagnosis)
+    return reports.weekend_admission_share(s.encounter_measures, s.dim_time, s.diagnosis_members)
 
 
 def quarterly_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Encounters and cost by year, quarter and category with subtotals."""
     s = star_of(spark, root)
-    return reports.quarterly_cost_rollup(s.fact_encounter, s.dim_time, s.dim_diagnosis)
+    return reports.quarterly_cost_rollup(s.encounter_measures, s.dim_time, s.diagnosis_members)
 
 
 def provider_workload(spark: SparkSession, root: str) -> DataFrame:
     """Encounters, patients, bed days and cost per provider."""
     s = star_of(spark, root)
-    return reports.provider_workload(s.fact_encounter, s.dim_provider)
+    return reports.provider_workload(s.encounters_by_patient, patient="patient_member")
 
 
 def top_providers_by_cost(spark: SparkSession, root: str) -> DataFrame:
     """The ten providers with the highest total encounter cost."""
     s = star_of(spark, root)
-    return reports.top_providers_by_cost(reports.provider_workload(s.fact_encounter, s.dim_provider))
+    return reports.top_providers_by_cost(
+        reports.provider_workload(s.encounters_by_patient, patient="patient_member"))
 
 
 def patient_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Per patient: encounters, bed days, cost, administrations, first and last admission."""
     s = star_of(spark, root)
-    return reports.patient_utilization(s.fact_encounter, s.fact_medication_admin,
-                                       s.dim_patient, s.dim_time)
+    members = s.patient_members.withColumn("patient_member", F.col("patient_id"))
+    return reports.patient_utilization(s.encounters_by_patient, s.medications_by_patient,
+                                       members, s.dim_time, key="patient_member")
 
 
 def patients_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Patient counts by age band and gender."""
-    return reports.patients_by_age_band(star_of(spark, root).dim_patient)
+    return reports.patients_by_age_band(star_of(spark, root).patient_members)
 
 
 def cost_percentiles_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and 90th percentile of encounter cost per category."""
     s = star_of(spark, root)
-    return reports.cost_percentiles_by_category(s.fact_encounter, s.dim_diagnosis)
+    return reports.cost_percentiles_by_category(s.encounter_measures, s.diagnosis_members)
 
 
 def cost_outlier_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Encounters billed above their category's 99th percentile cost."""
     s = star_of(spark, root)
-    return reports.cost_outlier_encounters(s.fact_encounter, s.dim_diagnosis)
+    return reports.cost_outlier_encounters(s.encounter_measures, s.diagnosis_members)
 
 
 def month_over_month_cost_change(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cost against the calendar month before."""
     s = star_of(spark, root)
-    return reports.month_over_month_cost_change(s.fact_encounter, s.dim_time)
+    return reports.month_over_month_cost_change(s.encounter_measures, s.dim_time)
 
 
 def running_cost_per_patient(spark: SparkSession, root: str) -> DataFrame:
@@ -205,49 +207,55 @@ def running_cost_per_patient(spark: SparkSession, root: str) -> DataFrame:
 def medication_usage_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Administrations per normalized drug, route and month."""
     s = star_of(spark, root)
-    return reports.medication_usage_by_month(s.fact_medication_admin, s.dim_medication, s.dim_time)
+    return reports.medication_usage_by_month(s.medication_measures, None, s.dim_time)
 
 
 def route_mix_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mix of administration routes within each diagnosis category."""
     s = star_of(spark, root)
-    return reports.route_mix_by_category(s.fact_medication_admin, s.fact_encounter, s.dim_diagnosis)
+    return reports.route_mix_by_category(s.medication_measures, s.encounter_measures,
+                                         s.diagnosis_members)
 
 
 def polypharmacy_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Encounters during which at least five different drugs were given."""
     s = star_of(spark, root)
-    return reports.polypharmacy_encounters(s.fact_medication_admin, s.dim_medication)
+    return reports.polypharmacy_encounters(s.medication_measures, None)
 
 
 def zip3_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Patients, encounters and cost per three-digit postal prefix."""
     s = star_of(spark, root)
-    return reports.zip3_utilization(s.dim_patient, s.fact_encounter)
+    members = s.patient_members.withColumn("patient_member", F.col("patient_id"))
+    return reports.zip3_utilization(members, s.encounters_by_patient, key="patient_member")
 
 
 def weekday_admission_pattern(spark: SparkSession, root: str) -> DataFrame:
     """Admissions and mean stay by weekday of admission."""
     s = star_of(spark, root)
-    return reports.weekday_admission_pattern(s.fact_encounter, s.dim_time)
+    return reports.weekday_admission_pattern(s.encounter_measures, s.dim_time)
 
 
 def admissions_cube(spark: SparkSession, root: str) -> DataFrame:
     """Encounters and bed days over every subset of (gender, category)."""
     s = star_of(spark, root)
-    return reports.admissions_cube(s.fact_encounter, s.dim_patient, s.dim_diagnosis)
+    members = s.patient_members.withColumn("patient_member", F.col("patient_id"))
+    return reports.admissions_cube(s.encounter_measures.join(
+        members.select("patient_member"), F.col("patient_id") == F.col("patient_member"), "left"),
+        members, s.diagnosis_members, key="patient_member")
 
 
 def approx_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate cost quantiles per category."""
     s = star_of(spark, root)
-    return reports.approx_cost_quantiles(s.fact_encounter, s.dim_diagnosis)
+    return reports.approx_cost_quantiles(s.encounter_measures, s.diagnosis_members)
 
 
 def approx_distinct_providers_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct providers per category."""
     s = star_of(spark, root)
-    return reports.approx_distinct_providers_by_category(s.fact_encounter, s.dim_diagnosis)
+    return reports.approx_distinct_providers_by_category(s.encounter_measures, s.diagnosis_members,
+                                                         provider="provider_id")
 
 
 def approx_distinct_patients_by_month(spark: SparkSession, root: str) -> DataFrame:

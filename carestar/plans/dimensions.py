@@ -41,8 +41,9 @@ def survivor_per_key(df: DataFrame, key: str, order: list[str],
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in keep])
 
 
-def dim_patient(silver_patients: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
-    """One member per patient_id with gender, dob, zip, age and patient_key.
+def patient_members(silver_patients: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
+    """dim_patient without its key: one row per patient_id with gender, dob,
+    zip and age.
 
     The surviving row of an id is the first by dob, gender, zip (NULLs last);
     age is year(as_of) - year(dob), ignoring the birthday.
@@ -50,8 +51,12 @@ def dim_patient(silver_patients: DataFrame, run_ts: dt.datetime | str) -> DataFr
     members = survivor_per_key(silver_patients, "patient_id",
                                ["dob", "gender", "zip"], ["gender", "dob", "zip"])
     as_of_year = F.year(utc_date(as_timestamp_literal(run_ts)))
-    members = members.withColumn("age", (as_of_year - F.year("dob")).cast("int"))
-    keyed = dense_key(members, ["patient_id"], "patient_key")
+    return members.withColumn("age", (as_of_year - F.year("dob")).cast("int"))
+
+
+def dim_patient(silver_patients: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
+    """One member per patient_id with gender, dob, zip, age and patient_key."""
+    keyed = dense_key(patient_members(silver_patients, run_ts), ["patient_id"], "patient_key")
     return keyed.select("patient_id", "gender", "dob", "zip", "age", "patient_key")
 
 
@@ -62,12 +67,18 @@ def dim_provider(silver_encounters: DataFrame) -> DataFrame:
         "provider_id", "provider_key")
 
 
+def diagnosis_members(silver_encounters: DataFrame) -> DataFrame:
+    """Distinct upper-cased, trimmed non-NULL codes with their category: the
+    members of dim_diagnosis without their key."""
+    return (silver_encounters.where(F.col("diagnosis_code").isNotNull())
+            .select(normalize_upper("diagnosis_code").alias("diagnosis_code"))
+            .distinct()
+            .withColumn("diagnosis_category", diagnosis_category(F.col("diagnosis_code"))))
+
+
 def dim_diagnosis(silver_encounters: DataFrame) -> DataFrame:
     """Distinct upper-cased, trimmed non-NULL codes with their category."""
-    members = (silver_encounters.where(F.col("diagnosis_code").isNotNull())
-               .select(normalize_upper("diagnosis_code").alias("diagnosis_code"))
-               .distinct()
-               .withColumn("diagnosis_category", diagnosis_category(F.col("diagnosis_code"))))
+    members = diagnosis_members(silver_encounters)
     return dense_key(members, ["diagnosis_code"], "diagnosis_key").select(
         "diagnosis_code", "diagnosis_category", "diagnosis_key")
 

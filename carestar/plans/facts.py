@@ -11,30 +11,27 @@ from carestar.functions.dates import lenient_date
 from carestar.functions.text import normalize_lower
 
 
-def fact_encounter(silver_encounters: DataFrame, dim_patient: DataFrame,
-                   dim_provider: DataFrame, dim_diagnosis: DataFrame,
-                   start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                   normalize_diagnosis: bool = False) -> DataFrame:
-    """One row per silver encounter with patient, provider and date keys.
+def encounter_measures(silver_encounters: DataFrame, diagnosis_members: DataFrame,
+                       start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+                       normalize_diagnosis: bool = False) -> DataFrame:
+    """The encounter fact without its patient and provider keys.
 
-    Keys come from plain left equi-joins, so a miss (or a NULL provider) keeps
-    the row with a NULL key. Date keys are days since the calendar start,
-    which equals a lookup in dim_time without a join. diagnosis_code is the
-    raw code when it is a dim_diagnosis member exactly, else NULL; with
-    ``normalize_diagnosis`` the code is normalized before the lookup.
+    Same rows and values as fact_encounter for every other column, plus the
+    natural patient_id and provider_id. Reports that only aggregate measures
+    by diagnosis or date use it, so they need no dense dimension keys.
+    diagnosis_code is the raw code when it is a dim_diagnosis member exactly
+    (only membership matters), else NULL; with ``normalize_diagnosis`` the
+    code is normalized before the lookup.
     """
     e = silver_encounters.alias("e")
-    patients = dim_patient.select(F.col("patient_id").alias("_p_id"), "patient_key")
-    providers = dim_provider.select(F.col("provider_id").alias("_pr_id"), "provider_key")
-    codes = dim_diagnosis.select(F.col("diagnosis_code").alias("_dx"))
+    codes = diagnosis_members.select(F.col("diagnosis_code").alias("_dx"))
     raw_code = F.col("e.diagnosis_code")
     lookup_code = F.upper(F.trim(raw_code)) if normalize_diagnosis else raw_code
-    return (e.join(patients, F.col("e.patient_id") == F.col("_p_id"), "left")
-            .join(providers, F.col("e.provider_id") == F.col("_pr_id"), "left")
-            .join(codes, lookup_code == F.col("_dx"), "left")
+    return (e.join(codes, lookup_code == F.col("_dx"), "left")
             .select(
                 F.col("e.encounter_id").alias("encounter_id"),
-                "patient_key", "provider_key",
+                F.col("e.patient_id").alias("patient_id"),
+                F.col("e.provider_id").alias("provider_id"),
                 date_key(F.col("e.admit_date"), start, end).alias("admit_date_key"),
                 date_key(F.col("e.discharge_date"), start, end).alias("discharge_date_key"),
                 F.col("e.length_of_stay").cast("int").alias("length_of_stay_days"),
@@ -44,6 +41,63 @@ def fact_encounter(silver_encounters: DataFrame, dim_patient: DataFrame,
                 F.lit(1).cast("int").alias("encounter_count")))
 
 
+FACT_ENCOUNTER_COLUMNS = ["encounter_id", "patient_key", "provider_key", "admit_date_key",
+                          "discharge_date_key", "length_of_stay_days", "length_of_stay_hours",
+                          "total_cost", "diagnosis_code", "encounter_count"]
+
+
+def fact_encounter(silver_encounters: DataFrame, dim_patient: DataFrame,
+                   dim_provider: DataFrame, dim_diagnosis: DataFrame,
+                   start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+                   normalize_diagnosis: bool = False) -> DataFrame:
+    """One row per silver encounter with patient, provider and date keys.
+
+    Keys come from plain left equi-joins, so a miss (or a NULL provider) keeps
+    the row with a NULL key. Date keys are days since the calendar start,
+    which equals a lookup in dim_time without a join. The joins on
+    patient_id meet one very frequent id (the placeholder for unidentified
+    patients); adaptive execution splits that skewed partition.
+    """
+    m = encounter_measures(silver_encounters, dim_diagnosis, start, end, normalize_diagnosis)
+    patients = dim_patient.select(F.col("patient_id").alias("_p_id"), "patient_key")
+    providers = dim_provider.select(F.col("provider_id").alias("_pr_id"), "provider_key")
+    return (m.join(patients, m["patient_id"] == F.col("_p_id"), "left")
+            .join(providers, m["provider_id"] == F.col("_pr_id"), "left")
+            .select(*FACT_ENCOUNTER_COLUMNS))
+
+
+def medication_measures(silver_medications: DataFrame, encounter_ids: DataFrame,
+                        start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+                        distinct_encounters: bool = False) -> DataFrame:
+    """The medication fact without its patient and medication keys.
+
+    Same rows as fact_medication_admin (one per administration and matching
+    encounter row), with the natural patient_id and the normalized drug and
+    route that med_key stands for: ``member_med_name`` and ``member_route``
+    are set exactly when the row has a med_key, i.e. when both are present.
+    """
+    m = silver_medications.alias("m")
+    stays = encounter_ids.select(F.col("encounter_id").alias("_enc"))
+    if distinct_encounters:
+        stays = stays.distinct()
+    name, route = normalize_lower(F.col("m.med_name")), normalize_lower(F.col("m.route"))
+    member = name.isNotNull() & route.isNotNull()
+    return (m.join(stays, F.col("m.encounter_id") == F.col("_enc"), "left")
+            .select(
+                F.col("m.medication_admin_id").alias("medication_admin_id"),
+                F.col("_enc").alias("encounter_id"),
+                F.col("m.patient_id").alias("patient_id"),
+                F.when(member, name).alias("member_med_name"),
+                F.when(member, route).alias("member_route"),
+                date_key(lenient_date(F.col("m.admin_timestamp")), start, end).alias("admin_date_key"),
+                F.col("m.dose").alias("dose"), F.col("m.route").alias("route"),
+                F.lit(1).cast("int").alias("admin_count")))
+
+
+FACT_MEDICATION_COLUMNS = ["medication_admin_id", "encounter_id", "patient_key", "med_key",
+                           "admin_date_key", "dose", "route", "admin_count"]
+
+
 def fact_medication_admin(silver_medications: DataFrame, dim_medication: DataFrame,
                           dim_patient: DataFrame, fact_encounter: DataFrame,
                           start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
@@ -56,21 +110,11 @@ def fact_medication_admin(silver_medications: DataFrame, dim_medication: DataFra
     matches the normalized (name, route) pair; the date key is the date of
     admin_timestamp as written, ignoring any zone.
     """
-    m = silver_medications.alias("m")
-    stays = fact_encounter.select(F.col("encounter_id").alias("_enc"))
-    if distinct_encounters:
-        stays = stays.distinct()
+    m = medication_measures(silver_medications, fact_encounter, start, end, distinct_encounters)
     patients = dim_patient.select(F.col("patient_id").alias("_p_id"), "patient_key")
     meds = dim_medication.select(F.col("med_name").alias("_mn"), F.col("route").alias("_mr"),
                                  F.col("medication_key").alias("med_key"))
-    return (m.join(stays, F.col("m.encounter_id") == F.col("_enc"), "left")
-            .join(patients, F.col("m.patient_id") == F.col("_p_id"), "left")
-            .join(meds, (normalize_lower(F.col("m.med_name")) == F.col("_mn"))
-                  & (normalize_lower(F.col("m.route")) == F.col("_mr")), "left")
-            .select(
-                F.col("m.medication_admin_id").alias("medication_admin_id"),
-                F.col("_enc").alias("encounter_id"),
-                "patient_key", "med_key",
-                date_key(lenient_date(F.col("m.admin_timestamp")), start, end).alias("admin_date_key"),
-                F.col("m.dose").alias("dose"), F.col("m.route").alias("route"),
-                F.lit(1).cast("int").alias("admin_count")))
+    return (m.join(patients, m["patient_id"] == F.col("_p_id"), "left")
+            .join(meds, (m["member_med_name"] == F.col("_mn")) & (m["member_route"] == F.col("_mr")),
+                  "left")
+            .select(*FACT_MEDICATION_COLUMNS))

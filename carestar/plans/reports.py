@@ -43,22 +43,30 @@ def _stay_measures(patients_distinct: bool = True) -> list:
     return cols
 
 
-def cost_by_diagnosis_code(fact_encounter: DataFrame) -> DataFrame:
+# Reports below count patients and providers through a column that is NULL
+# exactly when the fact's key is NULL. On the stored star that is
+# patient_key / provider_key; on the key-free views of a star being built
+# it is the member's natural id (dimension members come from the same rows
+# as the facts), which gives identical counts without numbering keys.
+
+
+def cost_by_diagnosis_code(fact_encounter: DataFrame, patient: str = "patient_key") -> DataFrame:
     """Volume, patients, stay and cost statistics per fact diagnosis code."""
     return (fact_encounter.groupBy("diagnosis_code")
             .agg(F.count(F.lit(1)).alias("encounters"),
-                 F.countDistinct("patient_key").alias("patients"),
+                 F.countDistinct(patient).alias("patients"),
                  F.avg("length_of_stay_days").cast("double").alias("avg_stay_days"),
                  money_sum("total_cost").alias("total_cost"),
                  F.avg("total_cost").cast("double").alias("avg_cost")))
 
 
-def monthly_encounter_trend(fact_encounter: DataFrame, dim_time: DataFrame) -> DataFrame:
+def monthly_encounter_trend(fact_encounter: DataFrame, dim_time: DataFrame,
+                            patient: str = "patient_key") -> DataFrame:
     """Encounters, patients, bed days and cost per admission month."""
     return (with_admit_calendar(fact_encounter, dim_time, ["year", "month"])
             .groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("encounters"),
-                 F.countDistinct("patient_key").alias("patients"),
+                 F.countDistinct(patient).alias("patients"),
                  F.sum("length_of_stay_days").cast("long").alias("bed_days"),
                  money_sum("total_cost").alias("total_cost")))
 
@@ -103,20 +111,24 @@ def quarterly_cost_rollup(fact_encounter: DataFrame, dim_time: DataFrame,
                  money_sum("total_cost").alias("total_cost")))
 
 
-def provider_workload(fact_encounter: DataFrame, dim_provider: DataFrame) -> DataFrame:
+def provider_workload(fact_encounter: DataFrame, dim_provider: DataFrame | None = None,
+                      patient: str = "patient_key") -> DataFrame:
     """Encounters, patients, bed days and cost per provider.
 
-    Aggregated by provider_key first (partial aggregation absorbs busy
-    providers), then named through dim_provider.
+    Aggregated per provider first (partial aggregation absorbs busy
+    providers). With ``dim_provider`` the fact's provider_key is named
+    through it; without, the rows carry provider_id themselves.
     """
-    per_key = (fact_encounter.where(F.col("provider_key").isNotNull())
-               .groupBy("provider_key")
+    provider = "provider_key" if dim_provider is not None else "provider_id"
+    per_key = (fact_encounter.where(F.col(provider).isNotNull())
+               .groupBy(provider)
                .agg(F.count(F.lit(1)).alias("encounters"),
-                    F.countDistinct("patient_key").alias("patients"),
+                    F.countDistinct(patient).alias("patients"),
                     F.sum("length_of_stay_days").cast("long").alias("bed_days"),
                     money_sum("total_cost").alias("total_cost")))
-    return (per_key.join(dim_provider, "provider_key", "inner")
-            .select("provider_id", "encounters", "patients", "bed_days", "total_cost"))
+    if dim_provider is not None:
+        per_key = per_key.join(dim_provider, "provider_key", "inner")
+    return per_key.select("provider_id", "encounters", "patients", "bed_days", "total_cost")
 
 
 def top_providers_by_cost(workload: DataFrame, k: int = 10) -> DataFrame:
@@ -128,18 +140,24 @@ def top_providers_by_cost(workload: DataFrame, k: int = 10) -> DataFrame:
 
 
 def patient_utilization(fact_encounter: DataFrame, fact_medication_admin: DataFrame,
-                        dim_patient: DataFrame, dim_time: DataFrame) -> DataFrame:
-    """Per patient: encounters, bed days, cost, administrations, first and last admission."""
-    stays = (fact_encounter.where(F.col("patient_key").isNotNull()).groupBy("patient_key")
+                        dim_patient: DataFrame, dim_time: DataFrame,
+                        key: str = "patient_key") -> DataFrame:
+    """Per patient: encounters, bed days, cost, administrations, first and last admission.
+
+    ``key`` names the patient column shared by both facts and ``dim_patient``
+    (which also carries patient_id).
+    """
+    stays = (fact_encounter.where(F.col(key).isNotNull()).groupBy(key)
              .agg(F.count(F.lit(1)).alias("encounters"),
                   F.sum("length_of_stay_days").cast("long").alias("bed_days"),
                   money_sum("total_cost").alias("total_cost"),
                   F.min("admit_date_key").alias("_first"), F.max("admit_date_key").alias("_last")))
-    given = (fact_medication_admin.where(F.col("patient_key").isNotNull()).groupBy("patient_key")
+    given = (fact_medication_admin.where(F.col(key).isNotNull()).groupBy(key)
              .agg(F.count(F.lit(1)).alias("administrations")))
     cal = F.broadcast(dim_time.select("date_key", "date"))
-    both = stays.join(given, "patient_key", "full")
-    return (both.join(dim_patient.select("patient_key", "patient_id"), "patient_key", "inner")
+    both = stays.join(given, key, "full")
+    names = dim_patient.select(key, F.col("patient_id").alias("_pid"))
+    return (both.join(names, key, "inner").withColumnRenamed("_pid", "patient_id")
             .join(cal.select(F.col("date_key").alias("_first"), F.col("date").alias("first_admit")),
                   "_first", "left")
             .join(cal.select(F.col("date_key").alias("_last"), F.col("date").alias("last_admit")),
@@ -233,13 +251,28 @@ def running_cost_per_patient(fact_encounter: DataFrame, dim_time: DataFrame) ->
             .select("patient_key", "encounter_id", "admit_date", "cumulative_cost", "encounter_number"))
 
 
-def medication_usage_by_month(fact_medication_admin: DataFrame, dim_medication: DataFrame,
+def _named_medications(fact_medication_admin: DataFrame,
+                       dim_medication: DataFrame | None) -> DataFrame:
+    """Fact rows with a medication member, with its med_name and route.
+
+    Without ``dim_medication`` the rows carry the member's names themselves
+    (member_med_name, member_route), as the key-free view does."""
+    if dim_medication is None:
+        return (fact_medication_admin.where(F.col("member_med_name").isNotNull())
+                .drop("route").withColumnRenamed("member_med_name", "med_name")
+                .withColumnRenamed("member_route", "route"))
+    fm = fact_medication_admin.where(F.col("med_key").isNotNull())
+    meds = dim_medication.select(F.col("medication_key").alias("med_key"), "med_name", "route")
+    return fm.drop("route").join(meds, "med_key", "inner")
+
+
+def medication_usage_by_month(fact_medication_admin: DataFrame, dim_medication: DataFrame | None,
                               dim_time: DataFrame) -> DataFrame:
     """Administrations per normalized drug, route and calendar month."""
-    fm = fact_medication_admin.where(F.col("med_key").isNotNull() & F.col("admin_date_key").isNotNull())
-    meds = dim_medication.select(F.col("medication_key").alias("med_key"), "med_name", "route")
+    fm = _named_medications(fact_medication_admin, dim_medication).where(
+        F.col("admin_date_key").isNotNull())
     cal = F.broadcast(dim_time.select(F.col("date_key").alias("admin_date_key"), "year", "month"))
-    return (fm.drop("route").join(meds, "med_key", "inner").join(cal, "admin_date_key", "inner")
+    return (fm.join(cal, "admin_date_key", "inner")
             .groupBy("med_name", "route", "year", "month")
             .agg(F.count(F.lit(1)).alias("administrations"),
                  F.countDistinct("medication_admin_id").alias("distinct_administrations"),
@@ -264,26 +297,30 @@ def route_mix_by_category(fact_medication_admin: DataFrame, fact_encounter: Data
                               / F.sum("administrations").over(per_cat))
 
 
-def polypharmacy_encounters(fact_medication_admin: DataFrame, dim_medication: DataFrame,
+def polypharmacy_encounters(fact_medication_admin: DataFrame, dim_medication: DataFrame | None,
                             min_drugs: int = 5) -> DataFrame:
     """Encounters during which at least ``min_drugs`` different drugs were given."""
-    meds = dim_medication.select(F.col("medication_key").alias("med_key"), "med_name")
     fm = fact_medication_admin.where(F.col("encounter_id").isNotNull())
-    return (fm.join(meds, "med_key", "left").groupBy("encounter_id")
+    if dim_medication is None:
+        named = fm.withColumn("med_name", F.col("member_med_name"))
+    else:
+        meds = dim_medication.select(F.col("medication_key").alias("med_key"), "med_name")
+        named = fm.join(meds, "med_key", "left")
+    return (named.groupBy("encounter_id")
             .agg(F.countDistinct("med_name").alias("drugs"),
                  F.countDistinct("medication_admin_id").alias("administrations"))
             .where(F.col("drugs") >= min_drugs))
 
 
-def zip3_utilization(dim_patient: DataFrame, fact_encounter: DataFrame) -> DataFrame:
+def zip3_utilization(dim_patient: DataFrame, fact_encounter: DataFrame,
+                     key: str = "patient_key") -> DataFrame:
     """Patients, encounters and cost per three-digit postal prefix."""
     trimmed = F.trim(F.col("zip"))
     members = dim_patient.select(
-        "patient_key",
-        F.when(F.length(trimmed) >= 3, F.substring(trimmed, 1, 3)).alias("zip3"))
-    per_patient = (fact_encounter.where(F.col("patient_key").isNotNull()).groupBy("patient_key")
+        key, F.when(F.length(trimmed) >= 3, F.substring(trimmed, 1, 3)).alias("zip3"))
+    per_patient = (fact_encounter.where(F.col(key).isNotNull()).groupBy(key)
                    .agg(F.count(F.lit(1)).alias("_n"), money_sum("total_cost").alias("_cost")))
-    return (members.join(per_patient, "patient_key", "left").groupBy("zip3")
+    return (members.join(per_patient, key, "left").groupBy("zip3")
             .agg(F.count(F.lit(1)).alias("patients"),
                  F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("encounters"),
                  F.sum("_cost").cast("decimal(18,2)").alias("total_cost")))
@@ -298,10 +335,11 @@ def weekday_admission_pattern(fact_encounter: DataFrame, dim_time: DataFrame) ->
 
 
 def admissions_cube(fact_encounter: DataFrame, dim_patient: DataFrame,
-                    dim_diagnosis: DataFrame) -> DataFrame:
+                    dim_diagnosis: DataFrame, key: str = "patient_key") -> DataFrame:
     """Encounters and bed days over every subset of (gender, category)."""
-    genders = dim_patient.select("patient_key", "gender")
-    f = with_category(fact_encounter.join(genders, "patient_key", "left"), dim_diagnosis)
+    genders = dim_patient.select(F.col(key).alias("_pk"), "gender")
+    fe = fact_encounter.join(genders, fact_encounter[key] == F.col("_pk"), "left").drop("_pk")
+    f = with_category(fe, dim_diagnosis)
     return (f.cube("gender", "diagnosis_category")
             .agg(F.grouping("gender").cast("boolean").alias("gender_rolled"),
                  F.grouping("diagnosis_category").cast("boolean").alias("category_rolled"),
@@ -328,12 +366,12 @@ def approx_cost_quantiles(fact_encounter: DataFrame, dim_diagnosis: DataFrame,
                     F.col("_q")[2].cast("double").alias("p99")))
 
 
-def approx_distinct_providers_by_category(fact_encounter: DataFrame,
-                                          dim_diagnosis: DataFrame) -> DataFrame:
+def approx_distinct_providers_by_category(fact_encounter: DataFrame, dim_diagnosis: DataFrame,
+                                          provider: str = "provider_key") -> DataFrame:
     """Exact encounters and a HyperLogLog++ estimate of distinct providers."""
     return (with_category(fact_encounter, dim_diagnosis).groupBy("diagnosis_category")
             .agg(F.count(F.lit(1)).alias("encounters"),
-                 F.approx_count_distinct("provider_key", 0.01).alias("approx_providers")))
+                 F.approx_count_distinct(provider, 0.01).alias("approx_providers")))
 
 
 def approx_distinct_patients_by_month(silver_encounters: DataFrame) -> DataFrame:

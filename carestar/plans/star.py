@@ -6,7 +6,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from carestar.functions.calendar import CALENDAR_END, CALENDAR_START
 from carestar.plans import dimensions, facts, silver
@@ -67,6 +67,45 @@ class Star:
     def dim_diagnosis(self) -> DataFrame:
         return dimensions.dim_diagnosis(self.silver_encounters)
 
+    @cached_property
+    def diagnosis_members(self) -> DataFrame:
+        """dim_diagnosis without its key (code and category)."""
+        return dimensions.diagnosis_members(self.silver_encounters)
+
+    @cached_property
+    def encounter_measures(self) -> DataFrame:
+        """fact_encounter without patient and provider keys; needs no dense keys."""
+        return facts.encounter_measures(self.silver_encounters, self.diagnosis_members,
+                                        self.start, self.end)
+
+    @cached_property
+    def patient_members(self) -> DataFrame:
+        """dim_patient without its key."""
+        return dimensions.patient_members(self.silver_patients, self.run_ts)
+
+    @cached_property
+    def encounters_by_patient(self) -> DataFrame:
+        """encounter_measures with the patient member's id (NULL when the
+        fact's patient_key would be NULL), gender and zip."""
+        people = self.patient_members.select(F.col("patient_id").alias("patient_member"),
+                                             "gender", "zip")
+        m = self.encounter_measures
+        return m.join(people, m["patient_id"] == people["patient_member"], "left")
+
+    @cached_property
+    def medication_measures(self) -> DataFrame:
+        """fact_medication_admin without patient and medication keys."""
+        return facts.medication_measures(self.silver_medications, self.encounter_measures,
+                                         self.start, self.end)
+
+    @cached_property
+    def medications_by_patient(self) -> DataFrame:
+        """medication_measures with the patient member's id (NULL when the
+        fact's patient_key would be NULL)."""
+        people = self.patient_members.select(F.col("patient_id").alias("patient_member"))
+        m = self.medication_measures
+        return m.join(people, m["patient_id"] == people["patient_member"], "left")
+
     @cached_property
     def dim_medication(self) -> DataFrame:
         return dimensions.dim_medication(self.silver_medications)
