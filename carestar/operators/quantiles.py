@@ -20,15 +20,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 
+# Largest group (in non-NULL values) for which Spark's exact ``percentile``
+# aggregate is used directly; its buffer holds at most this many values.
+SMALL_GROUP_VALUES = 1_000_000
+
+
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, ps: dict[str, float],
-                      buckets: int = 512) -> DataFrame:
+                      buckets: int = 64, small_group_values: int = SMALL_GROUP_VALUES) -> DataFrame:
     """One row per group with ``count`` (non-NULL values) and one column per
-    entry of ``ps`` (name -> fraction), NULL when the group has no value."""
+    entry of ``ps`` (name -> fraction), NULL when the group has no value.
+
+    The group sizes are counted first. When every group is within
+    ``small_group_values``, one ``percentile`` aggregation answers exactly
+    with bounded memory per group; otherwise the bucketed ranking runs.
+    """
+    sized = df.groupBy(*groups).agg(F.count(value).alias("_n"))
+    largest = sized.agg(F.max("_n")).first()[0] or 0
+    if largest <= small_group_values:
+        v = F.col(value).cast("double")
+        exact = F.percentile(v, F.array(*[F.lit(p) for p in ps.values()]))
+        out = df.groupBy(*groups).agg(F.count(value).alias("count"), exact.alias("_p"))
+        return out.select(*groups, "count",
+                          *[F.col("_p")[i].alias(name) for i, name in enumerate(ps)])
+    return _bucketed_percentiles(df, groups, value, ps, buckets)
+
+
+def _bucketed_percentiles(df: DataFrame, groups: list[str], value: str, ps: dict[str, float],
+                          buckets: int) -> DataFrame:
     names = groups
     # One struct key per group: struct equality treats NULL fields as equal,
     # so a NULL group value joins to itself.
     groups = ["_g"]
     keyed = df.select(F.struct(*names).alias("_g"), F.col(value).cast("double").alias("_v"))
+    # Several passes read the (group, value) pairs: compute them once and cut
+    # the lineage in the session's checkpoint folder.
+    keyed = keyed.checkpoint(eager=True)
     fracs = [i / buckets for i in range(1, buckets)]
     stats = keyed.groupBy(*groups).agg(
         F.count("_v").alias("_n"),

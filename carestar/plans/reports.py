@@ -203,10 +203,10 @@ def cost_outlier_encounters(fact_encounter: DataFrame, dim_diagnosis: DataFrame)
     from carestar.operators.quantiles import exact_percentiles
     f = with_category(fact_encounter, dim_diagnosis)
     p99 = exact_percentiles(f, ["diagnosis_category"], "total_cost", {"category_p99": 0.99})
-    return (f.join(p99.select("diagnosis_category", "category_p99"),
-                   f["diagnosis_category"].eqNullSafe(p99["diagnosis_category"]), "inner")
+    p99 = p99.select(F.col("diagnosis_category").alias("_cat"), "category_p99")
+    return (f.join(p99, f["diagnosis_category"].eqNullSafe(F.col("_cat")), "inner")
             .where(F.col("total_cost") > F.col("category_p99"))
-            .select("encounter_id", f["diagnosis_category"], "total_cost", "category_p99",
+            .select("encounter_id", "diagnosis_category", "total_cost", "category_p99",
                     F.when(F.col("category_p99") != 0,
                            F.col("total_cost") / F.col("category_p99")).alias("ratio")))
 
