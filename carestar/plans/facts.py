@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from carestar.functions.calendar import CALENDAR_END, CALENDAR_START, date_key
 from carestar.functions.dates import lenient_date
 from carestar.functions.text import normalize_lower
+from carestar.operators.lookups import lookup
 
 
 def encounter_measures(silver_encounters: DataFrame, diagnosis_members: DataFrame,
@@ -54,15 +55,14 @@ def fact_encounter(silver_encounters: DataFrame, dim_patient: DataFrame,
 
     Keys come from plain left equi-joins, so a miss (or a NULL provider) keeps
     the row with a NULL key. Date keys are days since the calendar start,
-    which equals a lookup in dim_time without a join. The joins on
-    patient_id meet one very frequent id (the placeholder for unidentified
-    patients); adaptive execution splits that skewed partition.
+    which equals a lookup in dim_time without a join. The patient lookup
+    spreads the rows of very frequent ids (the placeholder for unidentified
+    patients) over several tasks.
     """
     m = encounter_measures(silver_encounters, dim_diagnosis, start, end, normalize_diagnosis)
-    patients = dim_patient.select(F.col("patient_id").alias("_p_id"), "patient_key")
     providers = dim_provider.select(F.col("provider_id").alias("_pr_id"), "provider_key")
-    return (m.join(patients, m["patient_id"] == F.col("_p_id"), "left")
-            .join(providers, m["provider_id"] == F.col("_pr_id"), "left")
+    return (lookup(m, dim_patient, "patient_id", "patient_id", ["patient_key"])
+            .join(providers, F.col("provider_id") == F.col("_pr_id"), "left")
             .select(*FACT_ENCOUNTER_COLUMNS))
 
 
@@ -111,10 +111,9 @@ def fact_medication_admin(silver_medications: DataFrame, dim_medication: DataFra
     admin_timestamp as written, ignoring any zone.
     """
     m = medication_measures(silver_medications, fact_encounter, start, end, distinct_encounters)
-    patients = dim_patient.select(F.col("patient_id").alias("_p_id"), "patient_key")
     meds = dim_medication.select(F.col("med_name").alias("_mn"), F.col("route").alias("_mr"),
                                  F.col("medication_key").alias("med_key"))
-    return (m.join(patients, m["patient_id"] == F.col("_p_id"), "left")
-            .join(meds, (m["member_med_name"] == F.col("_mn")) & (m["member_route"] == F.col("_mr")),
+    return (lookup(m, dim_patient, "patient_id", "patient_id", ["patient_key"])
+            .join(meds, (F.col("member_med_name") == F.col("_mn")) & (F.col("member_route") == F.col("_mr")),
                   "left")
             .select(*FACT_MEDICATION_COLUMNS))

@@ -41,3 +41,16 @@ def test_exact_percentiles_match_numpy(spark, small):
                 assert got[g][name] == pytest.approx(float(np.quantile(vals, p)))
             else:
                 assert got[g][name] is None
+
+
+@pytest.mark.parametrize("hot_rows", [0, 5, 1_000_000])
+def test_lookup_spreads_hot_keys_and_matches_plain_join(spark, hot_rows):
+    from carestar.operators.lookups import lookup
+    rows = [(i, "HOT" if i % 3 else f"k{i % 17}") for i in range(600)] + [(1000, None), (1001, "missing")]
+    left = spark.createDataFrame(rows, "id int, k string")
+    dim = spark.createDataFrame([(f"k{i}", i) for i in range(17)] + [("HOT", 99), (None, -1)],
+                                "k string, key int")
+    got = sorted(tuple(r) for r in lookup(left, dim, "k", "k", ["key"], hot_rows=hot_rows, salts=4)
+                 .select("id", "k", "key").collect())
+    plain = {k: v for k, v in [(f"k{i}", i) for i in range(17)] + [("HOT", 99)]}
+    assert got == sorted((i, k, plain.get(k)) for i, k in rows)
