@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from carestar.session import ensure_checkpoint_dir
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in its low bits
 
 
@@ -31,6 +33,7 @@ def dense_key(df: DataFrame, order: list[str], key: str, nulls_first: bool = Tru
                 .sortWithinPartitions(*sort)
                 .withColumn("_range", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(mask))))
+    ensure_checkpoint_dir(numbered)
     numbered = numbered.checkpoint(eager=True)
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

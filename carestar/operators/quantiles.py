@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from carestar.session import ensure_checkpoint_dir
+
 
 # Largest group (in non-NULL values) for which Spark's exact ``percentile``
 # aggregate is used directly; its buffer holds at most this many values.
@@ -54,6 +56,7 @@ def _bucketed_percentiles(df: DataFrame, groups: list[str], value: str, ps: dict
     keyed = df.select(F.struct(*names).alias("_g"), F.col(value).cast("double").alias("_v"))
     # Several passes read the (group, value) pairs: compute them once and cut
     # the lineage in the session's checkpoint folder.
+    ensure_checkpoint_dir(keyed)
     keyed = keyed.checkpoint(eager=True)
     fracs = [i / buckets for i in range(1, buckets)]
     stats = keyed.groupBy(*groups).agg(

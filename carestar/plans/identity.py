@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from carestar.functions.text import strip_any_space
+from carestar.session import ensure_checkpoint_dir
 
 
 def match_keys(silver_patients: DataFrame) -> DataFrame:
@@ -37,6 +38,7 @@ def connected_components(edges: DataFrame, node: str, group: str) -> DataFrame:
     """(node, label) where label is the smallest node of its component, for
     every node that appears in ``edges``."""
     labels = edges.select(node).distinct().withColumn("label", F.col(node))
+    ensure_checkpoint_dir(labels)
     labels = labels.checkpoint(eager=True)
     while True:
         group_labels = (edges.join(labels, node).groupBy(group)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,18 +38,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Intermediate tables and checkpoints go below it, so on a cluster they
-    land on shared storage that survives the loss of an executor.
+    land on shared storage that survives the loss of an executor. Without
+    the setting, a checkpoint folder set on the SparkContext is used; a
+    session in local mode with neither gets a fresh local folder, and a
+    cluster session with neither is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="carestar-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(df_or_spark) -> None:
+    """Make DataFrame.checkpoint() write below the session's checkpoint root."""
+    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
+    checkpoint_root(spark)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/carestar/{name}-{uuid.uuid4().hex[:12]}"

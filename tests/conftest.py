@@ -16,8 +16,8 @@ def spark():
                             extra={"spark.sql.shuffle.partitions": "4",
                                    "spark.default.parallelism": "4"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="carestar-ck-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="carestar-ck-"))
     yield session
 
 
