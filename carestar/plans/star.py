@@ -95,7 +95,8 @@ class Star:
     @cached_property
     def medication_measures(self) -> DataFrame:
         """fact_medication_admin without patient and medication keys."""
-        return facts.medication_measures(self.silver_medications, self.encounter_measures,
+        return facts.medication_measures(self.silver_medications,
+                                         self.silver_encounters.select("encounter_id"),
                                          self.start, self.end)
 
     @cached_property
