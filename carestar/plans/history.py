@@ -117,21 +117,40 @@ def scd2_versions(observations: DataFrame) -> DataFrame:
     """Versions from distinct (patient_id, received_at, gender, dob, zip) rows.
 
     A version is a maximal run of consecutive rows (in landing order) with
-    equal attributes, NULL equal to NULL. Windows run per patient id over its
-    own deliveries only.
+    equal attributes, NULL equal to NULL. The scan is segmented by landing
+    day so that no window holds more than one patient-day of rows: runs are
+    found inside each (patient, day), a day's first row is compared with the
+    previous day's last row through a table with one row per (patient, day),
+    and version numbers add each day's running count of versions before it.
     """
-    by_time = Window.partitionBy("patient_id").orderBy("received_at")
     attrs = F.struct("gender", "dob", "zip")
-    prev = F.lag(attrs).over(by_time)
-    starts = prev.isNull() | ~prev.eqNullSafe(attrs)
-    firsts = (observations.withColumn("_start", starts).where("_start")
-              .select("patient_id", "gender", "dob", "zip", F.col("received_at").alias("valid_from")))
-    by_from = Window.partitionBy("patient_id").orderBy("valid_from")
-    return firsts.select(
-        "patient_id", F.row_number().over(by_from).cast("int").alias("version"),
-        "gender", "dob", "zip", "valid_from",
-        F.lead("valid_from").over(by_from).alias("valid_to")).withColumn(
-        "is_current", F.col("valid_to").isNull())
+    obs = observations.withColumn("_day", F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())))
+    in_day = Window.partitionBy("patient_id", "_day").orderBy("received_at")
+    by_day = Window.partitionBy("patient_id").orderBy("_day")
+    obs = obs.withColumn("_prev_in_day", F.lag(attrs).over(in_day))
+    day_last = (obs.groupBy("patient_id", "_day")
+                .agg(F.max_by(attrs, F.col("received_at")).alias("_last"))
+                .withColumn("_prev_day_last", F.lag("_last").over(by_day))
+                .select("patient_id", "_day", "_prev_day_last"))
+    prev = F.when(F.col("_prev_in_day").isNull(), F.col("_prev_day_last")).otherwise(F.col("_prev_in_day"))
+    starts = (obs.join(day_last, ["patient_id", "_day"], "inner")
+              .where(prev.isNull() | ~prev.eqNullSafe(attrs))
+              .select("patient_id", "_day", "gender", "dob", "zip",
+                      F.col("received_at").alias("valid_from")))
+    in_day_starts = Window.partitionBy("patient_id", "_day").orderBy("valid_from")
+    starts = starts.withColumn("_k", F.row_number().over(in_day_starts)) \
+                   .withColumn("_next_in_day", F.lead("valid_from").over(in_day_starts))
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = (starts.groupBy("patient_id", "_day")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("valid_from").alias("_first"))
+            .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+            .withColumn("_next_day_first", F.lead("_first").over(by_day))
+            .select("patient_id", "_day", "_offset", "_next_day_first"))
+    return (starts.join(days, ["patient_id", "_day"], "inner")
+            .select("patient_id", (F.col("_offset") + F.col("_k")).cast("int").alias("version"),
+                    "gender", "dob", "zip", "valid_from",
+                    F.coalesce("_next_in_day", "_next_day_first").alias("valid_to"))
+            .withColumn("is_current", F.col("valid_to").isNull()))
 
 
 def patient_observations(silver: DataFrame) -> DataFrame:

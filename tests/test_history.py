@@ -67,3 +67,29 @@ def test_scd2_rerun_adds_no_version(spark):
     current = second.where("is_current").groupBy("patient_id").count()
     assert current.where("count <> 1").count() == 0
     assert current.count() == feed.select("patient_id").distinct().count()
+
+
+def test_scd2_versions_match_brute_force_with_hot_patient(spark):
+    import random
+    rnd = random.Random(9)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(600):
+        pid = "HOT" if i % 2 else f"P{rnd.randint(0, 20)}"
+        ts = base + dt.timedelta(hours=rnd.randint(0, 24 * 40), minutes=rnd.randint(0, 59))
+        rows.append((pid, ts, rnd.choice(["M", "F", None]), rnd.choice([dt.date(1990, 1, 1), None]),
+                     rnd.choice(["02139", "10001"])))
+    # Deliveries of one id at one instant are identical, as in the feeds.
+    rows = list({(r[0], r[1]): r for r in rows}.values())
+    obs = spark.createDataFrame(rows, "patient_id string, received_at timestamp, gender string, "
+                                      "dob date, zip string").distinct()
+    got = {(r.patient_id, r.version): (r.valid_from, r.valid_to, r.gender, r.dob, r.zip, r.is_current)
+           for r in history.scd2_versions(obs).collect()}
+    expected = {}
+    for pid in {r[0] for r in rows}:
+        mine = sorted({r for r in rows if r[0] == pid}, key=lambda r: r[1])
+        starts = [r for k, r in enumerate(mine) if k == 0 or mine[k - 1][2:] != r[2:]]
+        for v, r in enumerate(starts):
+            nxt = starts[v + 1][1] if v + 1 < len(starts) else None
+            expected[(pid, v + 1)] = (r[1], nxt, r[2], r[3], r[4], nxt is None)
+    assert got == expected
