@@ -14,19 +14,22 @@ def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, values:
            hot_rows: int = HOT_KEY_ROWS, salts: int = SALT_BUCKETS) -> DataFrame:
     """Left equi-join ``left[left_key] = dim[dim_key]`` adding ``values``.
 
-    ``dim`` holds one row per key; NULL never matches. Rows of a hot key (one
-    patient id can carry a large share of all stays) are spread over
-    ``salts`` join partitions by a hash of the row, and only the hot keys'
-    dimension rows are replicated once per salt, so no task receives a hot
-    key's rows alone. The hot-key list is counted with a partial
-    aggregation and is small by construction.
+    NULL never matches. Rows of a hot key (one patient id can carry a large
+    share of all stays) are spread over ``salts`` join partitions by a hash
+    of the row, and only the hot keys' ``dim`` rows are replicated once per
+    salt, so no task receives a hot key's rows alone. Rows with a NULL key,
+    which would all hash to one partition, are spread the same way (they
+    match nothing). The hot-key list is counted with a partial aggregation
+    and is small by construction. A key repeated in ``dim`` multiplies the
+    matching rows, as a plain join does.
     """
     hot = (left.where(F.col(left_key).isNotNull()).groupBy(F.col(left_key).alias("_hk"))
            .agg(F.count(F.lit(1)).alias("_hn")).where(F.col("_hn") > hot_rows)
            .select("_hk", F.lit(True).alias("_hot")))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     probe = (left.join(F.broadcast(hot), left[left_key] == F.col("_hk"), "left")
-             .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))
+             .withColumn("_salt", F.when(F.col("_hot") | F.col(left_key).isNull(),
+                                         F.pmod(row_hash, F.lit(salts)))
                          .otherwise(F.lit(0)))
              .drop("_hk", "_hot"))
     build = (dim.select(F.col(dim_key).alias("_dk"), *values)

@@ -76,21 +76,20 @@ def medication_measures(silver_medications: DataFrame, encounter_ids: DataFrame,
     route that med_key stands for: ``member_med_name`` and ``member_route``
     are set exactly when the row has a med_key, i.e. when both are present.
     """
-    m = silver_medications.alias("m")
     stays = encounter_ids.select(F.col("encounter_id").alias("_enc"))
     if distinct_encounters:
         stays = stays.distinct()
-    name, route = normalize_lower(F.col("m.med_name")), normalize_lower(F.col("m.route"))
+    name, route = normalize_lower(F.col("med_name")), normalize_lower(F.col("route"))
     member = name.isNotNull() & route.isNotNull()
-    return (m.join(stays, F.col("m.encounter_id") == F.col("_enc"), "left")
+    return (lookup(silver_medications, stays, "encounter_id", "_enc", ["_enc"])
             .select(
-                F.col("m.medication_admin_id").alias("medication_admin_id"),
+                "medication_admin_id",
                 F.col("_enc").alias("encounter_id"),
-                F.col("m.patient_id").alias("patient_id"),
+                "patient_id",
                 F.when(member, name).alias("member_med_name"),
                 F.when(member, route).alias("member_route"),
-                date_key(lenient_date(F.col("m.admin_timestamp")), start, end).alias("admin_date_key"),
-                F.col("m.dose").alias("dose"), F.col("m.route").alias("route"),
+                date_key(lenient_date(F.col("admin_timestamp")), start, end).alias("admin_date_key"),
+                "dose", "route",
                 F.lit(1).cast("int").alias("admin_count")))
 
 

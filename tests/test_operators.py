@@ -54,3 +54,7 @@ def test_lookup_spreads_hot_keys_and_matches_plain_join(spark, hot_rows):
                  .select("id", "k", "key").collect())
     plain = {k: v for k, v in [(f"k{i}", i) for i in range(17)] + [("HOT", 99)]}
     assert got == sorted((i, k, plain.get(k)) for i, k in rows)
+    # A key repeated on the looked-up side multiplies the rows, as a join does.
+    twice = dim.unionByName(dim.where("k = 'HOT'"))
+    n = lookup(left, twice, "k", "k", ["key"], hot_rows=hot_rows, salts=4).count()
+    assert n == len(rows) + sum(1 for _, k in rows if k == "HOT")
