@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from carestar.functions.dates import lenient_date, utc_date
+from carestar.operators.lookups import lookup
 from carestar.plans.silver import typed_encounters, valid_stay
 
 STAY_COLUMNS = ["encounter_id", "patient_id", "admit_date", "discharge_date"]
@@ -168,7 +169,7 @@ def orphan_medications(medications: DataFrame, encounters: DataFrame) -> DataFra
     reason = (F.when(F.col("encounter_id").isNull(), "no_encounter_id")
               .when(F.col("_kept").isNull(), "unknown_encounter")
               .when(F.col("_kept") == 0, "encounter_rejected"))
-    return (m.join(ids, m["encounter_id"] == ids["_enc"], "left")
+    return (lookup(m, ids, "encounter_id", "_enc", ["_kept"])
             .select("medication_admin_id", "encounter_id", "patient_id", "received_at",
                     reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
