@@ -14,6 +14,16 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from carestar.functions.dates import lenient_date
 
+# (first name, last name) pairs drawn for synthetic patients.
+SYNTHETIC_NAMES = [("John", "Doe"), ("Jane", "Smith"), ("Alice", "Wong"), ("Bob", "Patel"),
+                   ("Carlos", "Garcia"), ("Fatima", "Khan")]
+
+# Genders drawn for synthetic patients.
+SYNTHETIC_GENDERS = ["M", "F", "Other"]
+
+# Synthetic patients are born this many days before the generation date.
+AGE_DAYS_MIN, AGE_DAYS_MAX = 18 * 365, 90 * 365
+
 # Diagnosis codes drawn for synthetic stays.
 SYNTHETIC_DIAGNOSIS_CODES = ["I10", "E11.9", "J18.9", "K21.9", "N39.0"]
 
@@ -52,6 +62,26 @@ def _pick(options: list[str], index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(o) for o in options]), (index + 1).cast("int"))
 
 
+def generate_patients(spark, n: int, seed: int = 7,
+                      as_of: dt.date = dt.date(2026, 1, 15)) -> DataFrame:
+    """``n`` synthetic patients in the patient feed's text columns.
+
+    Each row is drawn from hashes of (seed, row number), so the rows do not
+    depend on partitioning. Use it to seed test environments; the
+    encounter and medication generators then build on its output.
+    """
+    rid = F.col("id")
+    pick = uniform_int(seed, "name", 0, len(SYNTHETIC_NAMES) - 1, rid)
+    dob = F.date_sub(F.lit(as_of), uniform_int(seed, "age", AGE_DAYS_MIN, AGE_DAYS_MAX, rid).cast("int"))
+    return spark.range(n).select(
+        uuid_text(seed, "patient", rid).alias("patient_id"),
+        _pick([f for f, _ in SYNTHETIC_NAMES], pick).alias("first_name"),
+        _pick([last for _, last in SYNTHETIC_NAMES], pick).alias("last_name"),
+        F.date_format(dob, "yyyy-MM-dd").alias("dob"),
+        _pick(SYNTHETIC_GENDERS, uniform_int(seed, "gender", 0, 2, rid)).alias("gender"),
+        uniform_int(seed, "zip", 10000, 99999, rid).cast("string").alias("zip"))
+
+
 def generate_encounters(patients: DataFrame, seed: int = 7) -> DataFrame:
     """1 to 5 stays per distinct patient, in the encounter feed's text columns."""
     pid = F.col("patient_id")

@@ -10,6 +10,20 @@ from carestar.sources.feeds import read_feed
 from conftest import data_dir
 
 
+def test_generated_patients(spark):
+    a = synthetic.generate_patients(spark, 500, seed=4)
+    b = synthetic.generate_patients(spark, 500, seed=4).repartition(6)
+    assert sorted(a.collect()) == sorted(b.collect())
+    rows = a.collect()
+    assert len({r.patient_id for r in rows}) == 500
+    for r in rows:
+        assert (r.first_name, r.last_name) in synthetic.SYNTHETIC_NAMES
+        assert r.gender in synthetic.SYNTHETIC_GENDERS and 10000 <= int(r.zip) <= 99999
+        age_days = (dt.date(2026, 1, 15) - dt.date.fromisoformat(r.dob)).days
+        assert synthetic.AGE_DAYS_MIN <= age_days <= synthetic.AGE_DAYS_MAX
+    assert synthetic.generate_encounters(a.withColumn("received_at", F.current_timestamp())).count() >= 500
+
+
 def test_generated_encounters_reproducible_and_in_range(spark):
     patients = read_feed(spark, data_dir("odd"), "patients")
     a = synthetic.generate_encounters(patients, seed=11)
