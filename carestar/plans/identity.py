@@ -34,22 +34,39 @@ def match_keys(silver_patients: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()).distinct())
 
 
-def connected_components(edges: DataFrame, node: str, group: str) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, group: str,
+                         rounds: list[int] | None = None) -> DataFrame:
     """(node, label) where label is the smallest node of its component, for
-    every node that appears in ``edges``."""
+    every node that appears in ``edges``.
+
+    Each round, every group takes the smallest label of its nodes and every
+    node the smallest label of its groups; then every node jumps to its
+    label's label (labels are nodes), which shortens long chains so the
+    number of rounds grows with the logarithm of a component's diameter.
+    Labels only ever decrease, so the loop ends. ``rounds``, when given,
+    receives the number of rounds run.
+    """
     labels = edges.select(node).distinct().withColumn("label", F.col(node))
     ensure_checkpoint_dir(labels)
     labels = labels.checkpoint(eager=True)
+    n = 0
     while True:
+        n += 1
         group_labels = (edges.join(labels, node).groupBy(group)
                         .agg(F.min("label").alias("_gl")))
         proposed = (edges.join(group_labels, group).groupBy(node)
                     .agg(F.min("_gl").alias("_nl")))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("label", F.coalesce("_nl", "label")).alias("label"),
-                           (F.col("_nl") < F.col("label")).alias("_moved")))
+        stepped = (labels.join(proposed, node, "left")
+                   .select(node, "label", F.least("label", F.coalesce("_nl", "label")).alias("_new")))
+        parents = stepped.select(F.col(node).alias("_p"), F.col("_new").alias("_pl"))
+        updated = (stepped.join(parents, stepped["_new"] == parents["_p"], "left")
+                   .select(node, F.least("_new", F.coalesce("_pl", "_new")).alias("_next"), "label")
+                   .select(node, F.col("_next").alias("label"),
+                           (F.col("_next") < F.col("label")).alias("_moved")))
         updated = updated.checkpoint(eager=True)
         if updated.where("_moved").limit(1).count() == 0:
+            if rounds is not None:
+                rounds.append(n)
             return updated.select(node, "label")
         labels = updated.select(node, "label")
 

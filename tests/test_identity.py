@@ -52,3 +52,18 @@ def test_clusters_match_union_find(spark):
     cleaned = [(p, None if f is None else f.strip(" "), None if l is None else l.strip(" "), d, z)
                for p, f, l, d, z in cleaned]
     assert got == brute(cleaned)
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    from carestar.plans.identity import connected_components
+    n = 200
+    # A chain id000 - k0 - id001 - k1 - ... numbered against its order, and a
+    # separate pair; the smallest id of the chain is at its far end.
+    edges = [(f"id{n - i:03d}", f"k{i}") for i in range(n)] + \
+            [(f"id{n - i - 1:03d}", f"k{i}") for i in range(n)] + [("zz1", "q"), ("zz2", "q")]
+    df = spark.createDataFrame(edges, "node string, grp string")
+    rounds = []
+    got = {r.node: r.label for r in connected_components(df, "node", "grp", rounds).collect()}
+    assert {v for k, v in got.items() if k.startswith("id")} == {"id000"}
+    assert got["zz1"] == got["zz2"] == "zz1"
+    assert rounds[0] <= 20
