@@ -36,13 +36,6 @@ def diagnosis_category_summary(fact_encounter: DataFrame, dim_diagnosis: DataFra
                  money_sum("total_cost").alias("total_cost")))
 
 
-def _stay_measures(patients_distinct: bool = True) -> list:
-    cols = [F.count(F.lit(1)).alias("encounters")]
-    if patients_distinct:
-        cols.append(F.countDistinct("patient_key").alias("patients"))
-    return cols
-
-
 # Reports below count patients and providers through a column that is NULL
 # exactly when the fact's key is NULL. On the stored star that is
 # patient_key / provider_key; on the key-free views of a star being built
