@@ -48,9 +48,9 @@ def typed_encounters(encounters: DataFrame) -> DataFrame:
 
 
 def valid_stay() -> Column:
-    """Both dates present and discharge not before admission."""
-    return (F.col("admit_date").isNotNull() & F.col("discharge_date").isNotNull()
-            & (F.col("length_of_stay") >= 0))
+    """Both dates present and discharge not before admission, as a non-NULL
+    flag (the stay length is NULL when either date is missing)."""
+    return F.coalesce(F.col("length_of_stay") >= 0, F.lit(False))
 
 
 def silver_encounters(encounters: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
