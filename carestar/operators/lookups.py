@@ -11,7 +11,8 @@ SALT_BUCKETS = 32
 
 
 def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, values: list[str],
-           hot_rows: int = HOT_KEY_ROWS, salts: int = SALT_BUCKETS) -> DataFrame:
+           hot_rows: int = HOT_KEY_ROWS, salts: int = SALT_BUCKETS,
+           counts_from: DataFrame | None = None) -> DataFrame:
     """Left equi-join ``left[left_key] = dim[dim_key]`` adding ``values``.
 
     NULL never matches. Rows of a hot key (one patient id can carry a large
@@ -21,9 +22,12 @@ def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, values:
     which would all hash to one partition, are spread the same way (they
     match nothing). The hot-key list is counted with a partial aggregation
     and is small by construction. A key repeated in ``dim`` multiplies the
-    matching rows, as a plain join does.
+    matching rows, as a plain join does. ``counts_from`` may name cheaper
+    rows carrying the same keys (the source ``left`` was derived from) to
+    count hot keys on; which keys are salted never changes the result.
     """
-    hot = (left.where(F.col(left_key).isNotNull()).groupBy(F.col(left_key).alias("_hk"))
+    counted = left if counts_from is None else counts_from
+    hot = (counted.where(F.col(left_key).isNotNull()).groupBy(F.col(left_key).alias("_hk"))
            .agg(F.count(F.lit(1)).alias("_hn")).where(F.col("_hn") > hot_rows)
            .select("_hk", F.lit(True).alias("_hot")))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
