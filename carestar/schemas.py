@@ -1,4 +1,4 @@
-"""Column contracts of the feeds and of every warehouse table."""
+"""Column definitions of the feeds and of every warehouse table."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ FACT_MEDICATION_ADMIN = _struct([
     ("med_key", L), ("admin_date_key", L), ("dose", S), ("route", S),
     ("admin_count", I)])
 
-# The ten warehouse tables, in build order.
+# The ten warehouse tables, in build order, with their column definitions.
 WAREHOUSE_TABLES = {
     "silver_patients": SILVER_PATIENTS,
     "silver_encounters": SILVER_ENCOUNTERS,
