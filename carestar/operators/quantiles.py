@@ -8,8 +8,10 @@ buffer, which fails when one group holds a third of the data. Here:
 2. count rows per (group, bucket) and accumulate those counts per group
    (a small table: groups x buckets);
 3. for each wanted rank, pick the one bucket that holds it, and rank exactly
-   only the values of those buckets (about n / buckets rows each),
-   pre-aggregated to distinct values with multiplicities.
+   only the values of those buckets, pre-aggregated to distinct values with
+   multiplicities; a bucket that still holds too many distinct values is cut
+   again the same way (recursively, a few levels), so no task ranks more
+   than a bounded number of distinct values.
 
 The percentile p is the value at 0-based position p * (n - 1), interpolated
 linearly between the two neighbouring values.
@@ -44,33 +46,19 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, ps: dict[str
         out = df.groupBy(*groups).agg(F.count(value).alias("count"), exact.alias("_p"))
         return out.select(*groups, "count",
                           *[F.col("_p")[i].alias(name) for i, name in enumerate(ps)])
-    return _bucketed_percentiles(df, groups, value, ps, buckets)
+    return _bucketed_percentiles(df, groups, value, ps, buckets, small_group_values)
 
 
 def _bucketed_percentiles(df: DataFrame, groups: list[str], value: str, ps: dict[str, float],
-                          buckets: int) -> DataFrame:
+                          buckets: int, distinct_limit: int = SMALL_GROUP_VALUES,
+                          depth: int = 4) -> DataFrame:
     names = groups
     # One struct key per group: struct equality treats NULL fields as equal,
     # so a NULL group value joins to itself.
-    groups = ["_g"]
     keyed = df.select(F.struct(*names).alias("_g"), F.col(value).cast("double").alias("_v"))
-    # Several passes read the (group, value) pairs: compute them once and cut
-    # the lineage in the session's checkpoint folder.
     ensure_checkpoint_dir(keyed)
     keyed = keyed.checkpoint(eager=True)
-    fracs = [i / buckets for i in range(1, buckets)]
-    stats = keyed.groupBy(*groups).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", F.array(*[F.lit(f) for f in fracs]), 10 * buckets).alias("_b"))
-
-    # Bucket = number of boundaries below the value (values equal to a
-    # boundary stay in the lower bucket).
-    valued = keyed.where(F.col("_v").isNotNull())
-    with_b = (valued.join(stats.select(*groups, "_b"), groups, "inner")
-              .select(*groups, "_v", F.size(F.filter("_b", lambda b: b < F.col("_v"))).alias("_k")))
-    sizes = with_b.groupBy(*groups, "_k").agg(F.count(F.lit(1)).alias("_c"))
-    per_group = Window.partitionBy(*groups).orderBy("_k")
-    sizes = sizes.withColumn("_before", F.sum("_c").over(per_group) - F.col("_c"))
+    stats = keyed.groupBy("_g").agg(F.count("_v").alias("_n"))
 
     # Wanted ranks: floor and ceil of p * (n - 1) for each p.
     wanted_cols = []
@@ -81,32 +69,68 @@ def _bucketed_percentiles(df: DataFrame, groups: list[str], value: str, ps: dict
                         F.struct(F.lit(name).alias("p"), F.lit("hi").alias("side"),
                                  F.ceil(pos).cast("long").alias("r"))]
     wanted = (stats.where(F.col("_n") > 0)
-              .select(*groups, F.explode(F.array(*wanted_cols)).alias("w"))
-              .select(*groups, "w.p", "w.side", "w.r"))
-    located = (wanted.join(sizes, groups, "inner")
-               .where((F.col("r") >= F.col("_before")) & (F.col("r") < F.col("_before") + F.col("_c")))
-               .select(*groups, "p", "side", "r", "_k", "_before"))
-
-    needed = located.select(*groups, "_k").distinct()
-    distinct_vals = (with_b.join(needed, groups + ["_k"], "left_semi")
-                     .groupBy(*groups, "_k", "_v").agg(F.count(F.lit(1)).alias("_m")))
-    in_bucket = Window.partitionBy(*groups, "_k").orderBy("_v")
-    ranked = distinct_vals.withColumn("_upto", F.sum("_m").over(in_bucket))
-    # A value covers positions [_before + _upto - _m, _before + _upto).
-    picked = (located.join(ranked, groups + ["_k"], "inner")
-              .where((F.col("r") >= F.col("_before") + F.col("_upto") - F.col("_m"))
-                     & (F.col("r") < F.col("_before") + F.col("_upto")))
-              .select(*groups, "p", "side", "_v"))
-    wide = (picked.groupBy(*groups, "p")
+              .select("_g", F.explode(F.array(*wanted_cols)).alias("w"))
+              .select("_g", "w.p", "w.side", "w.r"))
+    picked = select_ranks(keyed.where(F.col("_v").isNotNull()), wanted, buckets,
+                          distinct_limit, depth)
+    wide = (picked.groupBy("_g", "p")
             .agg(F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("lo"),
                  F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("hi")))
     frac_of = F.create_map(*[x for name, p in ps.items() for x in (F.lit(name), F.lit(p))])
-    interp = wide.join(stats.select(*groups, "_n"), groups, "inner").select(
-        *groups, "p",
-        (F.col("lo") + (F.col("hi") - F.col("lo"))
-         * (((F.col("_n") - 1) * frac_of[F.col("p")]) - F.floor((F.col("_n") - 1) * frac_of[F.col("p")]))
-         ).alias("val"))
-    pivoted = interp.groupBy(*groups).agg(
+    pos = (F.col("_n") - 1) * frac_of[F.col("p")]
+    interp = wide.join(stats, "_g", "inner").select(
+        "_g", "p", (F.col("lo") + (F.col("hi") - F.col("lo")) * (pos - F.floor(pos))).alias("val"))
+    pivoted = interp.groupBy("_g").agg(
         *[F.max(F.when(F.col("p") == name, F.col("val"))).alias(name) for name in ps])
-    out = stats.select(*groups, F.col("_n").alias("count")).join(pivoted, groups, "left")
+    out = stats.select("_g", F.col("_n").alias("count")).join(pivoted, "_g", "left")
     return out.select(*[F.col(f"_g.{c}").alias(c) for c in names], "count", *ps.keys())
+
+
+def select_ranks(rows: DataFrame, wanted: DataFrame, buckets: int, distinct_limit: int,
+                 depth: int) -> DataFrame:
+    """Values at 0-based ascending ranks within groups.
+
+    ``rows`` holds (_g, _v) with no NULL value; ``wanted`` holds (_g, p,
+    side, r). Each group is cut into ``buckets`` value ranges by sketch
+    boundaries; a wanted rank falls in one range. A range with at most
+    ``distinct_limit`` distinct values is ranked exactly over its distinct
+    values; a larger one is cut again the same way (a new group per range,
+    ranks taken relative to the range), up to ``depth`` times.
+    """
+    fracs = [i / buckets for i in range(1, buckets)]
+    bounds = rows.groupBy("_g").agg(
+        F.percentile_approx("_v", F.array(*[F.lit(f) for f in fracs]), 10 * buckets).alias("_b"))
+    # Range = number of boundaries below the value (values equal to a
+    # boundary stay in the lower range).
+    with_b = (rows.join(bounds, "_g", "inner")
+              .select("_g", "_v", F.size(F.filter("_b", lambda b: b < F.col("_v"))).alias("_k")))
+    per_group = Window.partitionBy("_g").orderBy("_k")
+    sizes = (with_b.groupBy("_g", "_k")
+             .agg(F.count(F.lit(1)).alias("_c"), F.approx_count_distinct("_v").alias("_d"))
+             .withColumn("_before", F.sum("_c").over(per_group) - F.col("_c")))
+    located = (wanted.join(sizes, "_g", "inner")
+               .where((F.col("r") >= F.col("_before")) & (F.col("r") < F.col("_before") + F.col("_c")))
+               .select("_g", "p", "side", "r", "_k", "_before", "_d"))
+    located = located.checkpoint(eager=True)
+    wide_ranges = located.where(F.col("_d") > distinct_limit) if depth > 0 else located.limit(0)
+    narrow = located.join(wide_ranges.select("_g", "_k").distinct(), ["_g", "_k"], "left_anti")
+
+    needed = narrow.select("_g", "_k").distinct()
+    distinct_vals = (with_b.join(needed, ["_g", "_k"], "left_semi")
+                     .groupBy("_g", "_k", "_v").agg(F.count(F.lit(1)).alias("_m")))
+    in_range = Window.partitionBy("_g", "_k").orderBy("_v")
+    ranked = distinct_vals.withColumn("_upto", F.sum("_m").over(in_range))
+    # A value covers positions [_before + _upto - _m, _before + _upto).
+    picked = (narrow.join(ranked, ["_g", "_k"], "inner")
+              .where((F.col("r") >= F.col("_before") + F.col("_upto") - F.col("_m"))
+                     & (F.col("r") < F.col("_before") + F.col("_upto")))
+              .select("_g", "p", "side", "_v"))
+    if wide_ranges.limit(1).count() == 0:
+        return picked
+    inner_rows = (with_b.join(wide_ranges.select("_g", "_k").distinct(), ["_g", "_k"], "left_semi")
+                  .select(F.struct("_g", "_k").alias("_g"), "_v"))
+    inner_rows = inner_rows.checkpoint(eager=True)
+    inner_wanted = wide_ranges.select(F.struct("_g", "_k").alias("_g"), "p", "side",
+                                      (F.col("r") - F.col("_before")).alias("r"))
+    inner = select_ranks(inner_rows, inner_wanted, buckets, distinct_limit, depth - 1)
+    return picked.unionByName(inner.select(F.col("_g._g").alias("_g"), "p", "side", "_v"))
