@@ -25,11 +25,12 @@ def dense_key(df: DataFrame, order: list[str], key: str, nulls_first: bool = Tru
     the whole table through one task. The numbered rows are checkpointed to
     the session's checkpoint folder so both passes see the same layout.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_exprs(order, nulls_first)
     mask = (1 << _POSITION_BITS) - 1
-    numbered = (df.repartitionByRange(n, *sort)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small dimension; merged ranges stay ordered and contiguous.
+    ranged = df.repartitionByRange(partitions, *sort) if partitions else df.repartitionByRange(*sort)
+    numbered = (ranged
                 .sortWithinPartitions(*sort)
                 .withColumn("_range", F.spark_partition_id())
                 .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(mask))))

@@ -13,7 +13,7 @@ def _order_key(v):
     return (0, "") if v is None else (1, v)
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 7])
 def test_dense_key_is_sorted_position(spark, partitions):
     rnd = random.Random(partitions)
     names = sorted({rnd.choice(["a", "B", "é", "z", "Ω"]) + str(rnd.randint(0, 50)) for _ in range(300)})
