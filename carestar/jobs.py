@@ -280,6 +280,12 @@ def daily_census(spark: SparkSession, root: str) -> DataFrame:
     return care.daily_census(_silver_encounters(spark, root))
 
 
+def census_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Stays in house per diagnosis category for every day of the covered period."""
+    s = star_of(spark, root)
+    return care.census_by_category(s.silver_encounters, s.diagnosis_members)
+
+
 def episodes_of_care(spark: SparkSession, root: str) -> DataFrame:
     """Each patient's overlapping or back-to-back stays merged into episodes."""
     return care.episodes_of_care(_silver_encounters(spark, root))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from carestar.functions.dates import lenient_date, utc_date
 from carestar.operators.lookups import lookup
+from carestar.plans.dimensions import DEFAULT_CATEGORY, DIAGNOSIS_CATEGORIES
 from carestar.plans.silver import typed_encounters, valid_stay
 
 STAY_COLUMNS = ["encounter_id", "patient_id", "admit_date", "discharge_date"]
@@ -182,3 +183,37 @@ def late_arriving_encounters(encounters: DataFrame, max_lag_days: int = 30) -> D
             .where(F.col("reference_date").isNotNull())
             .withColumn("lag_days", F.datediff(utc_date("received_at"), "reference_date").cast("int"))
             .where(F.col("lag_days") > max_lag_days))
+
+
+def census_by_category(silver_encounters: DataFrame, diagnosis_members: DataFrame) -> DataFrame:
+    """Stays in house per diagnosis category for every date of the period.
+
+    Categories come from the diagnosis dimension as for the encounter fact
+    (NULL for a code that is not a member). A stay is a distinct
+    (encounter_id, admit_date, discharge_date, category) and is in house on
+    admit_date <= d < discharge_date. Every category of the classification
+    and NULL get a row for every date, 0 allowed. Daily +1/-1 moves per category are
+    accumulated over the calendar of the period, so each window holds one
+    category's days, not its stays.
+    """
+    cats = diagnosis_members.select(F.col("diagnosis_code").alias("_dx"), "diagnosis_category")
+    s = (silver_encounters.join(cats, F.col("diagnosis_code") == F.col("_dx"), "left")
+         .select("encounter_id", "admit_date", "discharge_date", "diagnosis_category").distinct())
+    moves = (s.select("diagnosis_category", F.col("admit_date").alias("date"), F.lit(1).alias("_d"))
+             .unionByName(s.select("diagnosis_category", F.col("discharge_date").alias("date"),
+                                   F.lit(-1).alias("_d")))
+             .groupBy("diagnosis_category", "date").agg(F.sum("_d").alias("_d")))
+    bounds = silver_encounters.agg(F.min("admit_date").alias("_lo"), F.max("discharge_date").alias("_hi"))
+    days = bounds.where(F.col("_lo").isNotNull()).select(F.explode(F.sequence("_lo", "_hi")).alias("date"))
+    # Every category of the classification plus NULL (codes that are not
+    # members), on every day of the period.
+    names = [name for _, name in DIAGNOSIS_CATEGORIES] + [DEFAULT_CATEGORY]
+    every = F.array(*[F.lit(n) for n in names], F.lit(None).cast("string"))
+    spine = days.select(F.explode(every).alias("diagnosis_category"), "date")
+    upto = Window.partitionBy("diagnosis_category").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    joined = spine.join(moves, [spine["diagnosis_category"].eqNullSafe(moves["diagnosis_category"]),
+                                spine["date"] == moves["date"]], "left")
+    return (joined.select(spine["diagnosis_category"], spine["date"], moves["_d"])
+            .select("diagnosis_category", "date",
+                    F.coalesce(F.sum("_d").over(upto), F.lit(0)).cast("long").alias("census")))

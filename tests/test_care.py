@@ -79,3 +79,26 @@ def test_daily_census_counts_nights(spark):
     se = silver.silver_encounters(encounter_feed(spark, stays), RUN)
     got = {r.date.isoformat(): (r.census, r.admissions) for r in care.daily_census(se).collect()}
     assert got == {"2024-01-01": (1, 1), "2024-01-02": (2, 2), "2024-01-03": (1, 0), "2024-01-04": (0, 0)}
+
+
+def test_census_by_category_matches_brute_force(spark):
+    from carestar.plans import dimensions
+    # Made-up stays for the test, with a same-day stay, a repeated stay and
+    # codes of several categories (one not normalized, so its category is NULL).
+    rows = [("A", "P", "2024-01-01", "2024-01-04", "I10"), ("B", "P", "2024-01-02", "2024-01-02", "E11.9"),
+            ("C", "Q", "2024-01-02", "2024-01-05", "I10"), ("C", "Q", "2024-01-02", "2024-01-05", "I10"),
+            ("D", "R", "2024-01-03", "2024-01-04", " i10 "), ("E", "R", "2024-01-01", "2024-01-03", None)]
+    feed = spark.createDataFrame(
+        [(e, p, "D1", c, a, d, "1.00", dt.datetime(2024, 2, 1)) for e, p, a, d, c in rows],
+        feed_schema("encounters"))
+    se = silver.silver_encounters(feed, RUN)
+    got = {(r.diagnosis_category, r.date.isoformat()): r.census
+           for r in care.census_by_category(se, dimensions.diagnosis_members(se)).collect()}
+    cat = {"I10": "Cardiology", "E11.9": "Endocrinology"}
+    stays = {(e, a, d, cat.get(c)) for e, _, a, d, c in rows}
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(5)]
+    cats = {"Cardiology", "Endocrinology", "Respiratory", "General", None}
+    expected = {(c, day.isoformat()): sum(1 for _, a, d, sc in stays if sc == c
+                                          and dt.date.fromisoformat(a) <= day < dt.date.fromisoformat(d))
+                for c in cats for day in days}
+    assert got == expected
