@@ -102,7 +102,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_document(spark: SparkSession, path: str, doc_id: int) -> list[np.ndarray]:
     """The ids of one document (of each row, if its doc_id repeats); other blocks are skipped by their id range."""
-    near = spark.read.schema(BLOCKS).parquet(path).where((F.col("first_doc_id") <= doc_id) & (F.col("last_doc_id") >= doc_id))
+    near = spark.read.schema(BLOCKS).parquet(path).where(
+        (F.col("first_doc_id").isNull() | (F.col("first_doc_id") <= doc_id)) & (F.col("last_doc_id") >= doc_id))
     found = []
     for b in near.orderBy("shard", "shard_start").toLocalIterator():
         ends = [*b.doc_starts[1:], b.n_ids]
