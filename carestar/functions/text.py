@@ -36,4 +36,4 @@ def strip_any_space(c: Column | str) -> Column:
 
 def is_blank(c: Column | str) -> Column:
     """True for '' and for text made only of spaces, tabs and no-break spaces."""
-    return col_of(c).rlike("^[ \\t\\x{A0}]*$")
+    return col_of(c).rlike("^[ \\t\\x{A0}]*\\z")

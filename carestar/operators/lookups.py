@@ -1,46 +1,17 @@
-"""Dimension lookups that stay balanced when one key is very frequent."""
+"""Dimension lookups by key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-# A key with more rows than this on the probing side is hot. At most
-# (rows / HOT_KEY_ROWS) keys can be hot, which bounds the broadcast list.
-HOT_KEY_ROWS = 1_000_000
-SALT_BUCKETS = 32
 
-
-def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, values: list[str],
-           hot_rows: int = HOT_KEY_ROWS, salts: int = SALT_BUCKETS,
-           counts_from: DataFrame | None = None) -> DataFrame:
+def lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str, values: list[str]) -> DataFrame:
     """Left equi-join ``left[left_key] = dim[dim_key]`` adding ``values``.
 
-    NULL never matches. Rows of a hot key (one patient id can carry a large
-    share of all stays) are spread over ``salts`` join partitions by a hash
-    of the row, and only the hot keys' ``dim`` rows are replicated once per
-    salt, so no task receives a hot key's rows alone. Rows with a NULL key,
-    which would all hash to one partition, are spread the same way (they
-    match nothing). The hot-key list is counted with a partial aggregation
-    and is small by construction. A key repeated in ``dim`` multiplies the
-    matching rows, as a plain join does. ``counts_from`` may name cheaper
-    rows carrying the same keys (the source ``left`` was derived from) to
-    count hot keys on; which keys are salted never changes the result.
+    NULL never matches, and a key repeated in ``dim`` multiplies the matching
+    rows. One patient id can carry a large share of all stays: adaptive
+    execution (on in every session that ``build_session`` makes) measures the
+    join partitions and splits those that a frequent or NULL key makes large.
     """
-    counted = left if counts_from is None else counts_from
-    hot = (counted.where(F.col(left_key).isNotNull()).groupBy(F.col(left_key).alias("_hk"))
-           .agg(F.count(F.lit(1)).alias("_hn")).where(F.col("_hn") > hot_rows)
-           .select("_hk", F.lit(True).alias("_hot")))
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    probe = (left.join(F.broadcast(hot), left[left_key] == F.col("_hk"), "left")
-             .withColumn("_salt", F.when(F.col("_hot") | F.col(left_key).isNull(),
-                                         F.pmod(row_hash, F.lit(salts)))
-                         .otherwise(F.lit(0)))
-             .drop("_hk", "_hot"))
-    build = (dim.select(F.col(dim_key).alias("_dk"), *values)
-             .join(F.broadcast(hot), F.col("_dk") == F.col("_hk"), "left")
-             .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                            .otherwise(F.array(F.lit(0)))))
-             .drop("_hk", "_hot"))
-    return (probe.join(build, (probe[left_key] == build["_dk"]) & (probe["_salt"] == build["_salt"]),
-                       "left")
-            .drop("_dk", "_salt"))
+    found = dim.select(F.col(dim_key).alias("_dk"), *values)
+    return left.join(found, left[left_key] == found["_dk"], "left").drop("_dk")

@@ -55,14 +55,11 @@ def fact_encounter(silver_encounters: DataFrame, dim_patient: DataFrame,
 
     Keys come from plain left equi-joins, so a miss (or a NULL provider) keeps
     the row with a NULL key. Date keys are days since the calendar start,
-    which equals a lookup in dim_time without a join. The patient lookup
-    spreads the rows of very frequent ids (the placeholder for unidentified
-    patients) over several tasks.
+    which equals a lookup in dim_time without a join.
     """
     m = encounter_measures(silver_encounters, dim_diagnosis, start, end, normalize_diagnosis)
     providers = dim_provider.select(F.col("provider_id").alias("_pr_id"), "provider_key")
-    return (lookup(m, dim_patient, "patient_id", "patient_id", ["patient_key"],
-                   counts_from=silver_encounters)
+    return (lookup(m, dim_patient, "patient_id", "patient_id", ["patient_key"])
             .join(providers, F.col("provider_id") == F.col("_pr_id"), "left")
             .select(*FACT_ENCOUNTER_COLUMNS))
 
@@ -113,8 +110,7 @@ def fact_medication_admin(silver_medications: DataFrame, dim_medication: DataFra
     m = medication_measures(silver_medications, fact_encounter, start, end, distinct_encounters)
     meds = dim_medication.select(F.col("med_name").alias("_mn"), F.col("route").alias("_mr"),
                                  F.col("medication_key").alias("med_key"))
-    return (lookup(m, dim_patient, "patient_id", "patient_id", ["patient_key"],
-                   counts_from=silver_medications)
+    return (lookup(m, dim_patient, "patient_id", "patient_id", ["patient_key"])
             .join(meds, (F.col("member_med_name") == F.col("_mn")) & (F.col("member_route") == F.col("_mr")),
                   "left")
             .select(*FACT_MEDICATION_COLUMNS))

@@ -40,43 +40,56 @@ def upsert_latest(current: DataFrame | None, batch: DataFrame, key: str) -> Data
     return latest_per_key(merged, key)
 
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _micros(value: dt.datetime) -> int:
+    """Microseconds since 1970 UTC; a time without zone is UTC."""
+    value = value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    return (value - _EPOCH) // dt.timedelta(microseconds=1)
+
+
 def landing_cutoffs(df: DataFrame, column: str = "received_at") -> list[dt.datetime]:
-    """Run cutoffs at each new year of landing time, ending at the last landing."""
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if row is None or row.lo is None:
+    """Run cutoffs at each new year (UTC) of landing time, ending at the last landing."""
+    row = df.agg(F.min(F.unix_micros(column)).alias("lo"), F.max(F.unix_micros(column)).alias("hi")).first()
+    if row.lo is None:
         return []
-    cutoffs = [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in range(row.lo.year + 1, row.hi.year + 1)]
-    hi = row.hi if row.hi.tzinfo else row.hi.replace(tzinfo=dt.timezone.utc)
-    return cutoffs + [hi]
+    lo, hi = (_EPOCH + dt.timedelta(microseconds=m) for m in row)
+    return [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in range(lo.year + 1, hi.year + 1)] + [hi]
+
 
+def _merge_batches(table: VersionedTable, rows: DataFrame, key: str, cutoffs: list[dt.datetime]) -> DataFrame:
+    """Merge rows into a table of the latest row per key, one batch for each span of landing time
+    that ends at a cutoff.
 
-def _ts(value: dt.datetime) -> F.Column:
-    from carestar.functions.dates import as_timestamp_literal
-    return as_timestamp_literal(value)
+    The merge picks by landing time alone, so batches may come in any order,
+    older ones too. A batch that a commit has taken already, told by the
+    count and hash sum of its rows, is not merged again.
+    """
+    landed, after = F.unix_micros("received_at"), None
+    for cutoff in sorted(map(_micros, cutoffs)):
+        batch = rows.where(landed <= cutoff)
+        if after is not None:
+            batch = batch.where(landed > after)
+        after = cutoff
+        n, total = batch.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+        fingerprint = f"{n}:{total}"
+        if n and not table.has_batch(fingerprint):
+            table.commit(upsert_latest(table.current(), batch, key), batch=fingerprint)
+    current = table.current()
+    return rows.limit(0) if current is None else current
 
 
 def apply_patient_batches(spark: SparkSession, patients: DataFrame, table_root: str,
                           cutoffs: list[dt.datetime], run_ts) -> DataFrame:
     """Merge the patient feed into the current-patient table batch by batch.
 
-    A batch holds rows landed after the last committed mark up to its cutoff.
-    Resuming after a stop continues from the last committed batch.
+    Batches may come in any order; running again after a stop continues with
+    those that no commit has taken.
     """
     table = VersionedTable(spark, table_root, schemas.CURRENT_PATIENTS)
     cleaned = silver_patients(patients, run_ts).select(*CURRENT_PATIENT_COLUMNS)
-    for cutoff in cutoffs:
-        _, mark = table.head()
-        if mark is not None and _aware(mark) >= cutoff:
-            continue
-        batch = cleaned.where(F.col("received_at") <= _ts(cutoff))
-        if mark is not None:
-            batch = batch.where(F.col("received_at") > _ts(_aware(mark)))
-        table.commit(upsert_latest(table.current(), batch, "patient_id"), cutoff)
-    return table.current() if table.current() is not None else cleaned.limit(0)
-
-
-def _aware(value: dt.datetime) -> dt.datetime:
-    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    return _merge_batches(table, cleaned, "patient_id", cutoffs)
 
 
 def append_encounter_runs(spark: SparkSession, encounters: DataFrame, table_root: str,
@@ -90,16 +103,15 @@ def append_encounter_runs(spark: SparkSession, encounters: DataFrame, table_root
     """
     runs_root = table_root.rstrip("/")
     log = VersionedTable(spark, f"{runs_root}/_runs", schemas.SILVER_ENCOUNTERS)
-    for cutoff in cutoffs:
-        version, mark = log.head()
-        if mark is not None and _aware(mark) >= cutoff:
-            continue
-        taken = encounters.where(F.col("received_at") <= _ts(cutoff))
+    landed = F.unix_micros("received_at")
+    for cutoff in map(_micros, cutoffs):
+        _, mark = log.head()
+        taken = encounters.where(landed <= cutoff)
         if mark is not None:
-            taken = taken.where(F.col("received_at") > _ts(_aware(mark)))
-        run_ts = dt.datetime.now(dt.timezone.utc)
-        rows = silver_encounters(taken, run_ts)
-        log.commit(rows, cutoff)
+            taken = taken.where(landed > mark)
+        greatest = taken.agg(F.max(landed)).first()[0]
+        if greatest is not None:
+            log.commit(silver_encounters(taken, dt.datetime.now(dt.timezone.utc)), greatest)
     return read_appended(spark, runs_root)
 
 
@@ -178,16 +190,6 @@ def merge_scd2(spark: SparkSession, silver: DataFrame, table_root: str) -> DataF
 def apply_latest_batches(spark: SparkSession, feed: DataFrame, key: str, table_root: str,
                          cutoffs: list[dt.datetime], schema) -> DataFrame:
     """Merge a feed batch by batch into a table holding the latest-landed row
-    per key. Batches run after the last committed mark, so a stopped merge
-    resumes from the last merged batch; re-applying a batch changes nothing."""
-    table = VersionedTable(spark, table_root, schema)
-    for cutoff in cutoffs:
-        _, mark = table.head()
-        if mark is not None and _aware(mark) >= cutoff:
-            continue
-        batch = feed.where(F.col("received_at") <= _ts(cutoff))
-        if mark is not None:
-            batch = batch.where(F.col("received_at") > _ts(_aware(mark)))
-        table.commit(upsert_latest(table.current(), batch, key), cutoff)
-    current = table.current()
-    return current if current is not None else feed.limit(0)
+    per key. Batches may come in any order; one that was merged already
+    changes nothing, so a stopped merge simply runs again."""
+    return _merge_batches(VersionedTable(spark, table_root, schema), feed, key, cutoffs)

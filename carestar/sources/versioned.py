@@ -1,8 +1,8 @@
 """Tables rewritten in numbered versions with a commit log.
 
 A merge writes the whole new version into ``<root>/v<number>`` and only then
-appends a one-row commit record (version, landing-time mark) under
-``<root>/_commits``. Readers take the newest committed version, so a merge
+appends a one-row commit record (version, landing-time mark in microseconds
+since 1970 UTC, batch fingerprint) under ``<root>/_commits``. Readers take the newest committed version, so a merge
 that stops midway leaves the previous version in force, and running it again
 rewrites the same version folder. Nothing is deleted.
 """
@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType()),
-                               T.StructField("mark", T.TimestampType()),
+                               T.StructField("mark", T.LongType()),
+                               T.StructField("batch", T.StringType()),
                                T.StructField("committed_at", T.TimestampType())])
 
 
@@ -35,7 +36,7 @@ class VersionedTable:
             return None
         return self.spark.read.schema(_COMMIT_SCHEMA).parquet(path)
 
-    def head(self) -> tuple[int, dt.datetime | None]:
+    def head(self) -> tuple[int, int | None]:
         """(newest committed version, its landing-time mark); (0, None) when new."""
         commits = self._commits()
         if commits is None:
@@ -43,6 +44,11 @@ class VersionedTable:
         row = commits.orderBy(F.col("version").desc()).select("version", "mark").first()
         return (0, None) if row is None else (row.version, row.mark)
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether a commit took this batch."""
+        commits = self._commits()
+        return commits is not None and bool(commits.where(F.col("batch") == batch).take(1))
+
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:010d}"
 
@@ -52,12 +58,12 @@ class VersionedTable:
             return None
         return self.spark.read.schema(self.schema).parquet(self.version_path(version))
 
-    def commit(self, df: DataFrame, mark: dt.datetime | None) -> DataFrame:
+    def commit(self, df: DataFrame, mark: int | None = None, batch: str | None = None) -> DataFrame:
         """Write ``df`` as the next version, then record the commit."""
         version, _ = self.head()
         nxt = version + 1
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.version_path(nxt))
         record = self.spark.createDataFrame(
-            [(nxt, mark, dt.datetime.now(dt.timezone.utc))], _COMMIT_SCHEMA)
+            [(nxt, mark, batch, dt.datetime.now(dt.timezone.utc))], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
         return self.spark.read.schema(self.schema).parquet(self.version_path(nxt))

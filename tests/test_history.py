@@ -2,8 +2,10 @@
 
 import datetime as dt
 import tempfile
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from carestar.plans import history
@@ -93,3 +95,41 @@ def test_scd2_versions_match_brute_force_with_hot_patient(spark):
             nxt = starts[v + 1][1] if v + 1 < len(starts) else None
             expected[(pid, v + 1)] = (r[1], nxt, r[2], r[3], r[4], nxt is None)
     assert got == expected
+
+
+def test_older_batch_after_a_newer_one_loses_nobody(spark):
+    feed = read_feed(spark, data_dir("sf0.001"), "patients")
+    cols = history.CURRENT_PATIENT_COLUMNS
+    expected = rows(history.latest_per_key(silver_patients(feed, RUN).select(*cols), "patient_id"), cols)
+    last, middle = history.landing_cutoffs(feed)[-1], F.lit("2024-06-01").cast("timestamp")
+    root = tempfile.mkdtemp(prefix="upsert-")
+    history.apply_patient_batches(spark, feed.where(F.col("received_at") > middle), root, [last], RUN)
+    got = history.apply_patient_batches(spark, feed.where(F.col("received_at") <= middle), root, [last], RUN)
+    assert rows(got, cols) == expected
+
+
+def test_cutoff_ahead_of_the_data_skips_no_later_rows(spark):
+    feed = read_feed(spark, data_dir("sf0.001"), "encounters")
+    keep = ["encounter_id", "admit_date", "total_cost", "received_at"]
+    ahead = dt.datetime(2100, 1, 1, tzinfo=UTC)
+    root = tempfile.mkdtemp(prefix="appends-")
+    history.append_encounter_runs(spark, feed.where("received_at <= timestamp'2024-06-01'"), root, [ahead])
+    got = history.append_encounter_runs(spark, feed, root, [ahead])
+    assert rows(got, keep) == rows(silver_encounters(feed, RUN), keep)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])
+def test_incremental_loads_in_any_driver_time_zone(spark, zone, monkeypatch):
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        feed = read_feed(spark, data_dir("odd"), "encounters")
+        got = history.append_encounter_runs(spark, feed, tempfile.mkdtemp(prefix="appends-"), history.landing_cutoffs(feed))
+        assert got.count() == silver_encounters(feed, RUN).count()
+        patients = read_feed(spark, data_dir("odd"), "patients")
+        current = history.apply_patient_batches(spark, patients, tempfile.mkdtemp(prefix="upsert-"),
+                                                history.landing_cutoffs(patients), RUN)
+        assert current.count() == patients.select("patient_id").distinct().count()
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -45,18 +45,36 @@ def test_exact_percentiles_match_numpy(spark, small):
                 assert got[g][name] is None
 
 
-@pytest.mark.parametrize("hot_rows", [0, 5, 1_000_000])
-def test_lookup_spreads_hot_keys_and_matches_plain_join(spark, hot_rows):
+def test_lookup_matches_each_key_and_keeps_misses(spark):
     from carestar.operators.lookups import lookup
     rows = [(i, "HOT" if i % 3 else f"k{i % 17}") for i in range(600)] + [(1000, None), (1001, "missing")]
     left = spark.createDataFrame(rows, "id int, k string")
-    dim = spark.createDataFrame([(f"k{i}", i) for i in range(17)] + [("HOT", 99), (None, -1)],
-                                "k string, key int")
-    got = sorted(tuple(r) for r in lookup(left, dim, "k", "k", ["key"], hot_rows=hot_rows, salts=4)
-                 .select("id", "k", "key").collect())
+    dim = spark.createDataFrame([(f"k{i}", i) for i in range(17)] + [("HOT", 99), (None, -1)], "k string, key int")
+    got = sorted(tuple(r) for r in lookup(left, dim, "k", "k", ["key"]).select("id", "k", "key").collect())
     plain = {k: v for k, v in [(f"k{i}", i) for i in range(17)] + [("HOT", 99)]}
     assert got == sorted((i, k, plain.get(k)) for i, k in rows)
     # A key repeated on the looked-up side multiplies the rows, as a join does.
     twice = dim.unionByName(dim.where("k = 'HOT'"))
-    n = lookup(left, twice, "k", "k", ["key"], hot_rows=hot_rows, salts=4).count()
-    assert n == len(rows) + sum(1 for _, k in rows if k == "HOT")
+    assert lookup(left, twice, "k", "k", ["key"]).count() == len(rows) + sum(1 for _, k in rows if k == "HOT")
+
+
+def test_lookup_splits_a_hot_key_over_several_tasks(spark):
+    from carestar.operators.lookups import lookup
+    # Small limits, so that the few rows of the test already count as skewed.
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k, v in limits.items():
+            spark.conf.set(k, v)
+        left = spark.range(0, 60000, 1, 8).selectExpr("id", "if(id % 10 < 8, 'HOT', concat('k', id % 997)) AS k", "uuid() AS x")
+        dim = spark.range(998).selectExpr("if(id = 997, 'HOT', concat('k', id)) AS k", "id AS key")
+        found = lookup(left, dim, "k", "k", ["key"])
+        assert found.count() == 60000
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
