@@ -24,7 +24,7 @@ def _fold(parts: int) -> Column:
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and what is left once lines repeated inside it are dropped."""
     trees = token_counts.token_trees(_documents(spark, folder))
-    edited = token_counts.apply_edits(trees, token_counts.repeated_line_edits(F.col("text")))
+    edited = token_counts.apply_edits(trees, token_counts.cut_repeated_lines)
     return edited.select("doc_id", F.col("n_tokens_before").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_deduplicated"),
                          "n_encoded")
 

@@ -11,13 +11,12 @@ it splits old and new text alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.functions import pandas_udf
 
 from carestar.llm.tokens import PRE_TOKEN, encode_pieces, text_slices
 
@@ -25,6 +24,8 @@ from carestar.llm.tokens import PRE_TOKEN, encode_pieces, text_slices
 LEAF = 32
 #: Characters before an edit whose pre-tokens may depend on it.
 CONTEXT = 4
+#: Text bytes worked on at once; the trees need their pre-tokens one by one.
+SLICE = 4 << 20
 EDITS = "array<struct<start:int,end:int,text:string>>"
 
 
@@ -101,7 +102,7 @@ def token_trees(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     besides doc_id and text are not read.
     """
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, SLICE):
             split = [PRE_TOKEN.findall(text or "") for text in part.column("text").to_pylist()]
             pieces = list(chain.from_iterable(split))
             both = np.stack([np.fromiter(map(len, pieces), np.int64, len(pieces)), encode_pieces(pieces, tokenizer_dir)[1]], 1)
@@ -117,18 +118,22 @@ def token_trees(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(trees, "doc_id long, text string, n_tokens long, tree binary")
 
 
-def apply_edits(trees: DataFrame, edits: Column, tokenizer_dir: str | None = None) -> DataFrame:
+def apply_edits(trees: DataFrame, edits: Column | Callable[[str | None], list[dict]], tokenizer_dir: str | None = None) -> DataFrame:
     """token_trees after edits: the new text, n_tokens and tree, with n_tokens_before and n_encoded.
 
     `edits` holds each document's edits, array<struct<start, end, text>> in
-    characters of the old text, not overlapping; NULL means none. n_encoded
-    counts the pre-tokens that had to be encoded again.
+    characters of the old text, not overlapping; NULL means none. It may also
+    be a function that finds them in a text. n_encoded counts the pre-tokens
+    that had to be encoded again.
     """
+    find = None if isinstance(edits, Column) else edits
+    given = F.lit(None).cast(EDITS) if find else edits
+
     def edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, SLICE):
             texts, tokens, trees_, encoded = [], [], [], []
             for text, before, nodes, own in zip(*(part.column(c).to_pylist() for c in ("text", "n_tokens", "tree", "edits"))):
-                total = 0
+                total, own = 0, find(text) if find else own
                 if own:
                     tree = TokenTree(np.frombuffer(nodes, np.int32).reshape(-1, 2).copy())
                     text = text or ""
@@ -143,7 +148,7 @@ def apply_edits(trees: DataFrame, edits: Column, tokenizer_dir: str | None = Non
                  pa.array(trees_, pa.binary()), part.column("n_tokens"), pa.array(encoded, pa.int64())],
                 ["doc_id", "text", "n_tokens", "tree", "n_tokens_before", "n_encoded"])
 
-    return trees.select("doc_id", "text", "n_tokens", "tree", edits.alias("edits")).mapInArrow(
+    return trees.select("doc_id", "text", "n_tokens", "tree", given.alias("edits")).mapInArrow(
         edited, "doc_id long, text string, n_tokens long, tree binary, n_tokens_before long, n_encoded long")
 
 
@@ -160,8 +165,3 @@ def cut_repeated_lines(text: str | None) -> list[dict]:
         seen.add(line.rstrip("\r\n"))
         at = end
     return edits
-
-
-def repeated_line_edits(text: Column) -> Column:
-    """cut_repeated_lines as a column for apply_edits."""
-    return pandas_udf(lambda texts: texts.map(cut_repeated_lines), EDITS)(F.coalesce(text, F.lit("")))

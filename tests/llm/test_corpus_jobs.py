@@ -35,7 +35,7 @@ def odd(spark):
 
 
 OPERATORS = {
-    "counts": lambda d: token_counts.apply_edits(token_counts.token_trees(d), token_counts.repeated_line_edits(F.col("text"))),
+    "counts": lambda d: token_counts.apply_edits(token_counts.token_trees(d), token_counts.cut_repeated_lines),
     "copies": near_duplicates.near_duplicates,
     "languages": lambda d: languages.identify_languages(d, languages.fit_languages(d)),
     "repetition": repetition.repetition_measures,
@@ -50,6 +50,13 @@ def test_one_row_for_each_document_however_odd(spark, odd, name):
     assert OPERATORS[name](odd.limit(0)).count() == 0
 
 
+def test_edits_from_a_column(spark):
+    trees = token_counts.token_trees(made_up(spark, [(1, "one two three", None, None), (2, None, None, None)]))
+    edits = F.expr("array(struct(0 AS start, 0 AS end, 'so ' AS text))")
+    got = {r.doc_id: (r.text, r.n_tokens) for r in token_counts.apply_edits(trees, edits).collect()}
+    assert got == {1: ("so one two three", 4), 2: ("so ", 2)}
+
+
 def test_near_copies_share_a_component(spark):
     rnd = random.Random(2)
     base = sentence(rnd, 200).split()
