@@ -1,17 +1,10 @@
 """Exact percentiles per group without gathering a group in one task.
 
 Spark's ``percentile`` merges every distinct value of a group into one
-buffer, which fails when one group holds a third of the data. Here:
-
-1. per group, count n and draw ``buckets - 1`` approximate boundaries with a
-   bounded-memory quantile sketch;
-2. count rows per (group, bucket) and accumulate those counts per group
-   (a small table: groups x buckets);
-3. for each wanted rank, pick the one bucket that holds it, and rank exactly
-   only the values of those buckets, pre-aggregated to distinct values with
-   multiplicities; a bucket that still holds too many distinct values is cut
-   again the same way (recursively, a few levels), so no task ranks more
-   than a bounded number of distinct values.
+buffer, which fails when one group holds a third of the data. Here the rows
+are counted per distinct (group, value), these counts are sorted over the
+cluster by ranges, and a value's ranks follow from the counts before it in its
+own range and in the ranges before. The method is the same at every size.
 
 The percentile p is the value at 0-based position p * (n - 1), interpolated
 linearly between the two neighbouring values.
@@ -24,113 +17,43 @@ from pyspark.sql import DataFrame, Window, functions as F
 from carestar.session import ensure_checkpoint_dir
 
 
-# Largest group (in non-NULL values) for which Spark's exact ``percentile``
-# aggregate is used directly; its buffer holds at most this many values.
-SMALL_GROUP_VALUES = 1_000_000
-
-
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, ps: dict[str, float],
-                      buckets: int = 64, small_group_values: int = SMALL_GROUP_VALUES) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """One row per group with ``count`` (non-NULL values) and one column per
     entry of ``ps`` (name -> fraction), NULL when the group has no value.
 
-    The group sizes are counted first. When every group is within
-    ``small_group_values``, one ``percentile`` aggregation answers exactly
-    with bounded memory per group; otherwise the bucketed ranking runs.
+    ``partitions`` fixes the number of ranges; by default Spark chooses it.
     """
-    sized = df.groupBy(*groups).agg(F.count(value).alias("_n"))
-    largest = sized.agg(F.max("_n")).first()[0] or 0
-    if largest <= small_group_values:
-        v = F.col(value).cast("double")
-        exact = F.percentile(v, F.array(*[F.lit(p) for p in ps.values()]))
-        out = df.groupBy(*groups).agg(F.count(value).alias("count"), exact.alias("_p"))
-        return out.select(*groups, "count",
-                          *[F.col("_p")[i].alias(name) for i, name in enumerate(ps)])
-    return _bucketed_percentiles(df, groups, value, ps, buckets, small_group_values)
-
-
-def _bucketed_percentiles(df: DataFrame, groups: list[str], value: str, ps: dict[str, float],
-                          buckets: int, distinct_limit: int = SMALL_GROUP_VALUES,
-                          depth: int = 4) -> DataFrame:
-    names = groups
     # One struct key per group: struct equality treats NULL fields as equal,
     # so a NULL group value joins to itself.
-    keyed = df.select(F.struct(*names).alias("_g"), F.col(value).cast("double").alias("_v"))
-    ensure_checkpoint_dir(keyed)
-    keyed = keyed.checkpoint(eager=True)
-    stats = keyed.groupBy("_g").agg(F.count("_v").alias("_n"))
-
-    # Wanted ranks: floor and ceil of p * (n - 1) for each p.
-    wanted_cols = []
-    for name, p in ps.items():
-        pos = (F.col("_n") - 1) * F.lit(p)
-        wanted_cols += [F.struct(F.lit(name).alias("p"), F.lit("lo").alias("side"),
-                                 F.floor(pos).cast("long").alias("r")),
-                        F.struct(F.lit(name).alias("p"), F.lit("hi").alias("side"),
-                                 F.ceil(pos).cast("long").alias("r"))]
-    wanted = (stats.where(F.col("_n") > 0)
-              .select("_g", F.explode(F.array(*wanted_cols)).alias("w"))
-              .select("_g", "w.p", "w.side", "w.r"))
-    picked = select_ranks(keyed.where(F.col("_v").isNotNull()), wanted, buckets,
-                          distinct_limit, depth)
-    wide = (picked.groupBy("_g", "p")
-            .agg(F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("lo"),
-                 F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("hi")))
-    frac_of = F.create_map(*[x for name, p in ps.items() for x in (F.lit(name), F.lit(p))])
-    pos = (F.col("_n") - 1) * frac_of[F.col("p")]
-    interp = wide.join(stats, "_g", "inner").select(
-        "_g", "p", (F.col("lo") + (F.col("hi") - F.col("lo")) * (pos - F.floor(pos))).alias("val"))
-    pivoted = interp.groupBy("_g").agg(
-        *[F.max(F.when(F.col("p") == name, F.col("val"))).alias(name) for name in ps])
-    out = stats.select("_g", F.col("_n").alias("count")).join(pivoted, "_g", "left")
-    return out.select(*[F.col(f"_g.{c}").alias(c) for c in names], "count", *ps.keys())
-
-
-def select_ranks(rows: DataFrame, wanted: DataFrame, buckets: int, distinct_limit: int,
-                 depth: int) -> DataFrame:
-    """Values at 0-based ascending ranks within groups.
-
-    ``rows`` holds (_g, _v) with no NULL value; ``wanted`` holds (_g, p,
-    side, r). Each group is cut into ``buckets`` value ranges by sketch
-    boundaries; a wanted rank falls in one range. A range with at most
-    ``distinct_limit`` distinct values is ranked exactly over its distinct
-    values; a larger one is cut again the same way (a new group per range,
-    ranks taken relative to the range), up to ``depth`` times.
-    """
-    fracs = [i / buckets for i in range(1, buckets)]
-    bounds = rows.groupBy("_g").agg(
-        F.percentile_approx("_v", F.array(*[F.lit(f) for f in fracs]), 10 * buckets).alias("_b"))
-    # Range = number of boundaries below the value (values equal to a
-    # boundary stay in the lower range).
-    with_b = (rows.join(bounds, "_g", "inner")
-              .select("_g", "_v", F.size(F.filter("_b", lambda b: b < F.col("_v"))).alias("_k")))
-    per_group = Window.partitionBy("_g").orderBy("_k")
-    sizes = (with_b.groupBy("_g", "_k")
-             .agg(F.count(F.lit(1)).alias("_c"), F.approx_count_distinct("_v").alias("_d"))
-             .withColumn("_before", F.sum("_c").over(per_group) - F.col("_c")))
-    located = (wanted.join(sizes, "_g", "inner")
-               .where((F.col("r") >= F.col("_before")) & (F.col("r") < F.col("_before") + F.col("_c")))
-               .select("_g", "p", "side", "r", "_k", "_before", "_d"))
-    located = located.checkpoint(eager=True)
-    wide_ranges = located.where(F.col("_d") > distinct_limit) if depth > 0 else located.limit(0)
-    narrow = located.join(wide_ranges.select("_g", "_k").distinct(), ["_g", "_k"], "left_anti")
-
-    needed = narrow.select("_g", "_k").distinct()
-    distinct_vals = (with_b.join(needed, ["_g", "_k"], "left_semi")
-                     .groupBy("_g", "_k", "_v").agg(F.count(F.lit(1)).alias("_m")))
-    in_range = Window.partitionBy("_g", "_k").orderBy("_v")
-    ranked = distinct_vals.withColumn("_upto", F.sum("_m").over(in_range))
-    # A value covers positions [_before + _upto - _m, _before + _upto).
-    picked = (narrow.join(ranked, ["_g", "_k"], "inner")
-              .where((F.col("r") >= F.col("_before") + F.col("_upto") - F.col("_m"))
-                     & (F.col("r") < F.col("_before") + F.col("_upto")))
-              .select("_g", "p", "side", "_v"))
-    if wide_ranges.limit(1).count() == 0:
-        return picked
-    inner_rows = (with_b.join(wide_ranges.select("_g", "_k").distinct(), ["_g", "_k"], "left_semi")
-                  .select(F.struct("_g", "_k").alias("_g"), "_v"))
-    inner_rows = inner_rows.checkpoint(eager=True)
-    inner_wanted = wide_ranges.select(F.struct("_g", "_k").alias("_g"), "p", "side",
-                                      (F.col("r") - F.col("_before")).alias("r"))
-    inner = select_ranks(inner_rows, inner_wanted, buckets, distinct_limit, depth - 1)
-    return picked.unionByName(inner.select(F.col("_g._g").alias("_g"), "p", "side", "_v"))
+    counted = (df.select(F.struct(*groups).alias("_g"), F.col(value).cast("double").alias("_v"))
+               .groupBy("_g", "_v").agg(F.count("_v").alias("_m")))
+    ranged = (counted.repartitionByRange(partitions, "_g", "_v") if partitions
+              else counted.repartitionByRange("_g", "_v"))
+    ensure_checkpoint_dir(df)
+    # Both passes below must see the same ranges.
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+
+    group = Window.partitionBy("_g")
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ranged.groupBy("_g", "_range").agg(F.sum("_m").alias("_c"))  # one row per group in a range
+             .select("_g", "_range", F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_before"),
+                     F.sum("_c").over(group).alias("_n")))
+    in_range = Window.partitionBy("_g", "_range").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    # A value covers the positions from _end - _m to _end - 1.
+    placed = (ranged.withColumn("_upto", F.sum("_m").over(in_range)).join(parts, ["_g", "_range"])
+              .withColumn("_end", F.col("_before") + F.col("_upto")))
+
+    def value_at(position):
+        return F.max(F.when((position >= F.col("_end") - F.col("_m")) & (position < F.col("_end")), F.col("_v")))
+
+    positions = {name: (F.col("_n") - 1) * F.lit(p) for name, p in ps.items()}
+    found = placed.groupBy("_g").agg(
+        F.max("_n").alias("_n"),
+        *[value_at(F.floor(at)).alias(f"_lo_{name}") for name, at in positions.items()],
+        *[value_at(F.ceil(at)).alias(f"_hi_{name}") for name, at in positions.items()])
+    return found.select(
+        *[F.col("_g")[c].alias(c) for c in groups], F.col("_n").alias("count"),
+        *[(F.col(f"_lo_{name}") + (F.col(f"_hi_{name}") - F.col(f"_lo_{name}")) * (at - F.floor(at))).alias(name)
+          for name, at in positions.items()])

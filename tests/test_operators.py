@@ -24,8 +24,8 @@ def test_dense_key_is_sorted_position(spark, partitions):
     assert got == {t: i for i, t in enumerate(expected)}
 
 
-@pytest.mark.parametrize("small", [0, 3, 10_000])
-def test_exact_percentiles_match_numpy(spark, small):
+@pytest.mark.parametrize("partitions", [None, 1, 7])
+def test_exact_percentiles_match_numpy(spark, partitions):
     rnd = np.random.default_rng(3)
     rows = [("hot", float(rnd.integers(0, 40))) for _ in range(3000)]
     rows += [(None, float(v)) for v in rnd.normal(100, 30, 500)] + [("one", 5.0), ("none", None)]
@@ -33,8 +33,7 @@ def test_exact_percentiles_match_numpy(spark, small):
     rows += [("ties", 7.0)] * 400 + [("ties", float(v)) for v in range(60)]
     df = spark.createDataFrame(rows, "g string, v double")
     ps = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps, buckets=8,
-                                                     small_group_values=small).collect()}
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", ps, partitions).collect()}
     for g in ["hot", None, "one", "none", "ties"]:
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g]["count"] == len(vals)
