@@ -123,7 +123,7 @@ def quarantine_rejected_encounters(spark: SparkSession, root: str) -> DataFrame:
 def diagnosis_category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Encounter count, bed days and total cost per diagnosis category."""
     s = star_of(spark, root)
-    return reports.diagnosis_category_summary(s.encounter_measures, s.diagnosis_members)
+    return reports.diagnosis_category_summary(s.encounter_measures)
 
 
 def cost_by_diagnosis_code(spark: SparkSession, root: str) -> DataFrame:
@@ -145,13 +145,13 @@ def length_of_stay_distribution(spark: SparkSession, root: str) -> DataFrame:
 def weekend_admission_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of weekend admissions per diagnosis category."""
     s = star_of(spark, root)
-    return reports.weekend_admission_share(s.encounter_measures, s.dim_time, s.diagnosis_members)
+    return reports.weekend_admission_share(s.encounter_measures, s.dim_time)
 
 
 def quarterly_cost_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Encounters and cost by year, quarter and category with subtotals."""
     s = star_of(spark, root)
-    return reports.quarterly_cost_rollup(s.encounter_measures, s.dim_time, s.diagnosis_members)
+    return reports.quarterly_cost_rollup(s.encounter_measures, s.dim_time)
 
 
 def provider_workload(spark: SparkSession, root: str) -> DataFrame:
@@ -170,9 +170,8 @@ def top_providers_by_cost(spark: SparkSession, root: str) -> DataFrame:
 def patient_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Per patient: encounters, bed days, cost, administrations, first and last admission."""
     s = star_of(spark, root)
-    members = s.patient_members.withColumn("patient_member", F.col("patient_id"))
-    return reports.patient_utilization(s.encounters_by_patient, s.medications_by_patient,
-                                       members, s.dim_time, key="patient_member")
+    return reports.patient_utilization(s.encounter_measures, s.medication_measures,
+                                       s.patient_members, s.dim_time, key="patient_id")
 
 
 def patients_by_age_band(spark: SparkSession, root: str) -> DataFrame:
@@ -183,13 +182,13 @@ def patients_by_age_band(spark: SparkSession, root: str) -> DataFrame:
 def cost_percentiles_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and 90th percentile of encounter cost per category."""
     s = star_of(spark, root)
-    return reports.cost_percentiles_by_category(s.encounter_measures, s.diagnosis_members)
+    return reports.cost_percentiles_by_category(s.encounter_measures)
 
 
 def cost_outlier_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Encounters billed above their category's 99th percentile cost."""
     s = star_of(spark, root)
-    return reports.cost_outlier_encounters(s.encounter_measures, s.diagnosis_members)
+    return reports.cost_outlier_encounters(s.encounter_measures)
 
 
 def month_over_month_cost_change(spark: SparkSession, root: str) -> DataFrame:
@@ -213,8 +212,7 @@ def medication_usage_by_month(spark: SparkSession, root: str) -> DataFrame:
 def route_mix_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mix of administration routes within each diagnosis category."""
     s = star_of(spark, root)
-    return reports.route_mix_by_category(s.medication_measures, s.encounter_measures,
-                                         s.diagnosis_members)
+    return reports.route_mix_by_category(s.medication_measures, s.encounter_measures)
 
 
 def polypharmacy_encounters(spark: SparkSession, root: str) -> DataFrame:
@@ -226,8 +224,7 @@ def polypharmacy_encounters(spark: SparkSession, root: str) -> DataFrame:
 def zip3_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Patients, encounters and cost per three-digit postal prefix."""
     s = star_of(spark, root)
-    members = s.patient_members.withColumn("patient_member", F.col("patient_id"))
-    return reports.zip3_utilization(members, s.encounters_by_patient, key="patient_member")
+    return reports.zip3_utilization(s.patient_members, s.encounter_measures, key="patient_id")
 
 
 def weekday_admission_pattern(spark: SparkSession, root: str) -> DataFrame:
@@ -238,23 +235,19 @@ def weekday_admission_pattern(spark: SparkSession, root: str) -> DataFrame:
 
 def admissions_cube(spark: SparkSession, root: str) -> DataFrame:
     """Encounters and bed days over every subset of (gender, category)."""
-    s = star_of(spark, root)
-    members = s.patient_members.withColumn("patient_member", F.col("patient_id"))
-    return reports.admissions_cube(s.encounter_measures.join(
-        members.select("patient_member"), F.col("patient_id") == F.col("patient_member"), "left"),
-        members, s.diagnosis_members, key="patient_member")
+    return reports.admissions_cube(star_of(spark, root).encounters_by_patient)
 
 
 def approx_cost_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate cost quantiles per category."""
     s = star_of(spark, root)
-    return reports.approx_cost_quantiles(s.encounter_measures, s.diagnosis_members)
+    return reports.approx_cost_quantiles(s.encounter_measures)
 
 
 def approx_distinct_providers_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct providers per category."""
     s = star_of(spark, root)
-    return reports.approx_distinct_providers_by_category(s.encounter_measures, s.diagnosis_members,
+    return reports.approx_distinct_providers_by_category(s.encounter_measures,
                                                          provider="provider_id")
 
 
@@ -283,7 +276,7 @@ def daily_census(spark: SparkSession, root: str) -> DataFrame:
 def census_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Stays in house per diagnosis category for every day of the covered period."""
     s = star_of(spark, root)
-    return care.census_by_category(s.silver_encounters, s.diagnosis_members)
+    return care.census_by_category(s.silver_encounters)
 
 
 def episodes_of_care(spark: SparkSession, root: str) -> DataFrame:
@@ -388,16 +381,11 @@ def incremental_silver_encounters(spark: SparkSession, root: str) -> DataFrame:
 def merge_fact_medication_admin(spark: SparkSession, root: str) -> DataFrame:
     """Upsert administration batches (one per landing year) into a medication
     fact holding each administration once."""
-    from carestar.plans import facts
-    from carestar.plans.history import apply_latest_batches, landing_cutoffs
+    from carestar.plans.history import landing_cutoffs, merge_administrations
     s = star_of(spark, root)
     meds = read_feed(spark, root, "medications")
-    state = apply_latest_batches(spark, meds, "medication_admin_id",
-                                 scratch_path(spark, "administrations"), landing_cutoffs(meds),
-                                 schemas.feed_schema("medications"))
-    return facts.fact_medication_admin(silver.silver_medications(state, DEFAULT_RUN_TS),
-                                       s.dim_medication, s.dim_patient, s.fact_encounter,
-                                       distinct_encounters=True)
+    return merge_administrations(spark, meds, s.dim_medication, s.dim_patient, s.encounter_measures,
+                                 scratch_path(spark, "fact_medication_admin"), landing_cutoffs(meds), DEFAULT_RUN_TS)
 
 
 # ---- CSV feeds ---------------------------------------------------------------------
@@ -438,15 +426,15 @@ def length_of_stay_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted stay length for the holdout encounters."""
     from carestar.plans.models import length_of_stay_model as model
     s = star_of(spark, root)
-    return model(s.fact_encounter, s.dim_patient, s.dim_diagnosis, s.dim_time)
+    return model(s.fact_encounter, s.dim_patient, s.dim_time)
 
 
 def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """30-day readmission risk score for every discharge."""
     from carestar.plans.models import readmission_features, readmission_risk_model as model
     s = star_of(spark, root)
-    feats = readmission_features(care.readmissions_30d(s.silver_encounters), s.fact_encounter,
-                                 s.dim_patient, s.dim_diagnosis, s.silver_medications)
+    feats = readmission_features(care.readmissions_30d(s.silver_encounters), s.silver_encounters,
+                                 s.patient_members, s.silver_medications)
     return model(feats)
 
 

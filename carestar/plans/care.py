@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from carestar.functions.dates import lenient_date, utc_date
 from carestar.operators.lookups import lookup
-from carestar.plans.dimensions import DEFAULT_CATEGORY, DIAGNOSIS_CATEGORIES
+from carestar.plans.dimensions import DEFAULT_CATEGORY, DIAGNOSIS_CATEGORIES, diagnosis_category, diagnosis_member
 from carestar.plans.silver import typed_encounters, valid_stay
 
 STAY_COLUMNS = ["encounter_id", "patient_id", "admit_date", "discharge_date"]
@@ -185,7 +185,7 @@ def late_arriving_encounters(encounters: DataFrame, max_lag_days: int = 30) -> D
             .where(F.col("lag_days") > max_lag_days))
 
 
-def census_by_category(silver_encounters: DataFrame, diagnosis_members: DataFrame) -> DataFrame:
+def census_by_category(silver_encounters: DataFrame) -> DataFrame:
     """Stays in house per diagnosis category for every date of the period.
 
     Categories come from the diagnosis dimension as for the encounter fact
@@ -196,9 +196,9 @@ def census_by_category(silver_encounters: DataFrame, diagnosis_members: DataFram
     accumulated over the calendar of the period, so each window holds one
     category's days, not its stays.
     """
-    cats = diagnosis_members.select(F.col("diagnosis_code").alias("_dx"), "diagnosis_category")
-    s = (silver_encounters.join(cats, F.col("diagnosis_code") == F.col("_dx"), "left")
-         .select("encounter_id", "admit_date", "discharge_date", "diagnosis_category").distinct())
+    code = diagnosis_member("diagnosis_code")
+    category = F.when(code.isNotNull(), diagnosis_category(code)).alias("diagnosis_category")
+    s = silver_encounters.select("encounter_id", "admit_date", "discharge_date", category).distinct()
     moves = (s.select("diagnosis_category", F.col("admit_date").alias("date"), F.lit(1).alias("_d"))
              .unionByName(s.select("diagnosis_category", F.col("discharge_date").alias("date"),
                                    F.lit(-1).alias("_d")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from carestar.functions.calendar import (CALENDAR_END, CALENDAR_START, is_weekend,
                                          month_name, weekday_name)
@@ -26,6 +26,16 @@ def diagnosis_category(code):
     return expr.otherwise(DEFAULT_CATEGORY)
 
 
+def diagnosis_member(code) -> Column:
+    """The code as written if dim_diagnosis has it, else NULL.
+
+    Members are the normalized codes of the same encounters, and normalizing
+    twice changes nothing, so a code is a member exactly when it equals its
+    own normalized form. No lookup is needed.
+    """
+    return F.when(F.col(code) == normalize_upper(code), F.col(code))
+
+
 def survivor_per_key(df: DataFrame, key: str, order: list[str],
                      keep: list[str]) -> DataFrame:
     """One row per ``key``: the first by ``order``, each ascending, NULLs last.

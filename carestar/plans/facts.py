@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, functions as F
 
 from carestar.functions.calendar import CALENDAR_END, CALENDAR_START, date_key
 from carestar.functions.dates import lenient_date
-from carestar.functions.text import normalize_lower
+from carestar.functions.text import normalize_lower, normalize_upper
 from carestar.operators.lookups import lookup
+from carestar.plans.dimensions import diagnosis_member
 
 
-def encounter_measures(silver_encounters: DataFrame, diagnosis_members: DataFrame,
+def encounter_measures(silver_encounters: DataFrame,
                        start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
                        normalize_diagnosis: bool = False) -> DataFrame:
     """The encounter fact without its patient and provider keys.
@@ -21,25 +22,18 @@ def encounter_measures(silver_encounters: DataFrame, diagnosis_members: DataFram
     natural patient_id and provider_id. Reports that only aggregate measures
     by diagnosis or date use it, so they need no dense dimension keys.
     diagnosis_code is the raw code when it is a dim_diagnosis member exactly
-    (only membership matters), else NULL; with ``normalize_diagnosis`` the
-    code is normalized before the lookup.
+    as written, else NULL; with ``normalize_diagnosis`` it is the member that
+    the code stands for.
     """
-    e = silver_encounters.alias("e")
-    codes = diagnosis_members.select(F.col("diagnosis_code").alias("_dx"))
-    raw_code = F.col("e.diagnosis_code")
-    lookup_code = F.upper(F.trim(raw_code)) if normalize_diagnosis else raw_code
-    return (e.join(codes, lookup_code == F.col("_dx"), "left")
-            .select(
-                F.col("e.encounter_id").alias("encounter_id"),
-                F.col("e.patient_id").alias("patient_id"),
-                F.col("e.provider_id").alias("provider_id"),
-                date_key(F.col("e.admit_date"), start, end).alias("admit_date_key"),
-                date_key(F.col("e.discharge_date"), start, end).alias("discharge_date_key"),
-                F.col("e.length_of_stay").cast("int").alias("length_of_stay_days"),
-                (F.col("e.length_of_stay") * F.lit(24.0)).cast("double").alias("length_of_stay_hours"),
-                F.col("e.total_cost").alias("total_cost"),
-                F.col("_dx").alias("diagnosis_code"),
-                F.lit(1).cast("int").alias("encounter_count")))
+    code = normalize_upper("diagnosis_code") if normalize_diagnosis else diagnosis_member("diagnosis_code")
+    return silver_encounters.select(
+        "encounter_id", "patient_id", "provider_id",
+        date_key(F.col("admit_date"), start, end).alias("admit_date_key"),
+        date_key(F.col("discharge_date"), start, end).alias("discharge_date_key"),
+        F.col("length_of_stay").cast("int").alias("length_of_stay_days"),
+        (F.col("length_of_stay") * F.lit(24.0)).cast("double").alias("length_of_stay_hours"),
+        "total_cost", code.alias("diagnosis_code"),
+        F.lit(1).cast("int").alias("encounter_count"))
 
 
 FACT_ENCOUNTER_COLUMNS = ["encounter_id", "patient_key", "provider_key", "admit_date_key",
@@ -48,7 +42,7 @@ FACT_ENCOUNTER_COLUMNS = ["encounter_id", "patient_key", "provider_key", "admit_
 
 
 def fact_encounter(silver_encounters: DataFrame, dim_patient: DataFrame,
-                   dim_provider: DataFrame, dim_diagnosis: DataFrame,
+                   dim_provider: DataFrame,
                    start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
                    normalize_diagnosis: bool = False) -> DataFrame:
     """One row per silver encounter with patient, provider and date keys.
@@ -57,7 +51,7 @@ def fact_encounter(silver_encounters: DataFrame, dim_patient: DataFrame,
     the row with a NULL key. Date keys are days since the calendar start,
     which equals a lookup in dim_time without a join.
     """
-    m = encounter_measures(silver_encounters, dim_diagnosis, start, end, normalize_diagnosis)
+    m = encounter_measures(silver_encounters, start, end, normalize_diagnosis)
     providers = dim_provider.select(F.col("provider_id").alias("_pr_id"), "provider_key")
     return (lookup(m, dim_patient, "patient_id", "patient_id", ["patient_key"])
             .join(providers, F.col("provider_id") == F.col("_pr_id"), "left")
@@ -66,7 +60,7 @@ def fact_encounter(silver_encounters: DataFrame, dim_patient: DataFrame,
 
 def medication_measures(silver_medications: DataFrame, encounter_ids: DataFrame,
                         start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                        distinct_encounters: bool = False) -> DataFrame:
+                        distinct_encounters: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """The medication fact without its patient and medication keys.
 
     Same rows as fact_medication_admin (one per administration and matching
@@ -88,7 +82,7 @@ def medication_measures(silver_medications: DataFrame, encounter_ids: DataFrame,
                 F.when(member, route).alias("member_route"),
                 date_key(lenient_date(F.col("admin_timestamp")), start, end).alias("admin_date_key"),
                 "dose", "route",
-                F.lit(1).cast("int").alias("admin_count")))
+                F.lit(1).cast("int").alias("admin_count"), *carry))
 
 
 FACT_MEDICATION_COLUMNS = ["medication_admin_id", "encounter_id", "patient_key", "med_key",
@@ -98,19 +92,20 @@ FACT_MEDICATION_COLUMNS = ["medication_admin_id", "encounter_id", "patient_key",
 def fact_medication_admin(silver_medications: DataFrame, dim_medication: DataFrame,
                           dim_patient: DataFrame, fact_encounter: DataFrame,
                           start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                          distinct_encounters: bool = False) -> DataFrame:
+                          distinct_encounters: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per administration and matching encounter fact row.
 
     A repeated encounter id repeats the administration (unless
     ``distinct_encounters``); no match gives one row with encounter_id NULL.
     The patient comes from the administration itself. The medication key
     matches the normalized (name, route) pair; the date key is the date of
-    admin_timestamp as written, ignoring any zone.
+    admin_timestamp as written, ignoring any zone. ``carry`` names further
+    silver columns to keep.
     """
-    m = medication_measures(silver_medications, fact_encounter, start, end, distinct_encounters)
+    m = medication_measures(silver_medications, fact_encounter, start, end, distinct_encounters, carry)
     meds = dim_medication.select(F.col("med_name").alias("_mn"), F.col("route").alias("_mr"),
                                  F.col("medication_key").alias("med_key"))
     return (lookup(m, dim_patient, "patient_id", "patient_id", ["patient_key"])
             .join(meds, (F.col("member_med_name") == F.col("_mn")) & (F.col("member_route") == F.col("_mr")),
                   "left")
-            .select(*FACT_MEDICATION_COLUMNS))
+            .select(*FACT_MEDICATION_COLUMNS, *carry))

@@ -10,11 +10,14 @@ order, so re-applying a batch changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from carestar import schemas
-from carestar.plans.silver import silver_encounters, silver_patients
+from carestar.plans import facts
+from carestar.plans.silver import silver_encounters, silver_medications, silver_patients
+from carestar.session import ensure_checkpoint_dir
 from carestar.sources.versioned import VersionedTable
 
 CURRENT_PATIENT_COLUMNS = ["patient_id", "first_name", "last_name", "dob", "gender", "zip",
@@ -58,9 +61,10 @@ def landing_cutoffs(df: DataFrame, column: str = "received_at") -> list[dt.datet
     return [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in range(lo.year + 1, hi.year + 1)] + [hi]
 
 
-def _merge_batches(table: VersionedTable, rows: DataFrame, key: str, cutoffs: list[dt.datetime]) -> DataFrame:
+def _merge_batches(table: VersionedTable, rows: DataFrame, key: str, cutoffs: list[dt.datetime],
+                   build: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
     """Merge rows into a table of the latest row per key, one batch for each span of landing time
-    that ends at a cutoff.
+    that ends at a cutoff. ``build`` turns a batch into rows of the table.
 
     The merge picks by landing time alone, so batches may come in any order,
     older ones too. A batch that a commit has taken already, told by the
@@ -75,9 +79,9 @@ def _merge_batches(table: VersionedTable, rows: DataFrame, key: str, cutoffs: li
         n, total = batch.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
         fingerprint = f"{n}:{total}"
         if n and not table.has_batch(fingerprint):
-            table.commit(upsert_latest(table.current(), batch, key), batch=fingerprint)
+            table.commit(upsert_latest(table.current(), build(batch), key), batch=fingerprint)
     current = table.current()
-    return rows.limit(0) if current is None else current
+    return build(rows).limit(0) if current is None else current
 
 
 def apply_patient_batches(spark: SparkSession, patients: DataFrame, table_root: str,
@@ -172,24 +176,47 @@ def patient_observations(silver: DataFrame) -> DataFrame:
 def merge_scd2(spark: SparkSession, silver: DataFrame, table_root: str) -> DataFrame:
     """Keep the patient history across runs.
 
-    The stored state is the set of distinct deliveries; a run adds the new
-    ones and re-derives the versions, so a rerun on the same input adds no
-    version and late deliveries land in their place in time.
+    Two tables are stored: the distinct deliveries and the versions. A run
+    derives anew the versions of patients with a delivery not seen before, so
+    a rerun on the same input writes nothing and late deliveries land in their
+    place in time. Versions are committed first: a run that stops between the
+    two commits is repaired by running again.
     """
-    from carestar.schemas import S, D, TS, _struct
-    state = VersionedTable(spark, f"{table_root.rstrip('/')}/observations",
-                           _struct([("patient_id", S), ("received_at", TS), ("gender", S),
-                                    ("dob", D), ("zip", S)]))
-    current = state.current()
-    incoming = patient_observations(silver)
-    merged = incoming if current is None else current.unionByName(incoming).distinct()
-    stored = state.commit(merged, None)
-    return scd2_versions(stored)
-
-
-def apply_latest_batches(spark: SparkSession, feed: DataFrame, key: str, table_root: str,
-                         cutoffs: list[dt.datetime], schema) -> DataFrame:
-    """Merge a feed batch by batch into a table holding the latest-landed row
-    per key. Batches may come in any order; one that was merged already
-    changes nothing, so a stopped merge simply runs again."""
-    return _merge_batches(VersionedTable(spark, table_root, schema), feed, key, cutoffs)
+    root = table_root.rstrip("/")
+    seen = VersionedTable(spark, f"{root}/observations", schemas.PATIENT_OBSERVATIONS)
+    history = VersionedTable(spark, f"{root}/versions", schemas.PATIENT_VERSIONS)
+    known, versions, new = seen.current(), history.current(), patient_observations(silver)
+    if known is not None:
+        ensure_checkpoint_dir(spark)
+        new = new.subtract(known).checkpoint()
+        if new.isEmpty():
+            return versions
+        changed = new.select("patient_id").distinct()
+        merged = known.unionByName(new)
+        derived = scd2_versions(merged.join(changed, "patient_id", "left_semi")).unionByName(
+            versions.join(changed, "patient_id", "left_anti"))
+    else:
+        merged, derived = new, scd2_versions(new)
+    stored = history.commit(derived)
+    seen.commit(merged)
+    return stored
+
+
+def merge_administrations(spark: SparkSession, medications: DataFrame, dim_medication: DataFrame,
+                          dim_patient: DataFrame, encounters: DataFrame, table_root: str,
+                          cutoffs: list[dt.datetime], run_ts) -> DataFrame:
+    """Merge the medication feed batch by batch into a stored fact that holds
+    each administration once, from its copy that landed last.
+
+    Columns are those of fact_medication_admin. Batches may come in any order;
+    one that was merged already changes nothing, so a stopped merge simply runs
+    again. The fact keeps the keys of the dimensions given: start a new one
+    when those are numbered anew.
+    """
+    def fact_rows(batch: DataFrame) -> DataFrame:
+        return facts.fact_medication_admin(silver_medications(batch, run_ts), dim_medication, dim_patient, encounters,
+                                           distinct_encounters=True, carry=("received_at",))
+
+    table = VersionedTable(spark, table_root, schemas.MERGED_MEDICATION_ADMIN)
+    merged = _merge_batches(table, medications, "medication_admin_id", cutoffs, fact_rows)
+    return merged.select(*facts.FACT_MEDICATION_COLUMNS)

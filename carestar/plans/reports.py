@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from carestar.functions.numbers import money_sum
+from carestar.plans.dimensions import diagnosis_category
 
 
-def with_category(fact: DataFrame, dim_diagnosis: DataFrame) -> DataFrame:
-    """Add the diagnosis_category of the member equal to the fact's code."""
-    cats = dim_diagnosis.select(F.col("diagnosis_code").alias("_dx"), "diagnosis_category")
-    return (fact.join(cats, fact["diagnosis_code"] == F.col("_dx"), "left").drop("_dx"))
+def with_category(fact: DataFrame) -> DataFrame:
+    """Add the diagnosis_category of the fact's code, NULL without a code.
+
+    The category depends on the code alone, so no lookup is needed.
+    """
+    code = F.col("diagnosis_code")
+    return fact.withColumn("diagnosis_category", F.when(code.isNotNull(), diagnosis_category(code)))
 
 
 def with_admit_calendar(fact: DataFrame, dim_time: DataFrame, cols: list[str],
@@ -27,9 +31,9 @@ def with_admit_calendar(fact: DataFrame, dim_time: DataFrame, cols: list[str],
     return fact.join(F.broadcast(cal), fact["admit_date_key"] == F.col("_dk"), how).drop("_dk")
 
 
-def diagnosis_category_summary(fact_encounter: DataFrame, dim_diagnosis: DataFrame) -> DataFrame:
+def diagnosis_category_summary(fact_encounter: DataFrame) -> DataFrame:
     """Encounters, bed days and total cost per diagnosis category."""
-    return (with_category(fact_encounter, dim_diagnosis)
+    return (with_category(fact_encounter)
             .groupBy("diagnosis_category")
             .agg(F.sum("encounter_count").cast("long").alias("encounters"),
                  F.sum("length_of_stay_days").cast("long").alias("bed_days"),
@@ -82,21 +86,19 @@ def length_of_stay_distribution(fact_encounter: DataFrame) -> DataFrame:
         (F.sum("encounters").over(upto) / total).alias("cumulative_share"))
 
 
-def weekend_admission_share(fact_encounter: DataFrame, dim_time: DataFrame,
-                            dim_diagnosis: DataFrame) -> DataFrame:
+def weekend_admission_share(fact_encounter: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Share of admissions on Saturday or Sunday per diagnosis category."""
     f = with_admit_calendar(fact_encounter, dim_time, ["is_weekend"], how="inner")
-    return (with_category(f, dim_diagnosis).groupBy("diagnosis_category")
+    return (with_category(f).groupBy("diagnosis_category")
             .agg(F.count(F.lit(1)).alias("admissions"),
                  F.sum(F.col("is_weekend").cast("long")).alias("weekend_admissions"))
             .withColumn("weekend_share", F.col("weekend_admissions") / F.col("admissions")))
 
 
-def quarterly_cost_rollup(fact_encounter: DataFrame, dim_time: DataFrame,
-                          dim_diagnosis: DataFrame) -> DataFrame:
+def quarterly_cost_rollup(fact_encounter: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Encounters and cost by (year, quarter, category) with rollup subtotals."""
     f = with_category(with_admit_calendar(fact_encounter, dim_time, ["year", "quarter"],
-                                          how="inner"), dim_diagnosis)
+                                          how="inner"))
     level = (F.grouping("year") + F.grouping("quarter") + F.grouping("diagnosis_category"))
     return (f.rollup("year", "quarter", "diagnosis_category")
             .agg(level.cast("int").alias("rollup_level"),
@@ -150,7 +152,7 @@ def patient_utilization(fact_encounter: DataFrame, fact_medication_admin: DataFr
     cal = F.broadcast(dim_time.select("date_key", "date"))
     both = stays.join(given, key, "full")
     names = dim_patient.select(key, F.col("patient_id").alias("_pid"))
-    return (both.join(names, key, "inner").withColumnRenamed("_pid", "patient_id")
+    return (both.join(names, key, "inner").drop(key).withColumnRenamed("_pid", "patient_id")
             .join(cal.select(F.col("date_key").alias("_first"), F.col("date").alias("first_admit")),
                   "_first", "left")
             .join(cal.select(F.col("date_key").alias("_last"), F.col("date").alias("last_admit")),
@@ -183,18 +185,18 @@ def patients_by_age_band(dim_patient: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("patients")))
 
 
-def cost_percentiles_by_category(fact_encounter: DataFrame, dim_diagnosis: DataFrame) -> DataFrame:
+def cost_percentiles_by_category(fact_encounter: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of encounter cost per category."""
     from carestar.operators.quantiles import exact_percentiles
-    f = with_category(fact_encounter, dim_diagnosis)
+    f = with_category(fact_encounter)
     return (exact_percentiles(f, ["diagnosis_category"], "total_cost", {"p50": 0.5, "p90": 0.9})
             .select("diagnosis_category", F.col("count").alias("costed"), "p50", "p90"))
 
 
-def cost_outlier_encounters(fact_encounter: DataFrame, dim_diagnosis: DataFrame) -> DataFrame:
+def cost_outlier_encounters(fact_encounter: DataFrame) -> DataFrame:
     """Encounters billed above the exact 99th percentile cost of their category."""
     from carestar.operators.quantiles import exact_percentiles
-    f = with_category(fact_encounter, dim_diagnosis)
+    f = with_category(fact_encounter)
     p99 = exact_percentiles(f, ["diagnosis_category"], "total_cost", {"category_p99": 0.99})
     p99 = p99.select(F.col("diagnosis_category").alias("_cat"), "category_p99")
     return (f.join(p99, f["diagnosis_category"].eqNullSafe(F.col("_cat")), "inner")
@@ -272,11 +274,10 @@ def medication_usage_by_month(fact_medication_admin: DataFrame, dim_medication:
                  F.countDistinct("encounter_id").alias("encounters")))
 
 
-def route_mix_by_category(fact_medication_admin: DataFrame, fact_encounter: DataFrame,
-                          dim_diagnosis: DataFrame) -> DataFrame:
+def route_mix_by_category(fact_medication_admin: DataFrame, fact_encounter: DataFrame) -> DataFrame:
     """Share of each administration route within each diagnosis category."""
     from carestar.functions.text import normalize_lower
-    cats = (with_category(fact_encounter, dim_diagnosis)
+    cats = (with_category(fact_encounter)
             .select(F.col("encounter_id").alias("_enc"), "diagnosis_category").distinct())
     given = (fact_medication_admin.where(F.col("encounter_id").isNotNull())
              .select("medication_admin_id", normalize_lower("route").alias("route"), "encounter_id")
@@ -327,12 +328,10 @@ def weekday_admission_pattern(fact_encounter: DataFrame, dim_time: DataFrame) ->
                  F.avg("length_of_stay_days").cast("double").alias("avg_stay_days")))
 
 
-def admissions_cube(fact_encounter: DataFrame, dim_patient: DataFrame,
-                    dim_diagnosis: DataFrame, key: str = "patient_key") -> DataFrame:
-    """Encounters and bed days over every subset of (gender, category)."""
-    genders = dim_patient.select(F.col(key).alias("_pk"), "gender")
-    fe = fact_encounter.join(genders, fact_encounter[key] == F.col("_pk"), "left").drop("_pk")
-    f = with_category(fe, dim_diagnosis)
+def admissions_cube(fact_encounter: DataFrame) -> DataFrame:
+    """Encounters and bed days over every subset of (gender, category), from
+    encounters that carry their patient's gender."""
+    f = with_category(fact_encounter)
     return (f.cube("gender", "diagnosis_category")
             .agg(F.grouping("gender").cast("boolean").alias("gender_rolled"),
                  F.grouping("diagnosis_category").cast("boolean").alias("category_rolled"),
@@ -342,14 +341,14 @@ def admissions_cube(fact_encounter: DataFrame, dim_patient: DataFrame,
                     "encounters", "bed_days"))
 
 
-def approx_cost_quantiles(fact_encounter: DataFrame, dim_diagnosis: DataFrame,
+def approx_cost_quantiles(fact_encounter: DataFrame,
                           accuracy: int = 10000) -> DataFrame:
     """Approximate cost quantiles per category from a bounded-memory sketch.
 
     Each value is one of the category's costs, with rank error at most
     n / accuracy.
     """
-    f = with_category(fact_encounter, dim_diagnosis)
+    f = with_category(fact_encounter)
     q = F.percentile_approx("total_cost", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy)
     return (f.groupBy("diagnosis_category")
             .agg(F.count("total_cost").alias("costed"), q.alias("_q"))
@@ -359,10 +358,10 @@ def approx_cost_quantiles(fact_encounter: DataFrame, dim_diagnosis: DataFrame,
                     F.col("_q")[2].cast("double").alias("p99")))
 
 
-def approx_distinct_providers_by_category(fact_encounter: DataFrame, dim_diagnosis: DataFrame,
+def approx_distinct_providers_by_category(fact_encounter: DataFrame,
                                           provider: str = "provider_key") -> DataFrame:
     """Exact encounters and a HyperLogLog++ estimate of distinct providers."""
-    return (with_category(fact_encounter, dim_diagnosis).groupBy("diagnosis_category")
+    return (with_category(fact_encounter).groupBy("diagnosis_category")
             .agg(F.count(F.lit(1)).alias("encounters"),
                  F.approx_count_distinct(provider, 0.01).alias("approx_providers")))
 

@@ -67,16 +67,10 @@ class Star:
     def dim_diagnosis(self) -> DataFrame:
         return dimensions.dim_diagnosis(self.silver_encounters)
 
-    @cached_property
-    def diagnosis_members(self) -> DataFrame:
-        """dim_diagnosis without its key (code and category)."""
-        return dimensions.diagnosis_members(self.silver_encounters)
-
     @cached_property
     def encounter_measures(self) -> DataFrame:
         """fact_encounter without patient and provider keys; needs no dense keys."""
-        return facts.encounter_measures(self.silver_encounters, self.diagnosis_members,
-                                        self.start, self.end)
+        return facts.encounter_measures(self.silver_encounters, self.start, self.end)
 
     @cached_property
     def patient_members(self) -> DataFrame:
@@ -99,14 +93,6 @@ class Star:
                                          self.silver_encounters.select("encounter_id"),
                                          self.start, self.end)
 
-    @cached_property
-    def medications_by_patient(self) -> DataFrame:
-        """medication_measures with the patient member's id (NULL when the
-        fact's patient_key would be NULL)."""
-        people = self.patient_members.select(F.col("patient_id").alias("patient_member"))
-        m = self.medication_measures
-        return m.join(people, m["patient_id"] == people["patient_member"], "left")
-
     @cached_property
     def dim_medication(self) -> DataFrame:
         return dimensions.dim_medication(self.silver_medications)
@@ -118,7 +104,7 @@ class Star:
     @cached_property
     def fact_encounter(self) -> DataFrame:
         return facts.fact_encounter(self.silver_encounters, self.dim_patient, self.dim_provider,
-                                    self.dim_diagnosis, self.start, self.end)
+                                    self.start, self.end)
 
     @cached_property
     def fact_medication_admin(self) -> DataFrame:

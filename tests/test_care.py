@@ -82,7 +82,6 @@ def test_daily_census_counts_nights(spark):
 
 
 def test_census_by_category_matches_brute_force(spark):
-    from carestar.plans import dimensions
     # Made-up stays for the test, with a same-day stay, a repeated stay and
     # codes of several categories (one not normalized, so its category is NULL).
     rows = [("A", "P", "2024-01-01", "2024-01-04", "I10"), ("B", "P", "2024-01-02", "2024-01-02", "E11.9"),
@@ -93,7 +92,7 @@ def test_census_by_category_matches_brute_force(spark):
         feed_schema("encounters"))
     se = silver.silver_encounters(feed, RUN)
     got = {(r.diagnosis_category, r.date.isoformat()): r.census
-           for r in care.census_by_category(se, dimensions.diagnosis_members(se)).collect()}
+           for r in care.census_by_category(se).collect()}
     cat = {"I10": "Cardiology", "E11.9": "Endocrinology"}
     stays = {(e, a, d, cat.get(c)) for e, _, a, d, c in rows}
     days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(5)]

@@ -133,3 +133,30 @@ def test_incremental_loads_in_any_driver_time_zone(spark, zone, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_scd2_history_takes_late_deliveries_in_their_place(spark):
+    sp = silver_patients(read_feed(spark, data_dir("odd"), "patients"), RUN)
+    cols = ["patient_id", "version", "gender", "dob", "zip", "valid_from", "valid_to", "is_current"]
+    root, early = tempfile.mkdtemp(prefix="scd2-"), F.col("received_at") < F.lit("2024-06-01").cast("timestamp")
+    history.merge_scd2(spark, sp.where(~early), root)
+    got = history.merge_scd2(spark, sp.where(early), root)
+    assert rows(got, cols) == rows(history.scd2_versions(history.patient_observations(sp)), cols)
+
+
+def test_merged_administrations_resume_and_add_nothing_twice(spark):
+    from carestar.plans.star import build_star, read_feeds
+    s = build_star(spark, read_feeds(spark, data_dir("odd")))
+    meds = read_feed(spark, data_dir("odd"), "medications")
+    root, cutoffs = tempfile.mkdtemp(prefix="fact-"), history.landing_cutoffs(meds)[-2:]
+
+    def merge(cutoffs):
+        return history.merge_administrations(spark, meds, s.dim_medication, s.dim_patient, s.encounter_measures, root,
+                                             cutoffs, RUN)
+
+    merge(cutoffs[:1])  # a first job stops here
+    got = merge(cutoffs)
+    assert got.count() == meds.select("medication_admin_id").distinct().count()
+    before = history.VersionedTable(spark, root, got.schema).head()
+    assert rows(merge(cutoffs), got.columns) == rows(got, got.columns)
+    assert history.VersionedTable(spark, root, got.schema).head() == before

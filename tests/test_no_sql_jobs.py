@@ -26,7 +26,7 @@ def test_approx_distinct_within_five_percent(spark):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
     prov = {r.diagnosis_category: r for r in jobs.approx_distinct_providers_by_category(spark, root).collect()}
     exact_prov = {r.diagnosis_category: (r.e, r.p) for r in reports.with_category(
-        s.fact_encounter, s.dim_diagnosis).groupBy("diagnosis_category")
+        s.fact_encounter).groupBy("diagnosis_category")
         .agg(F.count(F.lit(1)).alias("e"), F.countDistinct("provider_key").alias("p")).collect()}
     for cat, (e, p) in exact_prov.items():
         assert prov[cat].encounters == e and abs(prov[cat].approx_providers - p) <= 0.05 * p
@@ -36,7 +36,7 @@ def test_approx_quantiles_rank_error(spark):
     root = data_dir("sf0.01")
     s = build_star(spark, read_feeds(spark, root))
     costs = {}
-    for r in reports.with_category(s.fact_encounter, s.dim_diagnosis).select(
+    for r in reports.with_category(s.fact_encounter).select(
             "diagnosis_category", "total_cost").collect():
         if r.total_cost is not None:
             costs.setdefault(r.diagnosis_category, []).append(r.total_cost)

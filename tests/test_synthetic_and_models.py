@@ -62,10 +62,29 @@ def test_generated_medications_within_stay(spark):
         assert r.route in synthetic.SYNTHETIC_ROUTES
 
 
+def test_readmission_features_ignore_the_future_and_risk_ranks_later_discharges(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from carestar.plans import care
+    s = build_star(spark, read_feeds(spark, data_dir("sf0.01")))
+
+    def features(encounters):
+        return models.readmission_features(care.readmissions_30d(encounters), encounters, s.patient_members,
+                                           s.silver_medications)
+
+    until = "discharge_date <= '2024-06-30'"
+    everything = features(s.silver_encounters)
+    early = features(s.silver_encounters.where(until)).drop("readmitted")  # only the label may look ahead
+    assert early.count() > 1000
+    assert early.exceptAll(everything.where(until).drop("readmitted")).count() == 0
+    held_out = models.readmission_risk_model(everything).where("held_out").select(
+        F.col("readmitted").cast("double").alias("label"), F.col("risk").alias("rawPrediction"))
+    assert BinaryClassificationEvaluator().evaluate(held_out) > 0.55
+
+
 def test_stay_model_not_worse_than_code_median(spark):
     s = build_star(spark, read_feeds(spark, data_dir("sf0.01")))
-    ex = models.stay_examples(s.fact_encounter, s.dim_patient, s.dim_diagnosis, s.dim_time)
-    pred = models.length_of_stay_model(s.fact_encounter, s.dim_patient, s.dim_diagnosis, s.dim_time)
+    ex = models.stay_examples(s.fact_encounter, s.dim_patient, s.dim_time)
+    pred = models.length_of_stay_model(s.fact_encounter, s.dim_patient, s.dim_time)
     first = F.lower(F.substring("encounter_id", 1, 1))
     hold = ex.where(first.isin("e", "f"))
     train = ex.where(~first.isin("e", "f"))
