@@ -213,9 +213,12 @@ def merge_administrations(spark: SparkSession, medications: DataFrame, dim_medic
     again. The fact keeps the keys of the dimensions given: start a new one
     when those are numbered anew.
     """
+    ensure_checkpoint_dir(spark)
+    stays = encounters.select("encounter_id").distinct().checkpoint()  # every batch looks them up
+
     def fact_rows(batch: DataFrame) -> DataFrame:
-        return facts.fact_medication_admin(silver_medications(batch, run_ts), dim_medication, dim_patient, encounters,
-                                           distinct_encounters=True, carry=("received_at",))
+        return facts.fact_medication_admin(silver_medications(batch, run_ts), dim_medication, dim_patient, stays,
+                                           carry=("received_at",))
 
     table = VersionedTable(spark, table_root, schemas.MERGED_MEDICATION_ADMIN)
     merged = _merge_batches(table, medications, "medication_admin_id", cutoffs, fact_rows)
