@@ -1,9 +1,11 @@
 """Full refresh: reruns reproduce tables, empty feeds keep schemas, the star is sound."""
 
 import datetime as dt
+import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from carestar import schemas
@@ -72,3 +74,55 @@ def test_register_tables_readable_back(spark):
     catalog.register_tables(spark, "wh_test", locations)
     assert "fact_encounter" in catalog.table_ddl(spark, "wh_test", "fact_encounter")
     assert spark.sql("SELECT count(*) FROM wh_test.dim_time").first()[0] == 9496
+
+
+def test_integrity_checks_count_planted_violations(spark):
+    tables = warehouse.refresh_warehouse(spark, read_feeds(spark, data_dir("odd")), tempfile.mkdtemp(prefix="wh-"), RUN)
+    unknown = F.lit(-1).cast("long")
+    planted, expected = dict(tables), {}
+    for dim, key, check in (("dim_patient", "patient_key", "patient_key_unique"),
+                            ("dim_provider", "provider_key", "provider_key_unique"),
+                            ("dim_diagnosis", "diagnosis_key", "diagnosis_key_unique"),
+                            ("dim_medication", "medication_key", "medication_key_unique"),
+                            ("dim_time", "date_key", "date_key_unique")):
+        planted[dim] = tables[dim].union(tables[dim].where(F.col(key) == 0))
+        expected[check] = 2
+    for fact, keys in (("fact_encounter", ("patient_key", "provider_key", "admit_date_key", "discharge_date_key")),
+                       ("fact_medication_admin", ("patient_key", "med_key", "admin_date_key"))):
+        broken = tables[fact].limit(3).select(
+            *[unknown.alias(c) if c in keys else F.col(c) for c in tables[fact].columns])
+        planted[fact] = tables[fact].union(broken)
+        expected |= {f"{fact}_{key}": 3 for key in keys}
+    expected["fact_encounter_rows"] = 3
+    assert {r.check_name: r.violations for r in warehouse.star_schema_integrity(planted).collect()} == expected
+
+
+def test_refresh_from_csv_folders(spark):
+    # Made up for the test: two header orders, a lone carriage return in an id and a very long field.
+    base, note = tempfile.mkdtemp(prefix="csv-feeds-"), "x" * 200_000
+    files = {
+        "patients/a.csv": "patient_id,first_name,last_name,dob,gender,zip\np1,Ada,Li,1990-01-02,F,02139\n",
+        "patients/more/b.csv": "zip,gender,dob,last_name,first_name,patient_id\r\n,M,1980-01-01,Ray,,p2\r\n",
+        "encounters/a.csv": "encounter_id,patient_id,provider_id,diagnosis_code,admit_date,discharge_date,total_cost\n"
+                            f'e\r1,p1,d1,"{note}",2024-01-01,2024-01-03,5\ne2,p9,,I10,2024-01-01,2023-01-03,5\n',
+        "medications/a.csv": "medication_admin_id,encounter_id,patient_id,med_name,dose,route,admin_timestamp\n"
+                             "m1,e\r1,p1,Heparin,1 mL,IV,2024-01-02T10:00:00\n"}
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(f"{base}/{name}"), exist_ok=True)
+        with open(f"{base}/{name}", "w", encoding="utf-8", newline="") as fh:
+            fh.write(content)
+    folders = {feed: f"{base}/{feed}" for feed in ("patients", "encounters", "medications")}
+    tables = warehouse.refresh_from_csv(spark, folders, f"{base}/out", RUN)
+    summary = {r.table_name: (r.row_count, r.null_count) for r in warehouse.table_summary(tables).collect()}
+    assert summary == {
+        "silver_patients": (2, 2), "silver_encounters": (1, 0), "silver_medications": (1, 0), "dim_patient": (2, 1),
+        "dim_provider": (1, 0), "dim_diagnosis": (1, 0), "dim_medication": (1, 0), "dim_time": (9496, 0),
+        "fact_encounter": (1, 1), "fact_medication_admin": (1, 0)}
+    assert tables["fact_medication_admin"].first().encounter_id == "e\r1"
+    assert tables["silver_patients"].where("received_at IS NULL").count() == 0
+
+    with open(f"{base}/patients/c.csv", "w", encoding="utf-8") as fh:
+        fh.write("patient_id,first_name\np3,Bo\n")
+    with pytest.raises(ValueError, match="last_name"):
+        warehouse.refresh_from_csv(spark, folders, f"{base}/out", RUN)
+    assert tables["dim_patient"].count() == 2
