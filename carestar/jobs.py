@@ -10,6 +10,8 @@ feeds, so Catalyst prunes whatever a report does not use.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from carestar import schemas
@@ -307,6 +309,19 @@ def late_arriving_encounters(spark: SparkSession, root: str) -> DataFrame:
     return care.late_arriving_encounters(read_feed(spark, root, "encounters"))
 
 
+def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's admissions, administrations and discharges as one numbered history."""
+    from carestar.plans.journeys import patient_timeline as timeline
+    meds = silver.silver_medications(read_feed(spark, root, "medications"), DEFAULT_RUN_TS)
+    return timeline(_silver_encounters(spark, root), meds)
+
+
+def drugs_given_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of drugs given within a day of each other in the same stay, with their lift."""
+    from carestar.plans.journeys import drugs_given_together as together
+    return together(silver.silver_medications(read_feed(spark, root, "medications"), DEFAULT_RUN_TS))
+
+
 # ---- feed quality --------------------------------------------------------------
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -319,6 +334,11 @@ def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.repeated_rows_report(_feeds(spark, root))
 
 
+def landing_lag_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 95th percentile hours from event to landing per feed and month."""
+    return quality.landing_lag_by_feed(read_feed(spark, root, "encounters"), read_feed(spark, root, "medications"))
+
+
 def medication_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Raw spellings per normalized drug name."""
     return quality.medication_name_variants(read_feed(spark, root, "medications"))
@@ -354,6 +374,16 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters(silver.silver_patients(read_feed(spark, root, "patients"), DEFAULT_RUN_TS))
 
 
+def golden_patients(spark: SparkSession, root: str) -> DataFrame:
+    """One best record per person with the stays of all their ids; the map from
+    patient ids to persons is written as a table."""
+    from carestar.plans.identity import golden_patients as golden, person_map
+    sp = silver.silver_patients(read_feed(spark, root, "patients"), DEFAULT_RUN_TS)
+    persons = person_map(sp)
+    persons = write_table(persons, scratch_path(spark, "person_map"), persons.schema)
+    return golden(sp, persons, _silver_encounters(spark, root))
+
+
 def scd2_dim_patient(spark: SparkSession, root: str) -> DataFrame:
     """Patient history: one version per change of gender, birth date or zip."""
     from carestar.plans.history import merge_scd2
@@ -408,6 +438,12 @@ def land_feed_csv(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- synthetic feeds -----------------------------------------------------------------
 
+def generate_patients(spark: SparkSession, root: str, seed: int = 7, factor: int = 10) -> DataFrame:
+    """Reproducible synthetic patients, ``factor`` for each id of the patient feed."""
+    from carestar.plans.synthetic import generate_patients as gen
+    return gen(read_feed(spark, root, "patients"), factor, seed, dt.date(2025, 12, 31))
+
+
 def generate_encounters(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """Reproducible synthetic stays for the patients of the patient feed."""
     from carestar.plans.synthetic import generate_encounters as gen

@@ -46,8 +46,9 @@ def connected_components(edges: DataFrame, node: str, group: str,
     Labels only ever decrease, so the loop ends. ``rounds``, when given,
     receives the number of rounds run.
     """
+    ensure_checkpoint_dir(edges)
+    edges = edges.checkpoint(eager=True)  # every round reads them twice
     labels = edges.select(node).distinct().withColumn("label", F.col(node))
-    ensure_checkpoint_dir(labels)
     labels = labels.checkpoint(eager=True)
     n = 0
     while True:
@@ -74,7 +75,42 @@ def connected_components(edges: DataFrame, node: str, group: str,
 def patient_identity_clusters(silver_patients: DataFrame) -> DataFrame:
     """patient_id, cluster_id (smallest id of the cluster) and cluster_size,
     for clusters of two or more ids."""
-    comps = connected_components(match_keys(silver_patients), "patient_id", "key")
+    edges = match_keys(silver_patients)
+    # A key that only one id has links nothing.
+    shared = (edges.groupBy("key").agg(F.min("patient_id").alias("_a"), F.max("patient_id").alias("_b"))
+              .where(F.col("_a") != F.col("_b")).select("key"))
+    comps = connected_components(edges.join(shared, "key", "left_semi"), "patient_id", "key")
     sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comps.join(sizes, "label").where(F.col("cluster_size") >= 2)
             .select("patient_id", F.col("label").alias("cluster_id"), "cluster_size"))
+
+
+def person_map(silver_patients: DataFrame) -> DataFrame:
+    """The person_id of every patient_id: the smallest id of its cluster, or the id itself."""
+    clusters = patient_identity_clusters(silver_patients).select("patient_id", "cluster_id")
+    return (silver_patients.select("patient_id").distinct().join(clusters, "patient_id", "left")
+            .select("patient_id", F.coalesce("cluster_id", "patient_id").alias("person_id")))
+
+
+def golden_patients(silver_patients: DataFrame, persons: DataFrame, silver_encounters: DataFrame) -> DataFrame:
+    """One best record per person of ``persons`` (see ``person_map``), with the stays of all their ids.
+
+    Each column takes the value that landed last, ignoring NULL; of values
+    that landed together the smallest wins.
+    """
+    def newest(column: str):
+        stamped = F.struct((-F.unix_micros("received_at")).alias("age"), F.col(column).alias("value"))
+        return F.min(F.when(F.col(column).isNotNull(), stamped))["value"].alias(column)
+
+    best = (silver_patients.join(persons, "patient_id").groupBy("person_id")
+            .agg(*[newest(c) for c in ("first_name", "last_name", "gender", "dob", "zip")]))
+    ids = persons.groupBy("person_id").agg(F.count(F.lit(1)).alias("patient_ids"))
+    # One row per stay and id first, so that re-billed stays are not joined again.
+    stays = (silver_encounters.groupBy("patient_id", "encounter_id")
+             .agg(F.min("admit_date").alias("_first"), F.max("admit_date").alias("_last"))
+             .join(persons, "patient_id").groupBy("person_id")
+             .agg(F.count_distinct("encounter_id").alias("_stays"), F.min("_first").alias("first_admit"),
+                  F.max("_last").alias("last_admit")))
+    return (ids.join(best, "person_id").join(stays, "person_id", "left")
+            .select("person_id", "patient_ids", "first_name", "last_name", "gender", "dob", "zip",
+                    F.coalesce("_stays", F.lit(0)).cast("long").alias("encounters"), "first_admit", "last_admit"))

@@ -6,9 +6,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from carestar.functions.dates import lenient_date, lenient_timestamp, strict_date
+from carestar.functions.dates import lenient_date, lenient_timestamp, strict_date, utc_month, utc_year
 from carestar.functions.numbers import decimal_numeral
 from carestar.functions.text import is_blank, normalize_lower
+from carestar.operators.quantiles import exact_percentiles
 from carestar.schemas import FEED_COLUMNS, FEED_ID
 
 # How the silver layer reads each parsed feed column.
@@ -92,3 +93,22 @@ def patient_version_conflicts(silver_patients: DataFrame) -> DataFrame:
                  F.min("received_at").alias("first_received"),
                  F.max("received_at").alias("last_received"))
             .where(F.col("versions") >= 2))
+
+
+def landing_lag_by_feed(encounters: DataFrame, medications: DataFrame) -> DataFrame:
+    """Exact median and 95th percentile of the hours from event to landing, per feed and landing month.
+
+    The event is the start (UTC) of the discharge date or the time of
+    administration. ``rows`` counts all rows, ``timed`` those with a readable
+    event. A row that landed before its event has a negative lag.
+    """
+    discharged = F.unix_date(lenient_date("discharge_date")).cast("long") * F.lit(24 * 3600 * 1_000_000)
+    events = (encounters.select(F.lit("encounters").alias("feed"), "received_at", discharged.alias("_event"))
+              .unionByName(medications.select(F.lit("medications").alias("feed"), "received_at",
+                                              F.unix_micros(lenient_timestamp("admin_timestamp")).alias("_event"))))
+    month = ["feed", "year", "month"]
+    lags = events.select("feed", utc_year("received_at").alias("year"), utc_month("received_at").alias("month"),
+                         ((F.unix_micros("received_at") - F.col("_event")) / F.lit(3.6e9)).alias("hours"))
+    found = exact_percentiles(lags, month, "hours", {"median_hours": 0.5, "p95_hours": 0.95})
+    return (lags.groupBy(*month).agg(F.count(F.lit(1)).alias("rows"), F.count("hours").alias("timed"))
+            .join(found.drop("count"), month, "left"))

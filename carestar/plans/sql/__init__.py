@@ -18,6 +18,9 @@ BASE = ["silver_patients", "silver_encounters", "silver_medications", "dim_patie
         "dim_provider", "dim_diagnosis", "dim_medication", "dim_time", "fact_encounter",
         "fact_medication_admin"]
 
+# Reports that other reports build on.
+USES = {"golden_patients": ["patient_identity_clusters"]}
+
 
 def text(name: str) -> str:
     return (HERE / f"{name}.sql").read_text().strip().rstrip(";")
@@ -32,5 +35,6 @@ def statement(name: str) -> str:
     ctes = [f"{b} AS (\n{text(b)}\n)" for b in BASE if b != name]
     if name in BASE:
         ctes = ctes[:BASE.index(name)]
+    ctes += [f"{used} AS (\n{text(used)}\n)" for used in USES.get(name, [])]
     head = ("WITH " + ",\n".join(ctes) + "\n") if ctes else ""
     return head + f"SELECT * FROM (\n{text(name)}\n) AS result"

@@ -62,24 +62,26 @@ def _pick(options: list[str], index: Column) -> Column:
     return F.element_at(F.array(*[F.lit(o) for o in options]), (index + 1).cast("int"))
 
 
-def generate_patients(spark, n: int, seed: int = 7,
+def generate_patients(ids: DataFrame, factor: int = 1, seed: int = 7,
                       as_of: dt.date = dt.date(2026, 1, 15)) -> DataFrame:
-    """``n`` synthetic patients in the patient feed's text columns.
+    """``factor`` synthetic patients per distinct patient_id of ``ids``, in the patient feed's text columns.
 
-    Each row is drawn from hashes of (seed, row number), so the rows do not
-    depend on partitioning. Use it to seed test environments; the
-    encounter and medication generators then build on its output.
+    Each row is drawn from hashes of (seed, id, number), so the rows depend
+    neither on partitioning nor on repeats of an id. The encounter and
+    medication generators build on the output.
     """
-    rid = F.col("id")
-    pick = uniform_int(seed, "name", 0, len(SYNTHETIC_NAMES) - 1, rid)
-    dob = F.date_sub(F.lit(as_of), uniform_int(seed, "age", AGE_DAYS_MIN, AGE_DAYS_MAX, rid).cast("int"))
-    return spark.range(n).select(
-        uuid_text(seed, "patient", rid).alias("patient_id"),
+    rows = (ids.select("patient_id").where(F.col("patient_id").isNotNull()).distinct()
+            .select("patient_id", F.explode(F.sequence(F.lit(1), F.lit(factor))).alias("_i")))
+    ident = (F.col("patient_id"), F.col("_i"))
+    pick = uniform_int(seed, "name", 0, len(SYNTHETIC_NAMES) - 1, *ident)
+    dob = F.date_sub(F.lit(as_of), uniform_int(seed, "age", AGE_DAYS_MIN, AGE_DAYS_MAX, *ident).cast("int"))
+    return rows.select(
+        uuid_text(seed, "patient", *ident).alias("patient_id"),
         _pick([f for f, _ in SYNTHETIC_NAMES], pick).alias("first_name"),
         _pick([last for _, last in SYNTHETIC_NAMES], pick).alias("last_name"),
         F.date_format(dob, "yyyy-MM-dd").alias("dob"),
-        _pick(SYNTHETIC_GENDERS, uniform_int(seed, "gender", 0, 2, rid)).alias("gender"),
-        uniform_int(seed, "zip", 10000, 99999, rid).cast("string").alias("zip"))
+        _pick(SYNTHETIC_GENDERS, uniform_int(seed, "gender", 0, 2, *ident)).alias("gender"),
+        uniform_int(seed, "zip", 10000, 99999, *ident).cast("string").alias("zip"))
 
 
 def generate_encounters(patients: DataFrame, seed: int = 7) -> DataFrame:

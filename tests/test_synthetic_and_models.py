@@ -11,11 +11,14 @@ from conftest import data_dir
 
 
 def test_generated_patients(spark):
-    a = synthetic.generate_patients(spark, 500, seed=4)
-    b = synthetic.generate_patients(spark, 500, seed=4).repartition(6)
+    ids = spark.range(100).select(F.col("id").cast("string").alias("patient_id"))
+    a = synthetic.generate_patients(ids, 5, seed=4)
+    b = synthetic.generate_patients(ids.union(ids).repartition(6), 5, seed=4)
     assert sorted(a.collect()) == sorted(b.collect())
     rows = a.collect()
     assert len({r.patient_id for r in rows}) == 500
+    other = synthetic.generate_patients(ids, 5, seed=5)
+    assert not {r.patient_id for r in rows} & {r.patient_id for r in other.collect()}
     for r in rows:
         assert (r.first_name, r.last_name) in synthetic.SYNTHETIC_NAMES
         assert r.gender in synthetic.SYNTHETIC_GENDERS and 10000 <= int(r.zip) <= 99999
