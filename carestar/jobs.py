@@ -4,13 +4,16 @@ Every job takes a Spark session and the folder that holds the landed tables
 (``patients.parquet``, ``encounters.parquet``, ``medications.parquet`` and
 ``landed_files.parquet``) and returns a DataFrame. Jobs that write tables
 put them in a fresh folder below the session's ``spark.checkpoint.dir`` and
-return what they read back. Reports build the star schema lazily from the
-feeds, so Catalyst prunes whatever a report does not use.
+return what they read back; given an ``out_root``, those that have one keep
+their tables there, and another call with the same one continues from them.
+Reports build the star schema lazily from the feeds, so Catalyst prunes
+whatever a report does not use.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -31,6 +34,10 @@ def _feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {f: read_feed(spark, root, f) for f in ("patients", "encounters", "medications")}
 
 
+def _output(spark: SparkSession, name: str, out_root: str | None) -> str:
+    return f"{out_root.rstrip('/')}/{name}" if out_root else scratch_path(spark, name)
+
+
 # ---- tables of the warehouse ------------------------------------------------
 
 def _refresh_one(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -88,9 +95,9 @@ def fact_medication_admin(spark: SparkSession, root: str) -> DataFrame:
     return _refresh_one(spark, root, "fact_medication_admin")
 
 
-def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """One full refresh; returns the row count of each of the ten tables."""
-    out = scratch_path(spark, "warehouse")
+    out = _output(spark, "warehouse", out_root)
     return warehouse.row_counts(warehouse.refresh_warehouse(spark, read_feeds(spark, root), out))
 
 
@@ -109,6 +116,18 @@ def star_schema_integrity(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.star_schema_integrity(tables)
 
 
+def deidentified_warehouse(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Refresh, then write a copy of the star schema without identities; returns its encounters.
+
+    Copies made with the same secret can be linked; by default each gets a
+    secret of its own that is not kept.
+    """
+    from carestar.plans.sharing import deidentified_warehouse as share, shared_encounters
+    tables = warehouse.refresh_warehouse(spark, read_feeds(spark, root), scratch_path(spark, "warehouse"))
+    return shared_encounters(share(spark, tables, scratch_path(spark, "shared_warehouse"),
+                                   secret or secrets.token_hex(32)))
+
+
 def quarantine_rejected_encounters(spark: SparkSession, root: str) -> DataFrame:
     """Write the encounter rows silver cleaning drops, with the reason,
     to a quarantine table beside silver encounters."""
@@ -384,27 +403,27 @@ def golden_patients(spark: SparkSession, root: str) -> DataFrame:
     return golden(sp, persons, _silver_encounters(spark, root))
 
 
-def scd2_dim_patient(spark: SparkSession, root: str) -> DataFrame:
+def scd2_dim_patient(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Patient history: one version per change of gender, birth date or zip."""
     from carestar.plans.history import merge_scd2
     sp = silver.silver_patients(read_feed(spark, root, "patients"), DEFAULT_RUN_TS)
-    return merge_scd2(spark, sp, scratch_path(spark, "scd2_dim_patient"))
+    return merge_scd2(spark, sp, _output(spark, "scd2_dim_patient", out_root))
 
 
-def upsert_silver_patients(spark: SparkSession, root: str) -> DataFrame:
+def upsert_silver_patients(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Merge patient deliveries, one batch per landing year, into the latest
     cleaned version of each patient."""
     from carestar.plans.history import apply_patient_batches, landing_cutoffs
     patients = read_feed(spark, root, "patients")
-    return apply_patient_batches(spark, patients, scratch_path(spark, "current_patients"),
+    return apply_patient_batches(spark, patients, _output(spark, "current_patients", out_root),
                                  landing_cutoffs(patients), DEFAULT_RUN_TS)
 
 
-def incremental_silver_encounters(spark: SparkSession, root: str) -> DataFrame:
+def incremental_silver_encounters(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Append landed encounter rows to silver encounters, one run per landing year."""
     from carestar.plans.history import append_encounter_runs, landing_cutoffs
     enc = read_feed(spark, root, "encounters")
-    return append_encounter_runs(spark, enc, scratch_path(spark, "silver_encounters"),
+    return append_encounter_runs(spark, enc, _output(spark, "silver_encounters", out_root),
                                  landing_cutoffs(enc))
 
 
@@ -476,50 +495,50 @@ def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- streams -----------------------------------------------------------------------------
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = scratch_path(spark, name)
+def _stream_paths(spark: SparkSession, name: str, out_root: str | None) -> tuple[str, str]:
+    base = _output(spark, name, out_root)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_silver_medications(spark: SparkSession, root: str) -> DataFrame:
+def stream_silver_medications(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Continuous ingest of the medication feed into silver medications."""
     from carestar.streaming import jobs as streams
-    return streams.stream_silver_medications(spark, root, *_stream_paths(spark, "stream_silver"))
+    return streams.stream_silver_medications(spark, root, *_stream_paths(spark, "stream_silver", out_root))
 
 
-def stream_dedupe_administrations(spark: SparkSession, root: str) -> DataFrame:
+def stream_dedupe_administrations(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The administration stream with re-sent messages dropped."""
     from carestar.streaming import jobs as streams
-    return streams.stream_dedupe_administrations(spark, root, *_stream_paths(spark, "stream_dedupe"))
+    return streams.stream_dedupe_administrations(spark, root, *_stream_paths(spark, "stream_dedupe", out_root))
 
 
-def stream_hourly_administrations(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_administrations(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Administrations per clock hour and route from the stream."""
     from carestar.streaming import jobs as streams
-    return streams.stream_hourly_administrations(spark, root, *_stream_paths(spark, "stream_hourly"))
+    return streams.stream_hourly_administrations(spark, root, *_stream_paths(spark, "stream_hourly", out_root))
 
 
-def stream_late_administrations(spark: SparkSession, root: str) -> DataFrame:
+def stream_late_administrations(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Administrations that landed more than a day after they were given."""
     from carestar.streaming import jobs as streams
-    return streams.stream_late_administrations(spark, root, *_stream_paths(spark, "stream_late"))
+    return streams.stream_late_administrations(spark, root, *_stream_paths(spark, "stream_late", out_root))
 
 
-def stream_encounter_costs_by_day(spark: SparkSession, root: str) -> DataFrame:
+def stream_encounter_costs_by_day(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Daily encounter counts and cost kept current from the encounter stream."""
     from carestar.streaming import jobs as streams
-    return streams.stream_encounter_costs_by_day(spark, root, *_stream_paths(spark, "stream_costs"))
+    return streams.stream_encounter_costs_by_day(spark, root, *_stream_paths(spark, "stream_costs", out_root))
 
 
-def stream_patient_upserts(spark: SparkSession, root: str) -> DataFrame:
+def stream_patient_upserts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The patient feed applied as a stream of upserts."""
     from carestar.streaming import jobs as streams
-    return streams.stream_patient_upserts(spark, root, *_stream_paths(spark, "stream_patients"))
+    return streams.stream_patient_upserts(spark, root, *_stream_paths(spark, "stream_patients", out_root))
 
 
-def stream_fact_medication_admin(spark: SparkSession, root: str) -> DataFrame:
+def stream_fact_medication_admin(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The medication fact kept current from the medication and encounter streams."""
     from carestar.streaming import jobs as streams
-    out, ck = _stream_paths(spark, "stream_fact")
+    out, ck = _stream_paths(spark, "stream_fact", out_root)
     return streams.stream_fact_medication_admin(spark, root, read_feed(spark, root, "patients"),
                                                 out, ck)
