@@ -7,6 +7,11 @@ next to each other there. Small regions of a common prefix compare all their
 signatures; larger ones compare each with the region's centre and go one value
 deeper, as far as each part needs. Who looks alike by signature is confirmed on the
 full sets, and confirmed links are joined into components.
+
+Documents in crowded places, where not every likely pair was proposed, then meet
+in an exact join: two similar sets always share one of their rarest shingles.
+Pairs that are in one component already are left out there, so large groups of
+copies stay cheap.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from carestar.llm.tokens import text_slices
+from carestar.llm.tokens import ranges, text_slices
 from carestar.plans.identity import connected_components
 from carestar.session import ensure_checkpoint_dir
 
@@ -28,10 +33,16 @@ VALUES, ORDERS = 48, 12
 DEPTH = 3
 #: Documents of a region that are compared with each other.
 BLOCK = 256
-#: Partners that a document proposes in one order, its region's centres apart.
+#: Partners that a document proposes in one order, its region's centres apart. With more it is crowded.
 PARTNERS = 5
 #: By how much a signature may underrate the similarity, over three standard deviations.
 SLACK = 0.2
+#: Crowded documents, about, by which shingles are ordered from rare to common.
+SAMPLE = 8192
+#: Hash values that tell which texts a join needs; documents beyond these only make it read more.
+SLOTS = 1 << 20
+#: Pairs that the exact join looks at in one go.
+AT_ONCE = 1 << 22
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.random.default_rng(11).integers(1, 1 << 32, (2, VALUES, 1), dtype=np.uint32) | np.uint32(1)
@@ -57,6 +68,23 @@ def signature(shingle_set: np.ndarray) -> np.ndarray:
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(">u2").ravel()
 
 
+def parities(shingle_set: np.ndarray) -> bytes:
+    """For each value of some bits of the hash, whether an odd number of shingles has it; one to two values a shingle."""
+    values = 1 << max(6, len(shingle_set).bit_length())
+    at = (shingle_set >> np.uint64(20)) & np.uint64(values - 1)
+    return np.packbits((np.bincount(at.astype(np.int64), minlength=values) & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """A number of shingles that only one of two sets has, by their parities; never more than there are."""
+    a, b = sorted((a, b), key=len)
+    size, bits = len(b), int.from_bytes(b)
+    while size > len(a):
+        size //= 2
+        bits = (bits >> 8 * size) ^ (bits & ((1 << 8 * size) - 1))
+    return (bits ^ int.from_bytes(a)).bit_count()
+
+
 def similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether the intersection has at least `percent` of the union."""
     both = len(np.intersect1d(a, b, assume_unique=True))
@@ -64,7 +92,10 @@ def similar_sets(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def region_pairs(rows: np.ndarray, least: int, depth: int = DEPTH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows worth confirming among sorted signatures that share their first `depth` values."""
+    """Pairs of rows worth confirming among sorted signatures that share their first `depth` values.
+
+    A pair of a row with itself says that the row is crowded: it may have more partners than were proposed.
+    """
     todo = [(0, len(rows), depth)]
     while todo:
         start, stop, depth = todo.pop()
@@ -86,6 +117,8 @@ def region_pairs(rows: np.ndarray, least: int, depth: int = DEPTH) -> Iterator[t
                 own = np.nonzero(same[np.arange(len(part)), best] >= least)[0]
                 yield own + start, best[own] + start
                 same[np.arange(len(part)), best] = 0
+            crowded = np.nonzero(same.max(1) >= least)[0] + start
+            yield crowded, crowded
         elif depth < VALUES:
             edges = np.nonzero(np.diff(part[:, depth].astype(np.int32)))[0] + 1
             todo += [(start + a, start + b, depth + 1) for a, b in zip([0, *edges], [*edges, len(part)])]
@@ -98,8 +131,9 @@ def _hash_documents(words: int):
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                 pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "signature"])
+                 pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                 pa.array([parities(s) if len(s) else None for s in sets], pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "signature", "parities"])
     return hashed
 
 
@@ -153,6 +187,15 @@ def _agree(least: int):
     return agree
 
 
+def _possible(percent: int):
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            few = [(100 + percent) * least_difference(a, b) <= (100 - percent) * shingles
+                   for a, b, shingles in zip(*(batch.column(c).to_pylist() for c in ("parities", "others", "both")))]
+            yield batch.select(["a", "b"]).filter(pa.array(few, pa.bool_()))
+    return possible
+
+
 def _confirm(words: int, percent: int):
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -162,8 +205,26 @@ def _confirm(words: int, percent: int):
     return confirmed
 
 
-def duplicate_links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Confirmed links (a, b) between nodes (node, signature), each named by a doc_id of docs."""
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of all rows with one of the ids, and of few others: most texts that a join doesn't need stay where they are."""
+    slots = ids.select(F.pmod(F.xxhash64(ids.columns[0]), F.lit(SLOTS)).alias("slot")).distinct()
+    return docs.select("doc_id", "text").join(F.broadcast(slots), F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)) == F.col("slot"), "left_semi")
+
+
+def confirmed_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets are similar. Texts are read only where the parities leave it open."""
+    sets = nodes.select("node", "n_shingles", "parities")
+    pairs = (pairs.join(sets.withColumnsRenamed({"node": "a", "n_shingles": "n"}), "a")
+             .join(sets.withColumnsRenamed({"node": "b", "parities": "others"}), "b")
+             .select("a", "b", "parities", "others", (F.col("n") + F.col("n_shingles")).alias("both"))
+             .mapInArrow(_possible(percent), "a long, b long").distinct().checkpoint())
+    both = (pairs.join(_texts(docs, pairs.select("a")).withColumnRenamed("doc_id", "a"), "a")
+            .join(_texts(docs, pairs.select("b")).withColumnsRenamed({"doc_id": "b", "text": "other"}), "b").select("a", "b", "text", "other"))
+    return both.mapInArrow(_confirm(words, percent), "a long, b long").checkpoint()
+
+
+def likely_links(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of nodes (node, signature) that look alike, and the crowded nodes."""
     least = int(VALUES * (percent / 100 - SLACK))
     forest = nodes.mapInArrow(_orders, "key binary, node long")
     found = (forest.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
@@ -176,11 +237,91 @@ def duplicate_links(docs: DataFrame, nodes: DataFrame, words: int, percent: int)
     across = (forest.join(F.broadcast(centres), head == F.col("head")).where("node != c.a")
               .select(F.least("node", "c.a").alias("a"), F.greatest("node", "c.a").alias("b"), "key", F.col("c.key").alias("centre"))
               .mapInArrow(_agree(least), "a long, b long"))
-    pairs = found.where("key IS NULL").select("a", "b").unionByName(across).distinct()
-    texts = docs.select("doc_id", "text")
-    both = (pairs.join(texts.withColumnRenamed("doc_id", "a"), "a")
-            .join(texts.withColumnsRenamed({"doc_id": "b", "text": "other"}), "b").select("a", "b", "text", "other"))
-    return both.mapInArrow(_confirm(words, percent), "a long, b long").checkpoint()
+    pairs = found.where("key IS NULL AND a != b").select("a", "b").unionByName(across).distinct()
+    return pairs, found.where("key IS NULL AND a = b").select(F.col("a").alias("node")).distinct()
+
+
+def rarest(shingle_set: np.ndarray, common: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles from rare to common, so many that two similar sets share one of theirs."""
+    seen = np.zeros(len(shingle_set), np.int64)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingle_set), len(common) - 1)
+        seen = np.where(common[at] == shingle_set, counts[at], 0)
+    return shingle_set[np.argsort(seen, kind="stable")[:len(shingle_set) + 1 + -percent * len(shingle_set) // 100]]
+
+
+def sharing_pairs(shingle: np.ndarray, node: np.ndarray, label: np.ndarray, size: np.ndarray, rest: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of nodes with different labels that share a shingle and can be similar if it is the first they share.
+
+    size counts a node's shingles and rest those from this one on. The intersection is no larger than
+    either rest, which bounds the size of a partner.
+    """
+    order = np.lexsort((size, shingle))
+    shingle, node, label, size, rest = (x[order] for x in (shingle, node, label, size, rest))
+    most = rest * (100 + percent) // percent - size
+    starts = np.append(0, np.nonzero(np.diff(shingle))[0] + 1)
+    stops = np.append(starts[1:], len(shingle))
+    mixed = np.minimum.reduceat(label, starts) != np.maximum.reduceat(label, starts)
+    found = [np.zeros((0, 2), np.int64)]
+    for start, stop in zip(starts[mixed], stops[mixed]):
+        _, which, members = np.unique(label[start:stop], return_inverse=True, return_counts=True)
+        large = which == members.argmax()  # the largest component meets the others' rows only
+        rows = np.nonzero(~large)[0] + start
+        low = start + np.searchsorted(size[start:stop], -(-percent * size[rows] // 100))
+        high = np.maximum(low, start + np.searchsorted(size[start:stop], most[rows], "right"))
+        ends = np.cumsum(high - low)
+        cuts = np.unique(np.append(np.searchsorted(ends, np.arange(AT_ONCE, ends[-1], AT_ONCE)), [0, len(rows)]))
+        for a, b in zip(cuts, cuts[1:]):
+            x, y = np.repeat(rows[a:b], (high - low)[a:b]), ranges(low[a:b], (high - low)[a:b])
+            fit = (size[x] <= most[y]) & (label[x] != label[y])
+            found.append(np.unique(np.sort(np.stack([node[x[fit]], node[y[fit]]], 1), axis=1), axis=0))
+    return np.unique(np.concatenate(found), axis=0)
+
+
+def crowded_links(docs: DataFrame, nodes: DataFrame, crowded: DataFrame, words: int, percent: int) -> DataFrame:
+    """All links (a, b) between crowded nodes (node, label) with different labels."""
+    texts, total = _texts(docs, crowded.select("node")), crowded.count()
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total >> 12)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            for text in part.column("text").to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(text, words).view(np.int64))], ["shingle"])
+
+    seen = (texts.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(max(1, total // SAMPLE))) == 0).mapInArrow(each, "shingle long")
+            .groupBy("shingle").count().where("count > 1").toArrow())
+    common, counts = seen["shingle"].to_numpy().view(np.uint64), seen["count"].to_numpy()
+    order = np.argsort(common)
+    common, counts = common[order], counts[order]
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            sets = [shingles(text, words) for text in part.column("text").to_pylist()]
+            first = [rarest(s, common, counts, percent) for s in sets]
+            many, size = np.array([len(f) for f in first]), np.array([len(s) for s in sets])
+            rows = np.stack([np.concatenate(first).view(np.int64), *(np.repeat(part.column(c).to_numpy(), many) for c in ("node", "label")),
+                             np.repeat(size, many), np.repeat(size, many) - ranges(np.zeros(len(many), int), many)])
+            target = rows[0] % parts
+            rows = rows[:, np.argsort(target, kind="stable")]
+            ends = np.cumsum(np.bincount(target, minlength=parts))
+            own = [(k, rows[:, a:b].tobytes()) for k, (a, b) in enumerate(zip(np.append(0, ends), ends)) if a < b]
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in own], pa.int32()), pa.array([r for _, r in own], pa.binary())], ["part", "rows"])
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [np.frombuffer(r, np.int64).reshape(5, -1) for batch in batches for r in batch.column("rows").to_pylist()]
+        if blocks:
+            pairs = sharing_pairs(*np.concatenate(blocks, 1), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    pairs = (texts.join(crowded, F.col("doc_id") == F.col("node")).select("node", "label", "text")
+             .mapInArrow(dealt, "part int, rows binary").repartition(parts, "part").mapInArrow(met, "a long, b long").distinct())
+    return confirmed_links(docs, nodes, pairs, words, percent)
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """(node, label) of every node with a link; label is the smallest node of its component."""
+    edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub")).distinct()
+    return connected_components(edges, "node", "hub")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -195,14 +336,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     ensure_checkpoint_dir(docs)
     hashed = docs.select("doc_id", "text").mapInArrow(
-        _hash_documents(words), "doc_id long, n_shingles long, set_key binary, signature binary").checkpoint()
-    nodes = (hashed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), F.min("signature").alias("signature"))
-             .where("node IS NOT NULL"))
-    links = duplicate_links(docs, nodes.select("node", "signature"), words, percent)
-    edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub")).distinct()
-    labels = connected_components(edges, "node", "hub")
+        _hash_documents(words), "doc_id long, n_shingles long, set_key binary, signature binary, parities binary").checkpoint()
+    nodes = (hashed.where("n_shingles > 0").groupBy("set_key")
+             .agg(F.min("doc_id").alias("node"), *(F.min(c).alias(c) for c in ("n_shingles", "signature", "parities")))
+             .where("node IS NOT NULL").checkpoint())
+    pairs, crowded = likely_links(nodes.select("node", "signature"), percent)
+    links = confirmed_links(docs, nodes, pairs, words, percent)
+    crowded = crowded.join(_components(links), "node", "left").select("node", F.coalesce("label", "node").alias("label")).checkpoint()
+    labels = _components(links.unionByName(crowded_links(docs, nodes, crowded, words, percent)))
     sets = nodes.join(labels, "node", "left").select("set_key", F.coalesce("label", "node").alias("component_id"))
-    return (hashed.drop("signature").join(sets, "set_key", "left")
+    return (hashed.select("doc_id", "n_shingles", "set_key").join(sets, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 

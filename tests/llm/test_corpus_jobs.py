@@ -78,6 +78,20 @@ def test_near_copies_share_a_component(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label.values()))
 
 
+@pytest.mark.parametrize("texts", [150])
+def test_copies_inside_a_template_family_are_found(spark, texts):
+    rnd = random.Random(texts)
+    base = sentence(rnd, 1600).split()
+    rows, slots = [], range(3, 1595, 6)
+    for k in range(0, texts, 2):  # two texts share 82 percent with each other and 74 with all others
+        same = {at: f"pair{k}" for at in rnd.sample(slots, 8)}
+        for own in (k, k + 1):
+            new = same | {at: f"own{own}" for at in rnd.sample([s for s in slots if s not in same], 16)}
+            rows.append((own, " ".join(new.get(at, word) for at, word in enumerate(base)), None, None))
+    found = near_duplicates.near_duplicates(made_up(spark, rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(texts)}
+
+
 def test_token_files_round_trip(spark, odd):
     from test_corpus_functions import encoded
     path = scratch_path(spark, "token-files")
