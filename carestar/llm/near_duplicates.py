@@ -97,6 +97,8 @@ def region_pairs(rows: np.ndarray, least: int, depth: int = DEPTH) -> Iterator[t
     A pair of a row with itself says that the row is crowded: it may have more partners than were proposed.
     """
     todo = [(0, len(rows), depth)]
+    if len(rows) > BLOCK:
+        yield np.arange(len(rows)), np.arange(len(rows))
     while todo:
         start, stop, depth = todo.pop()
         part = rows[start:stop]
@@ -149,7 +151,7 @@ def _orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _regions(least: int):
     """Pairs inside each region of a sorted partition. The first and last region may go on in the next
-    partition: their centres come out as rows with a key."""
+    partition: their rows count as crowded, and their centres come out as rows with a key."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [b for b in batches if b.num_rows]
         if not batches:
@@ -170,8 +172,10 @@ def _regions(least: int):
         border = []
         for start, stop in {(starts[0], stops[0]), (starts[-1], stops[-1])}:
             part = rows[start:stop]
+            left.append(nodes[start:stop])
+            right.append(nodes[start:stop])
             border.append(int(start + (part == np.sort(part, axis=0)[len(part) // 2]).sum(1).argmax()))
-        pairs = np.unique(np.sort(np.stack([np.concatenate(left), np.concatenate(right)], 1), axis=1), axis=0) if left else np.zeros((0, 2), int)
+        pairs = np.unique(np.sort(np.stack([np.concatenate(left), np.concatenate(right)], 1), axis=1), axis=0)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(pairs[:, 0], nodes[border]), pa.int64()), pa.array(np.append(pairs[:, 1], nodes[border]), pa.int64()),
              pa.array([None] * len(pairs) + [keys[k] for k in border], pa.binary())], ["a", "b", "key"])

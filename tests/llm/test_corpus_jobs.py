@@ -78,7 +78,7 @@ def test_near_copies_share_a_component(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label.values()))
 
 
-@pytest.mark.parametrize("texts", [150])
+@pytest.mark.parametrize("texts", [150, 600])
 def test_copies_inside_a_template_family_are_found(spark, texts):
     rnd = random.Random(texts)
     base = sentence(rnd, 1600).split()
