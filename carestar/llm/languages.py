@@ -3,7 +3,8 @@
 A text becomes the normalised TF-IDF vector of its hashed byte trigrams. Every
 language has a few centroids, found by clustering the vectors of a bounded,
 balanced sample of labelled documents; the language of the centroid with the
-largest cosine wins. A text that lies far from every centroid is rejected.
+largest cosine wins. A text much further from it than that language's own documents
+are is rejected.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ DIMENSIONS = 4096
 #: Labelled documents of one language that the model is fitted on, about.
 SAMPLE = 400
 CLUSTERS = 4
-#: Cosine to the nearest centroid below which a text counts as none of the languages.
-LEAST_COSINE = 0.03
+#: A text is rejected below this share of the cosine that all but a twentieth of its language's documents reach.
+LEAST_SHARE = 0.3
 UNKNOWN = "und"
 
 # ASCII letters in lower case; other ASCII characters all count as one separator.
@@ -54,16 +55,22 @@ class LanguageModel:
     idf: np.ndarray
     centroids: np.ndarray  # one row per centroid
     owner: np.ndarray  # position in languages of each centroid
+    least: np.ndarray  # cosine below which a text is not in the language, for each language
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The language of each text and its cosine to the nearest centroid; UNKNOWN and 0 without a letter."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, its cosine to the nearest centroid and whether it is rejected.
+
+        Texts without a letter are UNKNOWN with 0 and rejected. A model without languages can't tell
+        any other text from them and rejects none.
+        """
+        known = np.fromiter(map(has_letter, texts), bool, len(texts))
         if not self.languages:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), ~known
         near = _unit(np.log1p(trigram_counts(texts)) * self.idf) @ self.centroids.T
         best = near.argmax(1)
-        known = np.fromiter(map(has_letter, texts), bool, len(texts))
         found = [self.languages[self.owner[b]] if k else UNKNOWN for b, k in zip(best, known)]
-        return found, np.where(known, np.clip(near.max(1), 0, 1), 0).astype(float)
+        score = np.where(known, np.clip(near.max(1), 0, 1), 0).astype(float)
+        return found, score, ~known | (score < self.least[self.owner[best]])
 
 
 def _cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
@@ -77,6 +84,15 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def _least_cosine(rows: np.ndarray) -> float:
+    """The limit for a language by its documents' vectors; each half is compared with the other's centroids."""
+    if len(rows) < 2:
+        return 0.0
+    halves = rows[::2], rows[1::2]
+    cosines = [(own @ _cluster(other, CLUSTERS).T).max(1) for own, other in (halves, halves[::-1])]
+    return LEAST_SHARE * float(np.percentile(np.concatenate(cosines), 5))
+
+
 def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Fit on about `sample` documents of every non-NULL lang, chosen by a hash of doc_id.
 
@@ -97,13 +113,15 @@ def fit_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     found = sorted(chosen.mapInArrow(vectors, "lang string, vector binary").collect())
     languages = sorted({row.lang for row in found})
     if not found:
-        return LanguageModel([], np.zeros(0), np.zeros((0, 0)), np.zeros(0, int))
+        return LanguageModel([], np.zeros(0), np.zeros((0, 0)), np.zeros(0, int), np.zeros(0))
     rows = np.stack([np.frombuffer(row.vector, np.float16) for row in found]).astype(np.float32)
     label = np.array([languages.index(row.lang) for row in found])
     idf = np.log((1 + len(rows)) / (1 + (rows > 0).sum(0))).astype(np.float32) + 0.1
     rows = _unit(rows * idf)
     centres = [_cluster(rows[label == k], CLUSTERS) for k in range(len(languages))]
-    return LanguageModel(languages, idf, np.vstack(centres), np.repeat(np.arange(len(languages)), [len(c) for c in centres]))
+    mixed = np.random.default_rng(5).permutation(len(rows))  # they are sorted by their vectors
+    least = np.array([_least_cosine(rows[mixed][label[mixed] == k]) for k in range(len(languages))])
+    return LanguageModel(languages, idf, np.vstack(centres), np.repeat(np.arange(len(languages)), [len(c) for c in centres]), least)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,18 +132,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            found, score = model.predict(part.column("text").to_pylist())
+            found, score, rejected = model.predict(part.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.string()), pa.array(score),
-                                              pa.array(score < LEAST_COSINE)], ["doc_id", "lang_pred", "score", "rejected"])
+                                              pa.array(rejected)], ["doc_id", "lang_pred", "score", "rejected"])
 
     return docs.select("doc_id", "text").mapInArrow(
         predicted, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows whose text is near one of the model's languages, with all their columns."""
+    """The rows whose text is near one of the model's languages, with all their columns.
+
+    If the model has none, all texts with a letter stay.
+    """
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            yield part.filter(pa.array(model.predict(part.column("text").to_pylist())[1] >= LEAST_COSINE))
+            yield part.filter(pa.array(~model.predict(part.column("text").to_pylist())[2]))
 
     return docs.mapInArrow(kept, docs.schema)

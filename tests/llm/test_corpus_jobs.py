@@ -144,6 +144,26 @@ def test_held_out_documents(spark):
     assert scores[0] > scores[1]
 
 
+def test_languages_never_learned_are_rejected(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    model = languages.fit_languages(docs.where("doc_id % 2 = 0"))
+    rnd = random.Random(4)
+    others = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+              "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+              "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+              "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心。",
+              " ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(100))]
+    assert model.predict(others)[2].all()
+    own = [r.text for r in docs.where("doc_id % 2 = 1 AND lang IS NOT NULL AND length(text) > 20").collect()]
+    assert model.predict(own)[2].mean() < 0.01
+
+
+def test_without_labels_texts_with_letters_stay(spark):
+    docs = made_up(spark, [(1, "some words", None, None), (2, "12 ...", None, None), (3, None, None, None)])
+    kept = languages.drop_unknown_languages(docs, languages.fit_languages(docs))
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_licenses_of_odd_rows(spark, odd):
     assert licenses.find_licenses(odd).count() == 0
 
