@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from carestar.llm import (languages, licenses, mixing, near_duplicates as duplicates, nearest, neural_lm, packing, repetition,
-                          token_counts, token_files)
+from carestar.llm import (languages, lexical_search, licenses, mixing, near_duplicates as duplicates, nearest, neural_lm, packing,
+                          repetition, token_counts, token_files, word_bpe)
 from carestar.session import scratch_path
 
 #: Ids that end a document in token files and in packed sequences.
@@ -81,3 +81,16 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where the pieces of every document lie in training sequences of 2048 tokens."""
     pieces = packing.pack_sequences(_documents(spark, folder), SEQUENCE_END, 2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def word_token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's word tokens, and the digest of the text decoded from them."""
+    encoded = word_bpe.decode_documents(word_bpe.encode_documents(_documents(spark, folder)))
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by its terms."""
+    return lexical_search.rank_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=10)
