@@ -2,15 +2,15 @@
 
 A byte-level BPE tokenizer first splits a text by a pattern and then merges
 every such pre-token by itself. Corpora repeat pre-tokens, hence the
-tokenizer's model runs once per distinct pre-token of a batch and numpy
-gathers the ids of all texts. The result equals encoding every text whole.
+tokenizer's model runs once per distinct pre-token of a batch, if at all, and
+numpy gathers the ids of all texts. The result equals encoding every text whole.
 """
 
 from __future__ import annotations
 
 import os
 from codecs import charmap_decode
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -20,8 +20,10 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-#: Text bytes worked on at once in a task; bounds its memory.
-SLICE_BYTES = 12 << 20
+#: Text bytes worked on at once in a task; bounds its memory. Longer texts are encoded in stretches of so many characters.
+SLICE_BYTES = 4 << 20
+#: Pre-tokens whose ids a process keeps for its next slices.
+KEPT = 1 << 17
 #: The split pattern of the 50k byte-level vocabulary.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -45,7 +47,7 @@ def _byte_letters() -> str:
     return "".join(chr(b if b in printable else 256 + others.index(b)) for b in range(256))
 
 
-_LETTERS = _byte_letters()
+BYTE_LETTERS = _byte_letters()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -66,20 +68,42 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+@lru_cache(maxsize=2)
+def _merger(folder: str | None) -> Callable[[str], tuple[int, ...]]:
+    """The ids of one pre-token, remembered for the most recent ones."""
+    merge = load_tokenizer(folder).model.tokenize
+    return lru_cache(maxsize=KEPT)(lambda piece: tuple(t.id for t in merge(charmap_decode(piece.encode(), "strict", BYTE_LETTERS)[0])))
+
+
 def encode_pieces(pieces: list[str], folder: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all pre-tokens in a row (uint32) and the number of ids of each."""
-    model = load_tokenizer(folder).model
     coded = pa.array(pieces, pa.large_string()).dictionary_encode()
-    own = [[t.id for t in model.tokenize(charmap_decode(p.encode(), "strict", _LETTERS)[0])]
-           for p in coded.dictionary.to_pylist()]
+    own = list(map(_merger(folder), coded.dictionary.to_pylist()))
     counts = np.fromiter(map(len, own), np.int64, len(own))
     ids = np.fromiter(chain.from_iterable(own), np.uint32, counts.sum())
     which = coded.indices.to_numpy(zero_copy_only=False)
     return ids[ranges((np.cumsum(counts) - counts)[which], counts[which])], counts[which]
 
 
+def pre_tokens(text: str) -> Iterator[list[str]]:
+    """The text's pre-tokens, in lists that cover about SLICE_BYTES characters each."""
+    at, reach = 0, SLICE_BYTES
+    while at < len(text):
+        stop = at + reach
+        pieces = PRE_TOKEN.findall(text, at, stop)
+        end = min(stop, len(text))
+        while pieces and stop - 2 < end < len(text):  # what lies beyond the stretch may change these
+            end -= len(pieces.pop())
+        reach = SLICE_BYTES if pieces else 2 * reach
+        at = end
+        yield pieces
+
+
 def encode_texts(texts: list[str | None], folder: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row (uint32) and the number of ids of each text; NULL counts as empty."""
+    if len(texts) == 1:
+        ids = [np.zeros(0, np.uint32), *(encode_pieces(pieces, folder)[0] for pieces in pre_tokens(texts[0] or ""))]
+        return np.concatenate(ids), np.array([sum(map(len, ids))])
     split = [PRE_TOKEN.findall(text or "") for text in texts]
     ids, counts = encode_pieces(list(chain.from_iterable(split)), folder)
     ends = np.concatenate(([0], np.cumsum(counts)))

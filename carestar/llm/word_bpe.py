@@ -1,7 +1,8 @@
 """Encoding and decoding with a lower-case word vocabulary, also of texts that no white space splits.
 
 White space always separates the vocabulary's words, so each distinct run of
-other characters is encoded once for a batch of texts. A word of great length
+other characters is encoded once for a batch of texts; Latin texts are split
+into single words, which repeat more often. A word of great length
 (a dump in base 64, a script without blanks) is cut into pieces that are
 encoded in parallel, and the pieces are joined like a tree: around each join a
 window of growing size is encoded again, until its first and last token are
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -24,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models
 
-from carestar.llm.tokens import ranges, text_slices
+from carestar.llm.tokens import BYTE_LETTERS, ranges, text_slices
 
 FILE = "word_bpe_49k.json"
 #: Text bytes worked on at once.
@@ -33,7 +35,12 @@ SLICE = 2 << 20
 PIECE = 4096
 #: Tokens on either side of a join that are encoded again at first.
 WINDOW = 4
+#: Words and their ids that a process keeps for its next slices.
+KEPT = 1 << 17
 _RUN = regex.compile(r"\S+")
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: What leaves a text to the tokenizer's own rules: letters beyond extended Latin, and whatever may be a special token.
+_NOT_PLAIN = regex.compile(r"[^\x00-\u024F]|<\|")
 
 
 class WordTokenizer:
@@ -53,6 +60,8 @@ class WordTokenizer:
         self.letters = [self.whole.id_to_token(k) or "" for k in range(size)]
         special = [token.content for token in self.whole.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special)))
+        self.encode_known = lru_cache(maxsize=KEPT)(
+            lambda piece: tuple(self.encode(piece) if piece[0] == " " else self.encode_word(charmap_decode(piece.encode(), "strict", BYTE_LETTERS)[0])))
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, words of any length included."""
@@ -102,15 +111,14 @@ def load_tokenizer(folder: str | None = None) -> WordTokenizer:
 
 def encode_texts(texts: list[str | None], folder: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row and the number of ids of each; NULL counts as empty."""
-    tokenizer = load_tokenizer(folder)
-    split = [_RUN.findall(text or "") for text in texts]
-    runs = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
-    distinct = runs.dictionary.to_pylist()
-    short = iter(tokenizer.whole.encode_batch([run for run in distinct if len(run) <= PIECE], add_special_tokens=False))
-    own = [next(short).ids if len(run) <= PIECE else tokenizer.encode(run) for run in distinct]
+    # A blank marks runs that the tokenizer still has to split.
+    split = [[" " + run for run in _RUN.findall(text)] if _NOT_PLAIN.search(text) else _WORD.findall(text.lower())
+             for text in (text or "" for text in texts)]
+    pieces = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
+    own = list(map(load_tokenizer(folder).encode_known, pieces.dictionary.to_pylist()))
     counts = np.fromiter(map(len, own), np.int64, len(own))
     ids = np.fromiter(chain.from_iterable(own), np.int32, counts.sum())
-    which = runs.indices.to_numpy(zero_copy_only=False)
+    which = pieces.indices.to_numpy(zero_copy_only=False)
     ends = np.concatenate(([0], np.cumsum(counts[which])))
     return (ids[ranges((np.cumsum(counts) - counts)[which], counts[which])],
             np.diff(ends[np.concatenate(([0], np.cumsum([len(s) for s in split], dtype=np.int64)))]))

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from carestar.llm import word_bpe
 
 #: Made up for the test: cases, white space, composed letters, strings of special tokens and parts of them.
@@ -25,6 +27,7 @@ def long_runs():
 def test_ids_equal_encoding_every_text_whole(monkeypatch):
     for piece in (4096, 64, 5):
         monkeypatch.setattr(word_bpe, "PIECE", piece)
+        word_bpe.load_tokenizer.cache_clear()
         texts = ODD_TEXTS + long_runs() + [" ".join(long_runs()[:5])]
         ids, counts = word_bpe.encode_texts(texts)
         at = 0
@@ -33,6 +36,12 @@ def test_ids_equal_encoding_every_text_whole(monkeypatch):
             at += n
 
 
+def test_every_latin_character():
+    texts = [f"A{chr(c)}B {chr(c)}'s" for c in range(0x250)]
+    ids, counts = word_bpe.encode_texts(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [whole(text) for text in texts]
+
+
 def test_documents_round_trip(spark):
     rows = [(k, text, "x") for k, text in enumerate(ODD_TEXTS)] + [(None, "no id", "x"), (1, "again", "x"), (1, "again", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
