@@ -89,7 +89,10 @@ def plan_mix(docs: DataFrame, weight: Callable[[int], float] = cycle_3_1_2, shar
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The mix itself: a row for each copy it takes, with the columns of docs; the last may be cut after a word."""
+    """The mix itself: a row for each copy it takes, with the columns of docs; the last may be cut after a word.
+
+    Texts that are NULL or without words add nothing and are left out.
+    """
     start = F.array_join(F.slice(F.regexp_extract_all(F.col("doc.text"), F.lit(r"[\x20\x09-\x0D]*" + _WORD), F.lit(0)),
                                  F.lit(1), F.col("part").cast("int")), "")
     copies = plan_mix(docs, **settings).where("size > 0").withColumn(

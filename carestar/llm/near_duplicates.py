@@ -355,6 +355,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
-    """One document of each group, with all its columns; rows that repeat it go too."""
-    kept = near_duplicates(docs, **settings).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"]))
+    """One document of each group, with all its columns; rows that repeat it go too.
+
+    Texts that are NULL or without words are like no other, so they all stay.
+    """
+    kept = near_duplicates(docs, **settings).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])

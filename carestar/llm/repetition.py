@@ -109,7 +109,7 @@ def repetition_measures(docs: DataFrame) -> DataFrame:
 
 
 def drop_repetitive(docs: DataFrame) -> DataFrame:
-    """The rows whose text the rules keep, with all their columns."""
+    """The rows whose text the rules keep, with all their columns; NULL and empty texts are too short and go."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             yield part.filter(_batch(part.column("text"))[-1])
