@@ -1,18 +1,18 @@
-"""Token ids of whole texts by a public tokenizer, merging each distinct pre-token of a batch once.
+"""Token ids of whole texts by a public tokenizer, merging each distinct pre-token once.
 
 A byte-level BPE tokenizer first splits a text by a pattern and then merges
 every such pre-token by itself. Corpora repeat pre-tokens, hence the
-tokenizer's model runs once per distinct pre-token of a batch, if at all, and
+tokenizer's model runs once per distinct pre-token that a process meets, and
 numpy gathers the ids of all texts. The result equals encoding every text whole.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,10 @@ import regex
 from tokenizers import Tokenizer
 
 #: Text bytes worked on at once in a task; bounds its memory. Longer texts are encoded in stretches of so many characters.
-SLICE_BYTES = 4 << 20
-#: Pre-tokens whose ids a process keeps for its next slices.
+SLICE_BYTES = 1 << 20
+#: What a row costs besides its text.
+ROW_BYTES = 256
+#: Above so many pieces a process forgets their ids after a slice.
 KEPT = 1 << 17
 #: The split pattern of the 50k byte-level vocabulary.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -51,10 +53,11 @@ BYTE_LETTERS = _byte_letters()
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds at most `limit` bytes of text; a longer text stands alone."""
+    """The batches cut so that each holds at most `limit` bytes of text, a row counted as ROW_BYTES more; a longer text stands alone."""
     for batch in batches:
         start = size = 0
         for row, length in enumerate(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()):
+            length += ROW_BYTES
             if size and size + length > limit:
                 yield batch.slice(start, row - start)
                 start, size = row, 0
@@ -68,21 +71,42 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+class KnownPieces(dict):
+    """Numbers of the pieces seen so far; each one's ids are found once and lie in a row with those of the others."""
+
+    def __init__(self, encode: Callable[[str], Iterable[int]]):
+        self.encode, self.ids, self.ends = encode, array("I"), array("q", [0])
+
+    def __missing__(self, piece: str) -> int:
+        self.ids.extend(self.encode(piece))
+        self.ends.append(len(self.ids))
+        self[piece] = number = len(self)
+        return number
+
+    def numbers(self, pieces: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, pieces), np.int32, len(pieces))
+
+    def gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of numbered pieces in a row (uint32) and the number of ids of each. Forgets the pieces if they are many."""
+        ends = np.array(self.ends)
+        counts = np.diff(ends)[numbers]
+        found = np.array(self.ids, np.uint32)[ranges(ends[numbers], counts)]
+        if len(self) > KEPT:
+            self.clear()
+            self.ids, self.ends = array("I"), array("q", [0])
+        return found, counts
+
+
 @lru_cache(maxsize=2)
-def _merger(folder: str | None) -> Callable[[str], tuple[int, ...]]:
-    """The ids of one pre-token, remembered for the most recent ones."""
+def _known(folder: str | None) -> KnownPieces:
     merge = load_tokenizer(folder).model.tokenize
-    return lru_cache(maxsize=KEPT)(lambda piece: tuple(t.id for t in merge(charmap_decode(piece.encode(), "strict", BYTE_LETTERS)[0])))
+    return KnownPieces(lambda piece: [t.id for t in merge(charmap_decode(piece.encode(), "strict", BYTE_LETTERS)[0])])
 
 
 def encode_pieces(pieces: list[str], folder: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all pre-tokens in a row (uint32) and the number of ids of each."""
-    coded = pa.array(pieces, pa.large_string()).dictionary_encode()
-    own = list(map(_merger(folder), coded.dictionary.to_pylist()))
-    counts = np.fromiter(map(len, own), np.int64, len(own))
-    ids = np.fromiter(chain.from_iterable(own), np.uint32, counts.sum())
-    which = coded.indices.to_numpy(zero_copy_only=False)
-    return ids[ranges((np.cumsum(counts) - counts)[which], counts[which])], counts[which]
+    known = _known(folder)
+    return known.gather(known.numbers(pieces))
 
 
 def pre_tokens(text: str) -> Iterator[list[str]]:
@@ -99,12 +123,17 @@ def pre_tokens(text: str) -> Iterator[list[str]]:
         yield pieces
 
 
+def gather_texts(known: KnownPieces, split: Iterable[Iterable[list[str]]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of texts in a row and the number of ids of each, from each one's pieces in one or more lists."""
+    numbers, sizes = [np.zeros(0, np.int32)], []
+    for lists in split:
+        before = len(numbers)
+        numbers += map(known.numbers, lists)
+        sizes.append(sum(map(len, numbers[before:])))
+    ids, counts = known.gather(np.concatenate(numbers))
+    return ids, np.diff(np.append(0, np.cumsum(counts))[np.append(0, np.cumsum(sizes, dtype=np.int64))])
+
+
 def encode_texts(texts: list[str | None], folder: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row (uint32) and the number of ids of each text; NULL counts as empty."""
-    if len(texts) == 1:
-        ids = [np.zeros(0, np.uint32), *(encode_pieces(pieces, folder)[0] for pieces in pre_tokens(texts[0] or ""))]
-        return np.concatenate(ids), np.array([sum(map(len, ids))])
-    split = [PRE_TOKEN.findall(text or "") for text in texts]
-    ids, counts = encode_pieces(list(chain.from_iterable(split)), folder)
-    ends = np.concatenate(([0], np.cumsum(counts)))
-    return ids, np.diff(ends[np.concatenate(([0], np.cumsum([len(s) for s in split], dtype=np.int64)))])
+    return gather_texts(_known(folder), (pre_tokens(text or "") for text in texts))

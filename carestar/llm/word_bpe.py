@@ -26,17 +26,15 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models
 
-from carestar.llm.tokens import BYTE_LETTERS, ranges, text_slices
+from carestar.llm.tokens import BYTE_LETTERS, KnownPieces, gather_texts, text_slices
 
 FILE = "word_bpe_49k.json"
 #: Text bytes worked on at once.
-SLICE = 2 << 20
+SLICE = 1 << 20
 #: Byte letters of a word that are encoded as one piece.
 PIECE = 4096
 #: Tokens on either side of a join that are encoded again at first.
 WINDOW = 4
-#: Words and their ids that a process keeps for its next slices.
-KEPT = 1 << 17
 _RUN = regex.compile(r"\S+")
 _WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: What leaves a text to the tokenizer's own rules: letters beyond extended Latin, and whatever may be a special token.
@@ -60,8 +58,7 @@ class WordTokenizer:
         self.letters = [self.whole.id_to_token(k) or "" for k in range(size)]
         special = [token.content for token in self.whole.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special)))
-        self.encode_known = lru_cache(maxsize=KEPT)(
-            lambda piece: tuple(self.encode(piece) if piece[0] == " " else self.encode_word(charmap_decode(piece.encode(), "strict", BYTE_LETTERS)[0])))
+        self.known = KnownPieces(self.encode_piece)
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, words of any length included."""
@@ -77,6 +74,10 @@ class WordTokenizer:
                 at = match.end()
         return ids
 
+    def encode_piece(self, piece: str) -> list[int]:
+        """Ids of a plain word, or of a run after a blank, which may be several words."""
+        return self.encode(piece) if piece[0] == " " else self.encode_word(charmap_decode(piece.encode(), "strict", BYTE_LETTERS)[0])
+
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word given in byte letters."""
         if len(word) <= PIECE:
@@ -111,17 +112,10 @@ def load_tokenizer(folder: str | None = None) -> WordTokenizer:
 
 def encode_texts(texts: list[str | None], folder: str | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row and the number of ids of each; NULL counts as empty."""
-    # A blank marks runs that the tokenizer still has to split.
-    split = [[" " + run for run in _RUN.findall(text)] if _NOT_PLAIN.search(text) else _WORD.findall(text.lower())
-             for text in (text or "" for text in texts)]
-    pieces = pa.array(chain.from_iterable(split), pa.large_string()).dictionary_encode()
-    own = list(map(load_tokenizer(folder).encode_known, pieces.dictionary.to_pylist()))
-    counts = np.fromiter(map(len, own), np.int64, len(own))
-    ids = np.fromiter(chain.from_iterable(own), np.int32, counts.sum())
-    which = pieces.indices.to_numpy(zero_copy_only=False)
-    ends = np.concatenate(([0], np.cumsum(counts[which])))
-    return (ids[ranges((np.cumsum(counts) - counts)[which], counts[which])],
-            np.diff(ends[np.concatenate(([0], np.cumsum([len(s) for s in split], dtype=np.int64)))]))
+    def split(text: str) -> list[str]:
+        return [" " + run for run in _RUN.findall(text)] if _NOT_PLAIN.search(text) else _WORD.findall(text.lower())
+
+    return gather_texts(load_tokenizer(folder).known, ([split(text or "")] for text in texts))
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -135,7 +129,7 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
         for part in text_slices(batches, SLICE):
             ids, counts = encode_texts(part.column("text").to_pylist(), tokenizer_dir)
             ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))],
                                              ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids array<int>")
