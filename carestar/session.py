@@ -64,6 +64,17 @@ def ensure_checkpoint_dir(df_or_spark) -> None:
     checkpoint_root(spark)
 
 
+def hand_over_fewer_rows(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Python functions of this session take at most so many rows at once.
+
+    Spark's own number suits short rows; as many whole texts fill the memory
+    of an executor and its Python workers. A smaller setting stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name, "10000")) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/carestar/{name}-{uuid.uuid4().hex[:12]}"

@@ -17,31 +17,36 @@ from carestar.llm.mixing import mix_documents
 from carestar.llm.near_duplicates import drop_near_duplicates
 from carestar.llm.packing import pack_sequences
 from carestar.llm.repetition import drop_repetitive
-from carestar.session import scratch_path
+from carestar.session import hand_over_fewer_rows, scratch_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are very short or mostly repeat themselves."""
+    hand_over_fewer_rows(spark)
     return drop_repetitive(docs)
 
 
 def language_identification(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in none of the languages that the labelled ones have."""
+    hand_over_fewer_rows(spark)
     return drop_unknown_languages(docs, fit_languages(docs))
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    hand_over_fewer_rows(spark)
     return drop_near_duplicates(docs)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out documents until every source has its weight."""
+    hand_over_fewer_rows(spark)
     return mix_documents(docs)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize and pack into sequences of 2048 tokens."""
+    hand_over_fewer_rows(spark)
     return pack_sequences(docs, SEQUENCE_END, 2048)
 
 
