@@ -427,14 +427,31 @@ def incremental_silver_encounters(spark: SparkSession, root: str, out_root: str
                                  landing_cutoffs(enc))
 
 
-def merge_fact_medication_admin(spark: SparkSession, root: str) -> DataFrame:
+def merge_fact_medication_admin(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Upsert administration batches (one per landing year) into a medication
     fact holding each administration once."""
     from carestar.plans.history import landing_cutoffs, merge_administrations
     s = star_of(spark, root)
     meds = read_feed(spark, root, "medications")
     return merge_administrations(spark, meds, s.dim_medication, s.dim_patient, s.encounter_measures,
-                                 scratch_path(spark, "fact_medication_admin"), landing_cutoffs(meds), DEFAULT_RUN_TS)
+                                 _output(spark, "merged_administrations", out_root), landing_cutoffs(meds), DEFAULT_RUN_TS)
+
+
+def incremental_warehouse(spark: SparkSession, root: str, out_root: str | None = None,
+                          cutoffs: list[dt.datetime] | None = None) -> DataFrame:
+    """Bring the star schema up to date with what landed since the last run, one
+    run for each cutoff (by default the last two new years and the last landing);
+    returns the medication fact with names in place of keys."""
+    from carestar.plans.history import landing_cutoffs
+    from carestar.plans.incremental import StoredWarehouse, administrations_by_name, advance_warehouse
+    feeds, out = read_feeds(spark, root), _output(spark, "current_warehouse", out_root)
+    if cutoffs is None:
+        landings = feeds.patients.select("received_at").unionAll(feeds.encounters.select("received_at")).unionAll(
+            feeds.medications.select("received_at"))
+        cutoffs = landing_cutoffs(landings)[-3:]
+    for cutoff in cutoffs:
+        advance_warehouse(spark, feeds, out, cutoff)
+    return administrations_by_name(StoredWarehouse(spark, out).tables())
 
 
 # ---- CSV feeds ---------------------------------------------------------------------

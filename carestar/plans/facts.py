@@ -60,29 +60,33 @@ def fact_encounter(silver_encounters: DataFrame, dim_patient: DataFrame,
 
 def medication_measures(silver_medications: DataFrame, encounter_ids: DataFrame,
                         start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                        distinct_encounters: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+                        distinct_encounters: bool = False, repeat: bool = True) -> DataFrame:
     """The medication fact without its patient and medication keys.
 
     Same rows as fact_medication_admin (one per administration and matching
     encounter row), with the natural patient_id and the normalized drug and
     route that med_key stands for: ``member_med_name`` and ``member_route``
     are set exactly when the row has a med_key, i.e. when both are present.
+    An encounter id joins once, with the number of its rows; ``repeat`` tells
+    whether the administration then stands in as many rows or counts as many
+    in admin_count.
     """
-    stays = encounter_ids.select(F.col("encounter_id").alias("_enc"))
-    if distinct_encounters:
-        stays = stays.distinct()
+    stays = (encounter_ids.where(F.col("encounter_id").isNotNull()).groupBy(F.col("encounter_id").alias("_enc"))
+             .agg((F.lit(1) if distinct_encounters else F.count("*")).cast("int").alias("_rows")))
+    times = F.coalesce("_rows", F.lit(1))
     name, route = normalize_lower(F.col("med_name")), normalize_lower(F.col("route"))
     member = name.isNotNull() & route.isNotNull()
-    return (lookup(silver_medications, stays, "encounter_id", "_enc", ["_enc"])
-            .select(
-                "medication_admin_id",
-                F.col("_enc").alias("encounter_id"),
-                "patient_id",
-                F.when(member, name).alias("member_med_name"),
-                F.when(member, route).alias("member_route"),
-                date_key(lenient_date(F.col("admin_timestamp")), start, end).alias("admin_date_key"),
-                "dose", "route",
-                F.lit(1).cast("int").alias("admin_count"), *carry))
+    found = lookup(silver_medications, stays, "encounter_id", "_enc", ["_enc", "_rows"]).select(
+        "medication_admin_id",
+        F.col("_enc").alias("encounter_id"),
+        "patient_id",
+        F.when(member, name).alias("member_med_name"),
+        F.when(member, route).alias("member_route"),
+        date_key(lenient_date(F.col("admin_timestamp")), start, end).alias("admin_date_key"),
+        "dose", "route", times.alias("admin_count"))
+    if not repeat or distinct_encounters:
+        return found
+    return found.withColumn("admin_count", F.explode(F.array_repeat(F.lit(1), F.col("admin_count"))))
 
 
 FACT_MEDICATION_COLUMNS = ["medication_admin_id", "encounter_id", "patient_key", "med_key",
@@ -90,22 +94,21 @@ FACT_MEDICATION_COLUMNS = ["medication_admin_id", "encounter_id", "patient_key",
 
 
 def fact_medication_admin(silver_medications: DataFrame, dim_medication: DataFrame,
-                          dim_patient: DataFrame, fact_encounter: DataFrame,
+                          dim_patient: DataFrame, encounters: DataFrame,
                           start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
-                          distinct_encounters: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per administration and matching encounter fact row.
+                          distinct_encounters: bool = False) -> DataFrame:
+    """One row per administration and matching row of encounters, which are those of the encounter fact.
 
     A repeated encounter id repeats the administration (unless
     ``distinct_encounters``); no match gives one row with encounter_id NULL.
     The patient comes from the administration itself. The medication key
     matches the normalized (name, route) pair; the date key is the date of
-    admin_timestamp as written, ignoring any zone. ``carry`` names further
-    silver columns to keep.
+    admin_timestamp as written, ignoring any zone.
     """
-    m = medication_measures(silver_medications, fact_encounter, start, end, distinct_encounters, carry)
+    m = medication_measures(silver_medications, encounters, start, end, distinct_encounters)
     meds = dim_medication.select(F.col("med_name").alias("_mn"), F.col("route").alias("_mr"),
                                  F.col("medication_key").alias("med_key"))
     return (lookup(m, dim_patient, "patient_id", "patient_id", ["patient_key"])
             .join(meds, (F.col("member_med_name") == F.col("_mn")) & (F.col("member_route") == F.col("_mr")),
                   "left")
-            .select(*FACT_MEDICATION_COLUMNS, *carry))
+            .select(*FACT_MEDICATION_COLUMNS))

@@ -4,21 +4,21 @@ Merges are expressed as set operations: the stored rows and a new batch are
 unioned and the surviving row of each key is picked with an aggregate
 (``max_by`` on the landing time), which combines partially on every executor
 before the shuffle. The choice depends only on the rows, never on batch
-order, so re-applying a batch changes nothing.
+order, so re-applying a batch changes nothing. A merge writes its batch alone;
+the choice is made on reading.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from carestar import schemas
 from carestar.plans import facts
 from carestar.plans.silver import silver_encounters, silver_medications, silver_patients
 from carestar.session import ensure_checkpoint_dir
-from carestar.sources.versioned import VersionedTable
+from carestar.sources.batches import finished_batches, newest_rows, read_batches, write_batch
 
 CURRENT_PATIENT_COLUMNS = ["patient_id", "first_name", "last_name", "dob", "gender", "zip",
                            "received_at"]
@@ -61,27 +61,26 @@ def landing_cutoffs(df: DataFrame, column: str = "received_at") -> list[dt.datet
     return [dt.datetime(y, 1, 1, tzinfo=dt.timezone.utc) for y in range(lo.year + 1, hi.year + 1)] + [hi]
 
 
-def _merge_batches(table: VersionedTable, rows: DataFrame, key: str, cutoffs: list[dt.datetime],
-                   build: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+def _merge_batches(spark: SparkSession, rows: DataFrame, root: str, schema: T.StructType, key: str,
+                   cutoffs: list[dt.datetime]) -> DataFrame:
     """Merge rows into a table of the latest row per key, one batch for each span of landing time
-    that ends at a cutoff. ``build`` turns a batch into rows of the table.
+    that ends at a cutoff.
 
-    The merge picks by landing time alone, so batches may come in any order,
-    older ones too. A batch that a commit has taken already, told by the
-    count and hash sum of its rows, is not merged again.
+    Batches may come in any order, older ones too. A batch is named by the
+    count and hash sum of its rows, so one that was merged already is not
+    written again.
     """
-    landed, after = F.unix_micros("received_at"), None
-    for cutoff in sorted(map(_micros, cutoffs)):
-        batch = rows.where(landed <= cutoff)
-        if after is not None:
-            batch = batch.where(landed > after)
-        after = cutoff
-        n, total = batch.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-        fingerprint = f"{n}:{total}"
-        if n and not table.has_batch(fingerprint):
-            table.commit(upsert_latest(table.current(), build(batch), key), batch=fingerprint)
-    current = table.current()
-    return build(rows).limit(0) if current is None else current
+    ends = sorted(set(map(_micros, cutoffs)))
+    landed = F.unix_micros("received_at")
+    span = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end < landed)) if ends else F.lit(0)
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    found = rows.where(span < len(ends)).groupBy(span.alias("span")).agg(F.count("*").alias("n"), digest.alias("digest"))
+    merged = finished_batches(spark, root)
+    for batch in sorted(found.collect()):  # one row for each cutoff
+        name = f"{batch.n}_{batch.digest}"
+        if name not in merged:
+            write_batch(latest_per_key(rows.where(span == batch.span), key).select(*schema.fieldNames()), root, name)
+    return latest_per_key(read_batches(spark, root, schema).drop("batch"), key).select(*schema.fieldNames())
 
 
 def apply_patient_batches(spark: SparkSession, patients: DataFrame, table_root: str,
@@ -89,11 +88,10 @@ def apply_patient_batches(spark: SparkSession, patients: DataFrame, table_root:
     """Merge the patient feed into the current-patient table batch by batch.
 
     Batches may come in any order; running again after a stop continues with
-    those that no commit has taken.
+    those that are not merged yet.
     """
-    table = VersionedTable(spark, table_root, schemas.CURRENT_PATIENTS)
     cleaned = silver_patients(patients, run_ts).select(*CURRENT_PATIENT_COLUMNS)
-    return _merge_batches(table, cleaned, "patient_id", cutoffs)
+    return _merge_batches(spark, cleaned, table_root, schemas.CURRENT_PATIENTS, "patient_id", cutoffs)
 
 
 def append_encounter_runs(spark: SparkSession, encounters: DataFrame, table_root: str,
@@ -101,32 +99,20 @@ def append_encounter_runs(spark: SparkSession, encounters: DataFrame, table_root
     """Append newly landed encounter rows to silver encounters, run by run.
 
     Each run cleans the rows landed after the stored mark and up to its
-    cutoff, writes them as its own part of the table, and then records its
-    mark (the greatest landing time it took) in the commit log. A run that
-    stops before its commit is redone in full, so no row is lost or doubled.
+    cutoff and writes them as a batch named by its own mark, the greatest
+    landing time it took. A run that stops midway is redone in full, so no row
+    is lost or doubled.
     """
-    runs_root = table_root.rstrip("/")
-    log = VersionedTable(spark, f"{runs_root}/_runs", schemas.SILVER_ENCOUNTERS)
     landed = F.unix_micros("received_at")
     for cutoff in map(_micros, cutoffs):
-        _, mark = log.head()
+        mark = max(map(int, finished_batches(spark, table_root)), default=None)
         taken = encounters.where(landed <= cutoff)
         if mark is not None:
             taken = taken.where(landed > mark)
         greatest = taken.agg(F.max(landed)).first()[0]
         if greatest is not None:
-            log.commit(silver_encounters(taken, dt.datetime.now(dt.timezone.utc)), greatest)
-    return read_appended(spark, runs_root)
-
-
-def read_appended(spark: SparkSession, runs_root: str) -> DataFrame:
-    """All committed runs of an appended table."""
-    log = VersionedTable(spark, f"{runs_root}/_runs", schemas.SILVER_ENCOUNTERS)
-    version, _ = log.head()
-    paths = [log.version_path(v) for v in range(1, version + 1)]
-    if not paths:
-        return spark.createDataFrame([], schemas.SILVER_ENCOUNTERS)
-    return spark.read.schema(schemas.SILVER_ENCOUNTERS).parquet(*paths)
+            write_batch(silver_encounters(taken, dt.datetime.now(dt.timezone.utc)), table_root, greatest)
+    return read_batches(spark, table_root, schemas.SILVER_ENCOUNTERS).drop("batch")
 
 
 def scd2_versions(observations: DataFrame) -> DataFrame:
@@ -177,49 +163,36 @@ def merge_scd2(spark: SparkSession, silver: DataFrame, table_root: str) -> DataF
     """Keep the patient history across runs.
 
     Two tables are stored: the distinct deliveries and the versions. A run
-    derives anew the versions of patients with a delivery not seen before, so
-    a rerun on the same input writes nothing and late deliveries land in their
-    place in time. Versions are committed first: a run that stops between the
-    two commits is repaired by running again.
+    adds the deliveries not seen before and derives anew the versions of their
+    patients alone, so a rerun on the same input writes nothing and late
+    deliveries land in their place in time. Versions are written first: a run
+    that stops between the two is repaired by running again.
     """
-    root = table_root.rstrip("/")
-    seen = VersionedTable(spark, f"{root}/observations", schemas.PATIENT_OBSERVATIONS)
-    history = VersionedTable(spark, f"{root}/versions", schemas.PATIENT_VERSIONS)
-    known, versions, new = seen.current(), history.current(), patient_observations(silver)
-    if known is not None:
-        ensure_checkpoint_dir(spark)
-        new = new.subtract(known).checkpoint()
-        if new.isEmpty():
-            return versions
-        changed = new.select("patient_id").distinct()
-        merged = known.unionByName(new)
-        derived = scd2_versions(merged.join(changed, "patient_id", "left_semi")).unionByName(
-            versions.join(changed, "patient_id", "left_anti"))
-    else:
-        merged, derived = new, scd2_versions(new)
-    stored = history.commit(derived)
-    seen.commit(merged)
-    return stored
+    ensure_checkpoint_dir(spark)
+    seen, history = f"{table_root}/observations", f"{table_root}/versions"
+    done = finished_batches(spark, seen)
+    known = read_batches(spark, seen, schemas.PATIENT_OBSERVATIONS).drop("batch")
+    new = patient_observations(silver).subtract(known).checkpoint()
+    if not new.isEmpty():
+        changed, number = new.select("patient_id").distinct(), str(len(done) + 1)
+        write_batch(scd2_versions(known.join(changed, "patient_id", "left_semi").unionByName(new)), history, number)
+        write_batch(new, seen, number)
+        done.add(number)
+    versions = read_batches(spark, history, schemas.PATIENT_VERSIONS, done)
+    return newest_rows(versions, "patient_id").select(*schemas.PATIENT_VERSIONS.fieldNames())
 
 
 def merge_administrations(spark: SparkSession, medications: DataFrame, dim_medication: DataFrame,
                           dim_patient: DataFrame, encounters: DataFrame, table_root: str,
                           cutoffs: list[dt.datetime], run_ts) -> DataFrame:
-    """Merge the medication feed batch by batch into a stored fact that holds
-    each administration once, from its copy that landed last.
+    """Merge the medication feed batch by batch into a stored table that holds
+    each administration once, from its copy that landed last, and return its fact.
 
     Columns are those of fact_medication_admin. Batches may come in any order;
     one that was merged already changes nothing, so a stopped merge simply runs
-    again. The fact keeps the keys of the dimensions given: start a new one
-    when those are numbered anew.
+    again. The table keeps natural ids and the keys are looked up on reading,
+    so dimensions may be numbered anew between runs.
     """
-    ensure_checkpoint_dir(spark)
-    stays = encounters.select("encounter_id").distinct().checkpoint()  # every batch looks them up
-
-    def fact_rows(batch: DataFrame) -> DataFrame:
-        return facts.fact_medication_admin(silver_medications(batch, run_ts), dim_medication, dim_patient, stays,
-                                           carry=("received_at",))
-
-    table = VersionedTable(spark, table_root, schemas.MERGED_MEDICATION_ADMIN)
-    merged = _merge_batches(table, medications, "medication_admin_id", cutoffs, fact_rows)
-    return merged.select(*facts.FACT_MEDICATION_COLUMNS)
+    merged = _merge_batches(spark, medications, table_root, schemas.feed_schema("medications"), "medication_admin_id", cutoffs)
+    return facts.fact_medication_admin(silver_medications(merged, run_ts), dim_medication, dim_patient, encounters,
+                                       distinct_encounters=True)

@@ -148,7 +148,7 @@ def patient_utilization(fact_encounter: DataFrame, fact_medication_admin: DataFr
                   money_sum("total_cost").alias("total_cost"),
                   F.min("admit_date_key").alias("_first"), F.max("admit_date_key").alias("_last")))
     given = (fact_medication_admin.where(F.col(key).isNotNull()).groupBy(key)
-             .agg(F.count(F.lit(1)).alias("administrations")))
+             .agg(F.sum("admin_count").alias("administrations")))
     cal = F.broadcast(dim_time.select("date_key", "date"))
     both = stays.join(given, key, "full")
     names = dim_patient.select(key, F.col("patient_id").alias("_pid"))
@@ -269,7 +269,7 @@ def medication_usage_by_month(fact_medication_admin: DataFrame, dim_medication:
     cal = F.broadcast(dim_time.select(F.col("date_key").alias("admin_date_key"), "year", "month"))
     return (fm.join(cal, "admin_date_key", "inner")
             .groupBy("med_name", "route", "year", "month")
-            .agg(F.count(F.lit(1)).alias("administrations"),
+            .agg(F.sum("admin_count").alias("administrations"),
                  F.countDistinct("medication_admin_id").alias("distinct_administrations"),
                  F.countDistinct("encounter_id").alias("encounters")))
 

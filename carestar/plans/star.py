@@ -88,10 +88,9 @@ class Star:
 
     @cached_property
     def medication_measures(self) -> DataFrame:
-        """fact_medication_admin without patient and medication keys."""
-        return facts.medication_measures(self.silver_medications,
-                                         self.silver_encounters.select("encounter_id"),
-                                         self.start, self.end)
+        """fact_medication_admin without patient and medication keys, its repeated rows added up in admin_count."""
+        return facts.medication_measures(self.silver_medications, self.silver_encounters,
+                                         self.start, self.end, repeat=False)
 
     @cached_property
     def dim_medication(self) -> DataFrame:
@@ -109,7 +108,7 @@ class Star:
     @cached_property
     def fact_medication_admin(self) -> DataFrame:
         return facts.fact_medication_admin(self.silver_medications, self.dim_medication,
-                                           self.dim_patient, self.fact_encounter,
+                                           self.dim_patient, self.silver_encounters,
                                            self.start, self.end)
 
     def tables(self) -> dict[str, DataFrame]:

@@ -81,7 +81,6 @@ PATIENT_OBSERVATIONS = _struct([("patient_id", S), ("received_at", TS), ("gender
 PATIENT_VERSIONS = _struct([
     ("patient_id", S), ("version", I), ("gender", S), ("dob", D), ("zip", S),
     ("valid_from", TS), ("valid_to", TS), ("is_current", B)])
-MERGED_MEDICATION_ADMIN = T.StructType([*FACT_MEDICATION_ADMIN.fields, T.StructField("received_at", TS, True)])
 
 # The ten warehouse tables, in build order, with their column definitions.
 WAREHOUSE_TABLES = {

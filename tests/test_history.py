@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carestar.plans import history
 from carestar.plans.silver import silver_encounters, silver_patients
+from carestar.sources.batches import finished_batches
 from carestar.sources.feeds import read_feed
 from conftest import data_dir
 
@@ -157,6 +158,6 @@ def test_merged_administrations_resume_and_add_nothing_twice(spark):
     merge(cutoffs[:1])  # a first job stops here
     got = merge(cutoffs)
     assert got.count() == meds.select("medication_admin_id").distinct().count()
-    before = history.VersionedTable(spark, root, got.schema).head()
+    before = finished_batches(spark, root)
     assert rows(merge(cutoffs), got.columns) == rows(got, got.columns)
-    assert history.VersionedTable(spark, root, got.schema).head() == before
+    assert finished_batches(spark, root) == before and len(before) == 2

@@ -16,6 +16,7 @@ def files_below(folder):
 
 
 @pytest.mark.parametrize("job", [jobs.scd2_dim_patient, jobs.upsert_silver_patients, jobs.incremental_silver_encounters,
+                                 jobs.merge_fact_medication_admin,
                                  jobs.stream_late_administrations, jobs.stream_patient_upserts])
 def test_second_call_adds_nothing(spark, job):
     out = tempfile.mkdtemp(prefix="lasting-")
