@@ -4,7 +4,9 @@ The notices' word triples are winnowed: of every two neighbours the one with
 the smaller hash is kept, so any four words that a text shares with a notice
 hit the inverted index of what was kept. Hits on about the same diagonal
 propose a place; an alignment inside a narrow band around it then tells which
-of the notice's words are there and where they begin and end.
+of the notice's words are there and where they begin and end. Pieces of one
+notice that follow each other, say around a page header, are chained. The words that
+tell a notice from its relatives must be among those found.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ from carestar.llm.tokens import text_slices
 
 #: Words by which a text may run ahead of or behind a notice.
 BAND = 4
+#: Words that an alignment must match to be part of a chain, and words that may stand between two parts.
+LEAST_PART, GAP = 4, 100
+#: "Not licensed under ..." names no license.
+NEGATIONS, GRANTS = {b"not", b"never"}, {b"licensed", b"released"}
 #: Share of a notice's words that must match.
 LEAST_COVERAGE = 0.75
 MATCHES = "license string, coverage double, matched_words int, start int, end int, matched_text string"
@@ -44,19 +50,22 @@ def _triples(words: list[bytes]) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _index() -> tuple[list[list[bytes]], np.ndarray, list[list[tuple[int, int]]]]:
-    """Words of every notice; the kept hashes in ascending order; where each occurs (notice, word)."""
-    notices, places = [_words(text.encode()) for _, text in NOTICES], {}
+def _index() -> tuple[list[list[bytes]], list[list[int]], np.ndarray, list[list[tuple[int, int]]]]:
+    """Words of every notice; places of each of its telling words as bits; the kept hashes in ascending order; where
+    each occurs (notice, word)."""
+    notices, places = [_words(text.encode()) for _, text, _ in NOTICES], {}
+    telling = [[sum(1 << i for i, word in enumerate(words) if word == own) for own in _words(marks.encode())]
+               for words, (_, _, marks) in zip(notices, NOTICES)]
     for k, words in enumerate(notices):
         hashes = _triples(words)
         for at in sorted({min((i, i + 1), key=lambda j: hashes[j]) for i in range(len(hashes) - 1)} or {0}):
             places.setdefault(int(hashes[at]), []).append((k, at))
     kept = sorted(places)
-    return notices, np.array(kept, np.uint64), [places[h] for h in kept]
+    return notices, telling, np.array(kept, np.uint64), [places[h] for h in kept]
 
 
 def align(notice: list[bytes], words: list[bytes], shift: int) -> tuple[int, int, int]:
-    """Best local alignment with words near notice[i] = words[i + shift]: matched words, first and last one in the text."""
+    """Best local alignment with words near notice[i] = words[i + shift]: matched notice words as bits, first and last one in the text."""
     best = (0, 0, 0, 0)
     row: dict[int, tuple[int, int, int, int]] = {}
     for i, word in enumerate(notice):
@@ -64,7 +73,7 @@ def align(notice: list[bytes], words: list[bytes], shift: int) -> tuple[int, int
         for j in range(max(0, i + shift - BAND), min(len(words), i + shift + BAND + 1)):
             score, matched, first, end = last.get(j - 1, (0, 0, j, j))
             if word == words[j]:
-                here = (score + 2, matched + 1, first if matched else j, j)
+                here = (score + 2, matched | 1 << i, first if matched else j, j)
             else:
                 here = max((score - 1, matched, first, end), *((s - 1, m, f, e) for s, m, f, e in (
                     last.get(j, (0, 0, j, j)), row.get(j - 1, (0, 0, j, j)))))
@@ -74,11 +83,26 @@ def align(notice: list[bytes], words: list[bytes], shift: int) -> tuple[int, int
     return best[1:]
 
 
+def chain(parts: set[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Parts of one notice (first and last word in the text, matched bits), those that continue an earlier one joined to it."""
+    chains: list[tuple[int, int, int]] = []
+    for first, last, matched in sorted(parts):
+        lowest = (matched & -matched).bit_length()
+        for k in range(len(chains) - 1, max(-1, len(chains) - 5), -1):
+            begin, end, before = chains[k]
+            if end < first <= end + GAP and lowest > before.bit_length() - BAND and (matched & ~before).bit_count() >= LEAST_PART:
+                chains[k] = (begin, last, before | matched)
+                break
+        else:
+            chains.append((first, last, matched))
+    return chains
+
+
 def scan(text: str | None) -> list[dict]:
     """MATCHES of one text, in order; of notices that overlap the one with most matched words."""
     raw = (text or "").encode()
     words = _words(raw)
-    notices, kept, places = _index()
+    notices, telling, kept, places = _index()
     if len(words) < 3:
         return []
     hashes = _triples(words)
@@ -86,12 +110,18 @@ def scan(text: str | None) -> list[dict]:
     hits = np.nonzero(kept[slots] == hashes)[0]
     if not len(hits):
         return []
-    candidates = sorted({(k, (int(j) - i) // BAND) for j in hits for k, i in places[slots[j]]})
-    found = set()
-    for k, near in candidates:
+    parts: dict[int, set[tuple[int, int, int]]] = {}
+    for k, near in sorted({(k, (int(j) - i) // BAND) for j in hits for k, i in places[slots[j]]}):
         matched, first, last = align(notices[k], words, near * BAND + BAND // 2)
-        if matched >= LEAST_COVERAGE * len(notices[k]):
-            found.add((matched, -first, last, matched / len(notices[k]), NOTICES[k][0]))
+        if matched.bit_count() >= min(LEAST_PART, len(notices[k]) - 1):
+            parts.setdefault(k, set()).add((first, last, matched))
+    found = set()
+    for k, own in parts.items():
+        for first, last, bits in chain(own):
+            matched = bits.bit_count()
+            denied = any(words[j] in NEGATIONS and words[j + 1] in GRANTS for j in range(max(0, first - 2), last))
+            if matched >= LEAST_COVERAGE * len(notices[k]) and all(bits & place for place in telling[k]) and not denied:
+                found.add((matched, -first, last, matched / len(notices[k]), NOTICES[k][0]))
     spans = [m.span() for m in _WORD.finditer(raw) if m.group().translate(None, _PUNCTUATION)]
     taken, matches = [], []
     for matched, first, last, coverage, license_ in sorted(found, reverse=True):
