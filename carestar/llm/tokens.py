@@ -25,7 +25,7 @@ SLICE_BYTES = 1 << 20
 #: What a row costs besides its text.
 ROW_BYTES = 256
 #: Above so many pieces a process forgets their ids after a slice.
-KEPT = 1 << 17
+KEPT = 1 << 18
 #: The split pattern of the 50k byte-level vocabulary.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
