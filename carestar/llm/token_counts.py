@@ -2,9 +2,9 @@
 
 Each document keeps a segment tree over its pre-tokens: a leaf holds the
 characters and tokens of a short run of pre-tokens, an inner node the sums
-below it. An edit finds its leaves by descending the sums, splits and merges
-again only those leaves and what borders on them, and corrects the sums on
-their paths. Pre-tokens further away cannot change: the split pattern looks
+below it. All edits of a text are applied in one pass: each finds its leaves
+by descending the sums, only those leaves and what borders on them are split
+and merged again, and the sums on their paths are corrected. Pre-tokens further away cannot change: the split pattern looks
 at most two characters past a pre-token's end, and from any common boundary on
 it splits old and new text alike.
 """
@@ -60,38 +60,58 @@ class TokenTree:
                 node += 1
         return node, start
 
-    def set_leaf(self, node: int, chars: int, tokens: int) -> None:
-        change = np.array([chars, tokens], np.int32) - self.nodes[node]
-        while node:
-            self.nodes[node] += change
-            node //= 2
-
-    def edit(self, text: str, start: int, end: int, new: str, tokenizer_dir: str | None = None) -> tuple[str, int]:
-        """Replace text[start:end]; returns the new text and how many pre-tokens were encoded for it."""
-        edited = text[:start] + new + text[end:]
+    def set_leaves(self, leaves: list[int], sums: np.ndarray) -> None:
+        """Replace leaves and correct the sums above them."""
+        self.nodes[leaves] = sums
+        nodes = np.unique(np.array(leaves, np.int64) // 2)
+        while len(nodes) and nodes[-1]:
+            self.nodes[nodes] = self.nodes[2 * nodes] + self.nodes[2 * nodes + 1]
+            nodes = np.unique(nodes // 2)
+
+    def edit(self, text: str, edits: list[tuple[int, int, str]], tokenizer_dir: str | None = None) -> tuple[str, int]:
+        """Replace text[start:end] by new for each (start, end, new) at once; they don't overlap.
+
+        Returns the new text and how many pre-tokens were encoded for it.
+        """
+        edits, parts, at = sorted(edits, key=lambda e: e[:2]), [], 0
+        for start, end, new in edits:
+            parts += text[at:start], new
+            at = end
+        edited = "".join(parts) + text[at:]
+        pieces, ends, firsts, emptied = [], [0], [], []
+        chars, shift, k = [], 0, 0
         if not text:
-            pieces = PRE_TOKEN.findall(edited)
-            self.set_leaf(len(self.nodes) // 2, len(edited), int(encode_pieces(pieces, tokenizer_dir)[1].sum()))
-            return edited, len(pieces)
-        first, begin = self.leaf_at(max(0, start - CONTEXT))
-        last, behind = self.leaf_at(end)
-        behind += int(self.nodes[last, 0])
-        shift, pieces, at = len(new) - (end - start), [], begin
-        for match in PRE_TOKEN.finditer(edited, begin):
-            while behind < len(text) and at > behind + shift:  # that boundary has gone: take the next leaf too
-                last += 1
-                behind += int(self.nodes[last, 0])
-            if at == behind + shift:
-                break
-            pieces.append(match.group())
-            at = match.end()
-        while at > behind + shift:
-            last += 1
-            behind += int(self.nodes[last, 0])
-        for node in range(first + 1, last + 1):
-            if self.nodes[node, 0]:
-                self.set_leaf(node, 0, 0)
-        self.set_leaf(first, at - begin, int(encode_pieces(pieces, tokenizer_dir)[1].sum()) if pieces else 0)
+            pieces, k = PRE_TOKEN.findall(edited), len(edits)
+            firsts, chars, ends = [len(self.nodes) // 2], [len(edited)], [0, len(pieces)]
+        while k < len(edits):
+            first, begin = self.leaf_at(max(0, edits[k][0] - CONTEXT))
+            last, behind = first, begin + int(self.nodes[first, 0])
+            at = begin = begin + shift
+            matches = PRE_TOKEN.finditer(edited, at)
+            while True:
+                while k < len(edits) and edits[k][0] - CONTEXT < behind:  # it may change these leaves
+                    start, end, new = edits[k]
+                    shift += len(new) - (end - start)
+                    if end >= behind:
+                        last, behind = self.leaf_at(end)
+                        behind += int(self.nodes[last, 0])
+                    k += 1
+                if at == behind + shift:
+                    break
+                if at > behind + shift:  # that boundary has gone: take the next leaf too
+                    last += 1
+                    behind += int(self.nodes[last, 0])
+                else:
+                    match = next(matches)
+                    pieces.append(match.group())
+                    at = match.end()
+            firsts.append(first)
+            chars.append(at - begin)
+            ends.append(len(pieces))
+            emptied += range(first + 1, last + 1)
+        counts = encode_pieces(pieces, tokenizer_dir)[1] if pieces else np.zeros(0, np.int64)
+        tokens = np.diff(np.append(0, np.cumsum(counts))[ends])
+        self.set_leaves(firsts + emptied, np.concatenate([np.stack([chars, tokens], 1), np.zeros((len(emptied), 2), np.int64)]))
         return edited, len(pieces)
 
 
@@ -122,7 +142,8 @@ def apply_edits(trees: DataFrame, edits: Column | Callable[[str | None], list[di
     """token_trees after edits: the new text, n_tokens and tree, with n_tokens_before and n_encoded.
 
     `edits` holds each document's edits, array<struct<start, end, text>> in
-    characters of the old text, not overlapping; NULL means none. It may also
+    characters of the old text, not overlapping; NULL means none, and
+    insertions at one place keep their order. It may also
     be a function that finds them in a text. n_encoded counts the pre-tokens
     that had to be encoded again.
     """
@@ -136,10 +157,7 @@ def apply_edits(trees: DataFrame, edits: Column | Callable[[str | None], list[di
                 total, own = 0, find(text) if find else own
                 if own:
                     tree = TokenTree(np.frombuffer(nodes, np.int32).reshape(-1, 2).copy())
-                    text = text or ""
-                    for e in sorted(own, key=lambda e: -e["start"]):  # from the end, so that positions before stay right
-                        text, n = tree.edit(text, e["start"], e["end"], e["text"] or "", tokenizer_dir)
-                        total += n
+                    text, total = tree.edit(text or "", [(e["start"], e["end"], e["text"] or "") for e in own], tokenizer_dir)
                     before, nodes = tree.tokens, tree.nodes.tobytes()
                 for column, value in zip((texts, tokens, trees_, encoded), (text, before, nodes, total)):
                     column.append(value)
