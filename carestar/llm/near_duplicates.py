@@ -42,7 +42,11 @@ SAMPLE = 8192
 #: Hash values that tell which texts a join needs; documents beyond these only make it read more.
 SLOTS = 1 << 20
 #: Pairs that the exact join looks at in one go.
-AT_ONCE = 1 << 22
+AT_ONCE = 1 << 20
+#: Documents with one shingle that are paired where they meet. More are dealt out in blocks, each two of which are a piece of work.
+FEW, DEALT = 256, 2048
+#: Parity bytes by which documents of such blocks are compared; `parities` has at least as many.
+SHORT = 128
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _MIX = np.random.default_rng(11).integers(1, 1 << 32, (2, VALUES, 1), dtype=np.uint32) | np.uint32(1)
@@ -69,8 +73,8 @@ def signature(shingle_set: np.ndarray) -> np.ndarray:
 
 
 def parities(shingle_set: np.ndarray) -> bytes:
-    """For each value of some bits of the hash, whether an odd number of shingles has it; one to two values a shingle."""
-    values = 1 << max(6, len(shingle_set).bit_length())
+    """For each value of some bits of the hash, whether an odd number of shingles has it; one value a shingle or more."""
+    values = 1 << max(10, len(shingle_set).bit_length())
     at = (shingle_set >> np.uint64(20)) & np.uint64(values - 1)
     return np.packbits((np.bincount(at.astype(np.int64), minlength=values) & 1).astype(np.uint8)).tobytes()
 
@@ -254,17 +258,26 @@ def rarest(shingle_set: np.ndarray, common: np.ndarray, counts: np.ndarray, perc
     return shingle_set[np.argsort(seen, kind="stable")[:len(shingle_set) + 1 + -percent * len(shingle_set) // 100]]
 
 
-def sharing_pairs(shingle: np.ndarray, node: np.ndarray, label: np.ndarray, size: np.ndarray, rest: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs of nodes with different labels that share a shingle and can be similar if it is the first they share.
+def short_parities(found: list[bytes]) -> np.ndarray:
+    """The parities of each set folded to SHORT bytes, as a row of integers."""
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint64).reshape(-1, SHORT // 8)) for p in found])
+
+
+def sharing_pairs(group: np.ndarray, node: np.ndarray, label: np.ndarray, size: np.ndarray, rest: np.ndarray, percent: int,
+                  block: np.ndarray | None = None, short: np.ndarray | None = None) -> np.ndarray:
+    """Pairs of nodes of one group with different labels that can be similar if the group's shingle is the first they share.
 
     size counts a node's shingles and rest those from this one on. The intersection is no larger than
-    either rest, which bounds the size of a partner.
+    either rest, which bounds the size of a partner. Of a group in two blocks, the first with the smaller
+    sizes, only pairs across them are looked at. Pairs whose short parities differ too much are left out.
     """
-    order = np.lexsort((size, shingle))
-    shingle, node, label, size, rest = (x[order] for x in (shingle, node, label, size, rest))
+    block = np.zeros(len(group), np.int64) if block is None else block
+    order = np.lexsort((size, block, group))
+    group, node, label, size, rest, block = (x[order] for x in (group, node, label, size, rest, block))
+    short = None if short is None else short[order]
     most = rest * (100 + percent) // percent - size
-    starts = np.append(0, np.nonzero(np.diff(shingle))[0] + 1)
-    stops = np.append(starts[1:], len(shingle))
+    starts = np.append(0, np.nonzero(np.diff(group))[0] + 1)
+    stops = np.append(starts[1:], len(group))
     mixed = np.minimum.reduceat(label, starts) != np.maximum.reduceat(label, starts)
     found = [np.zeros((0, 2), np.int64)]
     for start, stop in zip(starts[mixed], stops[mixed]):
@@ -272,14 +285,63 @@ def sharing_pairs(shingle: np.ndarray, node: np.ndarray, label: np.ndarray, size
         large = which == members.argmax()  # the largest component meets the others' rows only
         rows = np.nonzero(~large)[0] + start
         low = start + np.searchsorted(size[start:stop], -(-percent * size[rows] // 100))
-        high = np.maximum(low, start + np.searchsorted(size[start:stop], most[rows], "right"))
+        high = start + np.searchsorted(size[start:stop], most[rows], "right")
+        edge = start + np.searchsorted(block[start:stop], block[stop - 1])
+        if edge > start:
+            low, high = np.where(rows < edge, np.maximum(low, edge), low), np.where(rows < edge, high, np.minimum(high, edge))
+        high = np.maximum(low, high)
         ends = np.cumsum(high - low)
         cuts = np.unique(np.append(np.searchsorted(ends, np.arange(AT_ONCE, ends[-1], AT_ONCE)), [0, len(rows)]))
         for a, b in zip(cuts, cuts[1:]):
             x, y = np.repeat(rows[a:b], (high - low)[a:b]), ranges(low[a:b], (high - low)[a:b])
             fit = (size[x] <= most[y]) & (label[x] != label[y])
-            found.append(np.unique(np.sort(np.stack([node[x[fit]], node[y[fit]]], 1), axis=1), axis=0))
-    return np.unique(np.concatenate(found), axis=0)
+            x, y = x[fit], y[fit]
+            if short is not None:
+                differ = sum(np.bitwise_count(column[x] ^ column[y]).astype(np.int64) for column in short.T)
+                fit = (100 + percent) * differ <= (100 - percent) * (size[x] + size[y])
+                x, y = x[fit], y[fit]
+            found.append(np.sort(np.stack([node[x], node[y]], 1), axis=1))
+    return distinct_pairs(np.concatenate(found))
+
+
+def distinct_pairs(pairs: np.ndarray) -> np.ndarray:
+    """Each row of two numbers once."""
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    return pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(1))[:len(pairs)]]
+
+
+def _pairs_of_blocks(percent: int):
+    """Pairs within each cell, that is, between two blocks of a shingle's documents or inside its only one."""
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, short = [], []
+        for batch in batches:
+            if batch.num_rows:
+                short.append(short_parities(batch.column("parities").to_pylist()))
+                kept.append(batch.drop_columns(["parities"]))
+        if kept:
+            rows = pa.Table.from_batches(kept)
+            cells = np.unique(np.stack([rows[c].to_numpy() for c in ("shingle", "low", "high")], 1), axis=0, return_inverse=True)[1].ravel()
+            pairs = sharing_pairs(cells, *(rows[c].to_numpy() for c in ("node", "label", "size", "rest")), percent,
+                                  rows["block"].to_numpy(), np.concatenate(short))
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return paired
+
+
+def block_pairs(rows: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) among documents that share a frequent shingle, every two blocks of them in a task of their own.
+
+    rows: shingle, node, label, size, rest, and the row's block of so many blocks.
+    """
+    cells = rows.agg(F.sum((F.col("blocks") + 1) / 2 / DEALT)).first()[0]
+    if not cells:
+        return rows.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(cells / 2))
+    # The only block meets itself. Of several, each meets the others, and itself too.
+    return (rows.join(nodes.select("node", "parities"), "node")
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("shingle", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "node", "label", "size", "rest", "parities")
+            .repartition(parts, "shingle", "low", "high").mapInArrow(_pairs_of_blocks(percent), "a long, b long"))
 
 
 def crowded_links(docs: DataFrame, nodes: DataFrame, crowded: DataFrame, words: int, percent: int) -> DataFrame:
@@ -313,12 +375,29 @@ def crowded_links(docs: DataFrame, nodes: DataFrame, crowded: DataFrame, words:
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = [np.frombuffer(r, np.int64).reshape(5, -1) for batch in batches for r in batch.column("rows").to_pylist()]
-        if blocks:
-            pairs = sharing_pairs(*np.concatenate(blocks, 1), percent)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    pairs = (texts.join(crowded, F.col("doc_id") == F.col("node")).select("node", "label", "text")
-             .mapInArrow(dealt, "part int, rows binary").repartition(parts, "part").mapInArrow(met, "a long, b long").distinct())
+        if not blocks:
+            return
+        rows = np.concatenate(blocks, 1)
+        rows = rows[:, np.lexsort((rows[3], rows[0]))]
+        starts = np.append(0, np.nonzero(np.diff(rows[0]))[0] + 1)
+        many = np.diff(np.append(starts, rows.shape[1]))
+        mixed = np.minimum.reduceat(rows[2], starts) != np.maximum.reduceat(rows[2], starts)
+        count, place = np.repeat(many, many), ranges(np.zeros(len(many), int), many)
+        few = count <= FEW
+        if few.any():
+            pairs = sharing_pairs(*rows[:, few], percent)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs[:, 0], pairs[:, 1])] + [pa.nulls(len(pairs), pa.int64())] * 5, names)
+        often = ~few & np.repeat(mixed, many)
+        shingle, node, label, size, rest = rows[:, often]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in (node, label, shingle, size, rest, place[often] // DEALT, -(-count[often] // DEALT))], names)
+
+    names = ["a", "b", "shingle", "size", "rest", "block", "blocks"]
+    found = (texts.join(crowded, F.col("doc_id") == F.col("node")).select("node", "label", "text")
+             .mapInArrow(dealt, "part int, rows binary").repartition(parts, "part")
+             .mapInArrow(met, ", ".join(f"{name} long" for name in names)).checkpoint())
+    often = found.where("shingle IS NOT NULL").withColumnsRenamed({"a": "node", "b": "label"})
+    pairs = found.where("shingle IS NULL").select("a", "b").unionByName(block_pairs(often, nodes, percent)).distinct()
     return confirmed_links(docs, nodes, pairs, words, percent)
 
 

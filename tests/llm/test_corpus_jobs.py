@@ -170,3 +170,15 @@ def test_licenses_of_odd_rows(spark, odd):
 
 def test_pipeline_packs_what_its_stages_keep(spark):
     assert corpus_pipeline.run(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_form_letters_of_one_template_are_linked_only_to_their_copies(spark):
+    words = [f"w{i}" for i in range(60)]  # made up for the test
+    letters = []
+    for i in range(2200):  # more than one block of documents that share a shingle
+        at = i % 3
+        letters.append((i, " ".join(words[:at] + [f"own{i}x{k}" for k in range(8)] + words[at + 8:])))
+    copies = [(5000 + i, letters[i * 100][1] + " end") for i in range(22)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(letters + copies, "doc_id long, text string"), words=5).collect()
+    assert {r.doc_id: r.component_id for r in got if not r.kept} == {5000 + i: i * 100 for i in range(22)}
+    assert len(got) == 2222
