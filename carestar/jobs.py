@@ -341,6 +341,35 @@ def drugs_given_together(spark: SparkSession, root: str) -> DataFrame:
     return together(silver.silver_medications(read_feed(spark, root, "medications"), DEFAULT_RUN_TS))
 
 
+def drug_stay_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Mean stay length with and without each drug, among stays alike in diagnosis, gender and age."""
+    from carestar.plans.research import drug_stay_comparison as comparison
+    s = star_of(spark, root)
+    return comparison(s.silver_encounters, s.patient_members, s.silver_medications)
+
+
+def stay_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each stay with its patient and medications, written as one JSON document per line and read back."""
+    from carestar.plans.exchange import stay_documents as documents, write_documents
+    s = star_of(spark, root)
+    return write_documents(documents(s.silver_patients, s.silver_encounters, s.silver_medications),
+                           scratch_path(spark, "stay_documents"))
+
+
+# ---- billing -------------------------------------------------------------------
+
+def billing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Why the cost in the encounter fact differs from what is billed now, line by line."""
+    from carestar.plans.billing import billing_reconciliation as reconciliation
+    return reconciliation(read_feed(spark, root, "encounters"))
+
+
+def cost_development(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of each admission month as known at the end of that month and of every later one."""
+    from carestar.plans.billing import cost_development as development
+    return development(read_feed(spark, root, "encounters"))
+
+
 # ---- feed quality --------------------------------------------------------------
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -36,14 +36,14 @@ def silver_patients(patients: DataFrame, run_ts: dt.datetime | str) -> DataFrame
         *ingest_stamp(run_ts, partitioned=False))
 
 
-def typed_encounters(encounters: DataFrame) -> DataFrame:
-    """Encounter feed with dates, cost and stay length typed; nothing dropped."""
+def typed_encounters(encounters: DataFrame, *more: str) -> DataFrame:
+    """Encounter feed with dates, cost and stay length typed; nothing dropped. Columns named in `more` stay too."""
     return encounters.select(
         "encounter_id", "patient_id", "provider_id", "diagnosis_code",
         lenient_date("admit_date").alias("admit_date"),
         lenient_date("discharge_date").alias("discharge_date"),
         decimal_numeral("total_cost").alias("total_cost"),
-        "received_at",
+        "received_at", *more,
     ).withColumn("length_of_stay", days_between("admit_date", "discharge_date"))
 
 

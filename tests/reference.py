@@ -23,6 +23,10 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def norm(v):
     if v is None:
         return None
+    if isinstance(v, dict):  # a struct; Spark gives a tuple
+        v = tuple(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(map(norm, v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (float, decimal.Decimal)):
