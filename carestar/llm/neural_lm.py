@@ -7,9 +7,9 @@ words are classes by themselves; the others form classes of neighbours by
 frequency, so that both steps choose among about the square root of the
 vocabulary. All rarer words count as one, inside which their corpus counts decide.
 
-Noise-contrastive estimation trains the model where the texts lie: the tasks
-start from the same parameters, and their results are averaged, each word's
-by how often a task met it. Scores are true probabilities: matrix products
+Noise-contrastive estimation trains the model on every token, where the texts
+lie: the tasks start from the same parameters, and their results are averaged,
+each word's by how often a task met it. Scores are true probabilities: matrix products
 with all vectors of a step normalise it.
 """
 
@@ -35,8 +35,8 @@ LEAST_COUNT = 5
 #: times the fourth root of the corpus's tokens. That is 70,000 words for 100 million tokens and 1.4 million for 15 trillion.
 AT_HAND, GROWTH = 1 << 16, 700
 SIZE = 16
-#: Training draws this share of all tokens in each round, but at least so many tokens.
-SHARE, LEAST_DRAWN = 1 / 16, 1_000_000
+#: Training goes through a small corpus again until it has learned from so many tokens.
+LEAST_LEARNED = 2_000_000
 ROUNDS, BATCH, NOISE, NOISE_INSIDE, RATE = 2, 4096, 64, 4, 1.0
 #: Tokens of the texts that one training task reads, about; fewer would send more parameters than they teach.
 TASK_TOKENS = 1 << 22
@@ -205,14 +205,16 @@ class Trainer:
         for step in steps:
             self._add(*step)
 
-    def read(self, texts: list[str | None], share: float) -> None:
-        """Steps on tokens drawn from all texts, `share` times as many as they have."""
+    def read(self, texts: list[str | None], passes: int, part: int = 0, parts: int = 1) -> None:
+        """Steps on every token, `passes` times on each; or on one of the parts into which each text is dealt out by place."""
         codes, counts = token_codes(texts)
         units = self.model.look_up(codes)[0]
         last, second = self.model.contexts(units, counts)
-        drawn = self.rng.integers(0, len(units), self.rng.poisson(share * len(units)))
-        for at in range(0, len(drawn), BATCH):
-            some = drawn[at:at + BATCH]
+        places = np.arange(len(units)) - np.repeat(np.cumsum(counts) - counts, counts)
+        own = np.nonzero(places % parts == part)[0]
+        order = self.rng.permuted(np.tile(own, (passes, 1)), axis=1).ravel()
+        for at in range(0, len(order), BATCH):
+            some = order[at:at + BATCH]
             self.learn(units[some], last[some], second[some])
 
 
@@ -221,12 +223,12 @@ def _surprise(scores: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.clip(scores, -30, 30)))
 
 
-def _averages(texts: DataFrame, model: LanguageModel, rate: float, share: float, seed: int) -> LanguageModel:
-    """The model after every task has learned from its own texts; each row of parameters is averaged by how often a task met it."""
+def _averages(texts: DataFrame, model: LanguageModel, passes: int, part: int) -> LanguageModel:
+    """The model after every task has learned its own texts' tokens of one round; each row of parameters is averaged by how often a task met it."""
     def learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(model, rate, seed + TaskContext.get().partitionId())
-        for part in text_slices(batches):
-            trainer.read(part.column("text").to_pylist(), share)
+        trainer = Trainer(model, RATE / (part + 1), (part << 32) + TaskContext.get().partitionId())
+        for some in text_slices(batches):
+            trainer.read(some.column("text").to_pylist(), passes, part, ROUNDS)
         for which, (own, met) in enumerate(zip(trainer.own, trainer.met)):
             for at in range(0, len(own), BLOCK):
                 weight = met[at:at + BLOCK, None]
@@ -273,7 +275,7 @@ def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     top.sort(key=lambda r: (-r.n, r.word))
     model = LanguageModel.untrained(n_tokens, n_words, np.array([r.word for r in top], np.int64), np.array([r.n for r in top], np.int64))
     for k in range(ROUNDS if n_tokens else 0):
-        model = _averages(texts.coalesce(-(-n_tokens // TASK_TOKENS)), model, RATE / (k + 1), max(SHARE, LEAST_DRAWN / n_tokens), k << 32)
+        model = _averages(texts.coalesce(-(-n_tokens // TASK_TOKENS)), model, -(-LEAST_LEARNED // n_tokens), k)
     return model, words
 
 

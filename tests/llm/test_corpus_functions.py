@@ -178,6 +178,21 @@ def test_rare_words_learn_what_stands_before_them():
     assert score[1] > score[0] + 1
 
 
+def test_training_learns_from_every_token():
+    texts = [" ".join(f"w{n}" for n in range(k)) for k in (0, 1, 2, 9, 5000)] + [None]
+    codes, sizes = neural_lm.token_codes(texts)
+    words, counts = np.unique(codes, return_counts=True)
+    model = neural_lm.LanguageModel.untrained(len(codes), len(words), words, counts + neural_lm.LEAST_COUNT)
+    learned = []
+    trainer = neural_lm.Trainer(model, 1.0, 1)
+    trainer.learn = lambda *tokens: learned.append(np.stack(tokens))
+    for part in range(neural_lm.ROUNDS):
+        trainer.read(texts, 3, part, neural_lm.ROUNDS)
+    units = model.look_up(codes)[0]
+    expected = np.stack([units, *model.contexts(units, sizes)])
+    assert sorted(np.hstack(learned).T.tolist()) == sorted(expected.T.tolist() * 3)
+
+
 def test_shingles_and_similarity():
     a = near_duplicates.shingles("A b c d e f", 5)
     assert len(a) == 2 and (a == near_duplicates.shingles("a B  c\nd e f", 5)).all()
