@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from carestar import schemas
+from carestar.functions.ids import restore, shorten
 from carestar.plans import facts
 from carestar.plans.silver import silver_encounters, silver_medications, silver_patients
 from carestar.session import ensure_checkpoint_dir
@@ -76,11 +77,16 @@ def _merge_batches(spark: SparkSession, rows: DataFrame, root: str, schema: T.St
     digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
     found = rows.where(span < len(ends)).groupBy(span.alias("span")).agg(F.count("*").alias("n"), digest.alias("digest"))
     merged = finished_batches(spark, root)
+    ids = [c for c in schema.fieldNames() if c.endswith("_id")]
+
+    def latest(some: DataFrame) -> DataFrame:
+        return restore(latest_per_key(shorten(some, *ids), key), *ids).select(*schema.fieldNames())
+
     for batch in sorted(found.collect()):  # one row for each cutoff
         name = f"{batch.n}_{batch.digest}"
         if name not in merged:
-            write_batch(latest_per_key(rows.where(span == batch.span), key).select(*schema.fieldNames()), root, name)
-    return latest_per_key(read_batches(spark, root, schema).drop("batch"), key).select(*schema.fieldNames())
+            write_batch(latest(rows.where(span == batch.span)), root, name)
+    return latest(read_batches(spark, root, schema).drop("batch"))
 
 
 def apply_patient_batches(spark: SparkSession, patients: DataFrame, table_root: str,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carestar.functions.calendar import date_key, is_weekend
 from carestar.functions.dates import lenient_date, lenient_timestamp, strict_date
+from carestar.functions.ids import id_text, short_id
 from carestar.functions.numbers import cents, decimal_numeral
 from carestar.functions.text import is_blank, normalize_upper, strip_any_space, trim_spaces
 
@@ -76,3 +77,12 @@ def test_calendar_helpers(spark):
     assert one(spark, is_weekend, D(2024, 9, 21), "date") is True
     assert one(spark, is_weekend, None, "date") is False
     assert str(one(spark, cents, 2.675, "double")) == "2.68"
+
+
+def test_short_ids_keep_every_text_apart(spark):
+    uuid = "1a6ce3da-005d-407f-a1da-f5f9acd2955e"
+    texts = [uuid, uuid.upper(), uuid.replace("-", ""), uuid + "\n", "", "\0", "sixteen letters!", "Łucja 日本", " ", "0" * 36, None]
+    df = spark.createDataFrame([(text,) for text in texts], "id string").withColumn("short", short_id(F.col("id")))
+    rows = df.withColumn("back", id_text(F.col("short"))).collect()
+    assert all(r.back == r.id for r in rows) and len({r.short and bytes(r.short) for r in rows}) == len(texts)
+    assert {r.id: r.short and len(r.short) for r in rows}[uuid] == 16
