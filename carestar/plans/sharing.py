@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from carestar import schemas
 from carestar.functions.calendar import CALENDAR_END, CALENDAR_START
+from carestar.functions.ids import id_text, shorten
 from carestar.operators.keys import dense_key
 from carestar.plans.dimensions import dim_time
 from carestar.sources.parquet import write_table
@@ -39,9 +40,19 @@ def _common(facts: DataFrame, value: str) -> DataFrame:
             .where(F.col("_n") >= MIN_PATIENTS).select(value))
 
 
-def _shuffled(df: DataFrame, pseudonym: str) -> DataFrame:
+def _as_bytes(df: DataFrame, *pseudonyms: str) -> DataFrame:
+    """Pseudonyms as bytes, in the same order and half as long as their digits."""
+    return df.withColumns({c: F.unhex(c) for c in pseudonyms})
+
+
+def _as_digits(df: DataFrame, *pseudonyms: str) -> DataFrame:
+    return df.withColumns({c: F.lower(F.hex(c)) for c in pseudonyms})
+
+
+def _shuffled(df: DataFrame, pseudonym: str, *others: str) -> DataFrame:
     """Rows in the order of a pseudonym, which tells nothing about where they stood."""
-    return df.repartitionByRange(pseudonym).sortWithinPartitions(pseudonym)
+    short = _as_bytes(df, pseudonym, *others).repartitionByRange(pseudonym).sortWithinPartitions(pseudonym)
+    return _as_digits(short, pseudonym, *others)
 
 
 def deidentified_warehouse(spark: SparkSession, tables: dict[str, DataFrame], out_root: str, secret: str,
@@ -58,8 +69,11 @@ def deidentified_warehouse(spark: SparkSession, tables: dict[str, DataFrame], ou
     The copy holds no link back to the ids. The secret enters the query plans,
     so plans and event logs of this job need the same care as the secret.
     """
-    def pseudonym(column: str) -> Column:
-        return keyed_hash(secret, F.concat(F.lit("id:"), F.col(column)))
+    def pseudonym(id_: Column | str) -> Column:
+        return keyed_hash(secret, F.concat(F.lit("id:"), id_))
+
+    def of_short(column: str) -> Column:
+        return pseudonym(id_text(F.col(column)))
 
     def write(name: str, df: DataFrame) -> DataFrame:
         return write_table(df, f"{out_root.rstrip('/')}/{name}", df.schema)
@@ -110,21 +124,21 @@ def deidentified_warehouse(spark: SparkSession, tables: dict[str, DataFrame], ou
 
     kept = codes.select(F.col("diagnosis_code").alias("_code"))
     copy["fact_encounter"] = write("fact_encounter", _shuffled(recoded(
-        stays.join(new_patients, F.col("patient_key") == F.col("_old"), "left")
+        shorten(stays, "encounter_id").join(new_patients, F.col("patient_key") == F.col("_old"), "left")
         .join(new_providers, F.col("provider_key") == F.col("_old_provider"), "left")
         .join(kept, F.col("diagnosis_code") == F.col("_code"), "left"),
         "fact_encounter", {
-            "encounter_id": pseudonym("encounter_id"), "patient_key": F.col("_patient"),
+            "encounter_id": of_short("encounter_id"), "patient_key": F.col("_patient"),
             "provider_key": F.col("_provider"), "diagnosis_code": F.col("_code"),
             "admit_date_key": moved("admit_date_key"), "discharge_date_key": moved("discharge_date_key")}),
         "encounter_id"))
     copy["fact_medication_admin"] = write("fact_medication_admin", _shuffled(recoded(
-        given.join(new_patients, F.col("patient_key") == F.col("_old"), "left")
+        shorten(given, "medication_admin_id", "encounter_id").join(new_patients, F.col("patient_key") == F.col("_old"), "left")
         .join(new_drugs, F.col("med_key") == F.col("_old_drug"), "left"),
         "fact_medication_admin", {
-            "medication_admin_id": pseudonym("medication_admin_id"), "encounter_id": pseudonym("encounter_id"),
+            "medication_admin_id": of_short("medication_admin_id"), "encounter_id": of_short("encounter_id"),
             "patient_key": F.col("_patient"), "med_key": F.col("_drug"), "admin_date_key": moved("admin_date_key")}),
-        "medication_admin_id"))
+        "medication_admin_id", "encounter_id"))
     return copy
 
 
@@ -133,8 +147,10 @@ def shared_encounters(copy: dict[str, DataFrame]) -> DataFrame:
     days = copy["dim_time"]
     admitted = days.select(F.col("date_key").alias("admit_date_key"), F.col("date").alias("admit_date"))
     discharged = days.select(F.col("date_key").alias("discharge_date_key"), F.col("date").alias("discharge_date"))
-    return (copy["fact_encounter"].join(copy["dim_patient"], "patient_key", "left")
-            .join(copy["dim_provider"], "provider_key", "left")
+    ids = ["encounter_id", "patient_id", "provider_id"]
+    stays = (_as_bytes(copy["fact_encounter"], "encounter_id").join(_as_bytes(copy["dim_patient"], "patient_id"), "patient_key", "left")
+            .join(_as_bytes(copy["dim_provider"], "provider_id"), "provider_key", "left")
             .join(admitted, "admit_date_key", "left").join(discharged, "discharge_date_key", "left")
             .select("encounter_id", "patient_id", "provider_id", "gender", "age", "zip3", "admit_date", "discharge_date",
                     "length_of_stay_days", "diagnosis_code", "total_cost"))
+    return _as_digits(stays, *ids)
