@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from carestar import schemas
 from carestar.functions.calendar import CALENDAR_END, CALENDAR_START
 from carestar.functions.dates import as_timestamp_literal, utc_date
+from carestar.functions.ids import restore, shorten
 from carestar.operators.keys import dense_key
 from carestar.plans import dimensions, facts, silver
 from carestar.plans.star import DEFAULT_RUN_TS, Feeds
@@ -142,10 +143,10 @@ def advance_warehouse(spark: SparkSession, feeds: Feeds, root: str, cutoff: dt.d
     late = earlier["silver_encounters"].join(arrived, "patient_id", "left_semi")
     rows = with_replaced("fact_encounter", "silver_encounters", late)
     keep("fact_encounter", facts.fact_encounter(rows, now.patient_members(), now.batches("dim_provider"), start, end))
-    given = earlier["silver_medications"]
-    late = given.join(arrived, "patient_id", "left_semi").select("medication_admin_id").unionByName(
-        given.join(fresh["silver_encounters"], "encounter_id", "left_semi").select("medication_admin_id"))
-    rows = with_replaced("fact_medication_admin", "silver_medications", late)
+    given = shorten(earlier["silver_medications"], "medication_admin_id", "patient_id", "encounter_id")
+    late = given.join(shorten(arrived, "patient_id"), "patient_id", "left_semi").select("medication_admin_id").unionByName(
+        given.join(shorten(fresh["silver_encounters"], "encounter_id"), "encounter_id", "left_semi").select("medication_admin_id"))
+    rows = with_replaced("fact_medication_admin", "silver_medications", restore(late, "medication_admin_id"))
     keep("fact_medication_admin", facts.fact_medication_admin(
         rows, now.batches("dim_medication"), now.patient_members(), now.batches("silver_encounters"), start, end))
 
@@ -160,6 +161,8 @@ def administrations_by_name(tables: dict[str, DataFrame]) -> DataFrame:
     people = tables["dim_patient"].select("patient_id", "patient_key")
     drugs = tables["dim_medication"].select(F.col("medication_key").alias("med_key"), "med_name", F.col("route").alias("med_route"))
     days = F.broadcast(tables["dim_time"].select(F.col("date_key").alias("admin_date_key"), F.col("date").alias("admin_date")))
-    return (tables["fact_medication_admin"].join(people, "patient_key", "left").join(drugs, "med_key", "left")
+    ids = ["medication_admin_id", "encounter_id"]
+    named = (shorten(tables["fact_medication_admin"], *ids).join(people, "patient_key", "left").join(drugs, "med_key", "left")
             .join(days, "admin_date_key", "left")
             .select("medication_admin_id", "encounter_id", "patient_id", "med_name", "med_route", "admin_date", "dose", "route", "admin_count"))
+    return restore(named, *ids)
