@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from carestar.session import ensure_checkpoint_dir
@@ -21,6 +22,7 @@ from carestar.session import ensure_checkpoint_dir
 #: Words as runs of anything but ASCII white space, with the space before them.
 _WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 4096
+_PLAN = {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "passes": pa.int64(), "cut": pa.int64()}
 
 
 def words_in(text: Column) -> Column:
@@ -70,8 +72,9 @@ def plan_mix(docs: DataFrame, weight: Callable[[int], float] = cycle_3_1_2, shar
     for (source, n), target in zip(sources, targets):
         passes = int(target // n) if n else 0
         plan.append((source, n, target, passes, round(target - passes * n)))
-    plan = F.broadcast(spark.createDataFrame(
-        plan, "source string, source_size long, target double, passes long, cut long"))  # one row per source
+    # One row per source. As an Arrow table it needs no Python workers on the executors.
+    columns = [pa.array(c, t) for c, t in zip(list(zip(*plan)) or [()] * len(_PLAN), _PLAN.values())]
+    plan = F.broadcast(spark.createDataFrame(pa.Table.from_arrays(columns, list(_PLAN))))
 
     running = F.sum("n").over(Window.partitionBy("source").orderBy("slot"))
     reached = slots.select("source", F.col("slot").alias("cut_slot"), (running - F.col("n")).alias("before"), "n").alias("s").join(

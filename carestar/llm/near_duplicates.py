@@ -186,13 +186,20 @@ def _regions(least: int):
     return found
 
 
-def _agree(least: int):
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, centre = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)[:, 1:]
-                           .reshape(batch.num_rows, VALUES, 2) for c in ("key", "centre"))
-            yield batch.select(["a", "b"]).filter(pa.array((own == centre).all(2).sum(1) >= least))
-    return agree
+def _meet_centres(centres: dict[bytes, tuple[bytes, int]], least: int):
+    """Pairs of nodes and the centre of their region that look alike; centres has the key and node for a region's common prefix."""
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turned in _orders(batches):
+            rows = [(key, node, *centres[key[:1 + 2 * DEPTH]]) for key, node in zip(*(column.to_pylist() for column in turned.columns))
+                    if key[:1 + 2 * DEPTH] in centres]
+            if rows:
+                own, nodes, centre, others = zip(*rows)
+                own, centre = (np.frombuffer(b"".join(keys), np.uint8).reshape(len(rows), -1)[:, 1:].reshape(len(rows), VALUES, 2)
+                               for keys in (own, centre))
+                pairs = np.sort(np.array([nodes, others], np.int64), axis=0)
+                pairs = pairs[:, ((own == centre).all(2).sum(1) >= least) & (pairs[0] != pairs[1])]
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+    return met
 
 
 def _possible(percent: int):
@@ -241,11 +248,12 @@ def likely_links(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     # At most two centres for each partition. Of a region over several partitions the middle one meets all its rows.
     centres = (found.where("key IS NOT NULL").groupBy(head.alias("head"))
                .agg(F.count("*").alias("parts"), F.sort_array(F.collect_list(F.struct("key", "a"))).alias("all"))
-               .where("parts > 1").select("head", F.expr("all[int(parts / 2)]").alias("c")))
-    across = (forest.join(F.broadcast(centres), head == F.col("head")).where("node != c.a")
-              .select(F.least("node", "c.a").alias("a"), F.greatest("node", "c.a").alias("b"), "key", F.col("c.key").alias("centre"))
-              .mapInArrow(_agree(least), "a long, b long"))
-    pairs = found.where("key IS NULL AND a != b").select("a", "b").unionByName(across).distinct()
+               .where("parts > 1").select("head", F.expr("all[int(parts / 2)]").alias("c")).collect())
+    pairs = found.where("key IS NULL AND a != b").select("a", "b")
+    if centres:  # one function turns and compares: with two, every task would hold two Python workers
+        of_region = {bytes(r.head): (bytes(r.c.key), r.c.a) for r in centres}
+        pairs = pairs.unionByName(nodes.mapInArrow(_meet_centres(of_region, least), "a long, b long"))
+    pairs = pairs.distinct()
     return pairs, found.where("key IS NULL AND a = b").select(F.col("a").alias("node")).distinct()
 
 

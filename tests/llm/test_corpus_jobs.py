@@ -182,3 +182,26 @@ def test_form_letters_of_one_template_are_linked_only_to_their_copies(spark):
     got = near_duplicates.near_duplicates(spark.createDataFrame(letters + copies, "doc_id long, text string"), words=5).collect()
     assert {r.doc_id: r.component_id for r in got if not r.kept} == {5000 + i: i * 100 for i in range(22)}
     assert len(got) == 2222
+
+
+def test_a_task_of_likely_links_runs_one_python_function(spark):
+    """Regions over several partitions meet their centre, and no task holds two Python workers for it."""
+    row = np.arange(near_duplicates.VALUES).astype(">u2").tobytes()
+    other = (np.arange(near_duplicates.VALUES) + 1000).astype(">u2").tobytes()
+    nodes = spark.createDataFrame([(k, bytearray(row)) for k in range(3000)] + [(3000, bytearray(other))], "node long, signature binary")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = near_duplicates.likely_links(nodes.checkpoint(), 80)[0]
+        found = {(r.a, r.b) for r in pairs.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    linked = {k for pair in found for k in pair}
+    assert linked == set(range(3000)) and all(a < b for a, b in found)
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
+def test_the_plan_of_a_mix_needs_no_python_worker(spark):
+    docs = made_up(spark, [(k, "some words here", "en", source) for k, source in enumerate(["a", "b", None])]).checkpoint()
+    tree = mixing.plan_mix(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LocalRelation" in tree
