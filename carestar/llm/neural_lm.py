@@ -23,6 +23,7 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pandas.util import hash_array
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -37,7 +38,7 @@ AT_HAND, GROWTH = 1 << 16, 700
 SIZE = 16
 #: Training goes through a small corpus again until it has learned from so many tokens.
 LEAST_LEARNED = 2_000_000
-ROUNDS, BATCH, NOISE, NOISE_INSIDE, RATE = 2, 4096, 64, 4, 1.0
+ROUNDS, BATCH, NOISE, NOISE_INSIDE, RATE = 2, 4096, 64, 8, 1.0
 #: Tokens of the texts that one training task reads, about; fewer would send more parameters than they teach.
 TASK_TOKENS = 1 << 22
 #: Rows of parameters that are averaged together.
@@ -47,15 +48,17 @@ STRETCH, ROWS = 1 << 17, 256
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: The code of a text's end; no word is empty.
-_END = np.uint64(xxhash.xxh3_64_intdigest(b"")).astype(np.int64)
+_END = hash_array(np.array([b""], object), categorize=False).view(np.int64)
 
 
 def token_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, an end after each text, and the number of tokens of each text."""
-    words = [(text or "").encode().translate(_LOWER).split() + [b""] for text in texts]
-    counts = np.fromiter(map(len, words), np.int64, len(words))
-    codes = (xxhash.xxh3_64_intdigest(word) for own in words for word in own)
-    return np.fromiter(codes, np.uint64, counts.sum()).view(np.int64), counts
+    words, ends = [], [0]
+    for text in texts:
+        words += (text or "").encode().translate(_LOWER).split()
+        words.append(b"")
+        ends.append(len(words))
+    return hash_array(np.array(words, object), categorize=False).view(np.int64), np.diff(ends)
 
 
 @dataclass(frozen=True)
@@ -105,14 +108,16 @@ class LanguageModel:
         """Unit of each token, and its count (-1 if it isn't at hand)."""
         if not len(self.words):
             return np.zeros(len(codes), np.int64), np.full(len(codes), -1)
-        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
+        at, order = np.empty(len(codes), np.int64), np.argsort(codes)
+        at[order] = np.searchsorted(self.words, codes[order])  # in order, neighbours end close together
+        at = np.minimum(at, len(self.words) - 1)
         known = self.words[at] == codes
         unit = self.place[at] + 1
         return np.where(known & (unit < len(self.before)), unit, 0), np.where(known, self.counts[at], -1)
 
     def contexts(self, units: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The units one and two before each token; ends stand before a text."""
-        end = int(self.look_up(np.array([_END]))[0][0])
+        end = int(self.look_up(_END)[0][0])
         starts = np.cumsum(counts) - counts
         last, second = np.roll(units, 1), np.roll(units, 2)
         last[starts] = second[starts] = end
@@ -126,7 +131,7 @@ class LanguageModel:
         hidden = np.ones((len(context), SIZE + 1), np.float32)  # the last column meets the bias
         hidden[:, :SIZE] = self.before[last] * self.weights[0] + self.before[second] * self.weights[1]
         classes = self.class_of(units)
-        result = np.einsum("ij,ij->i", hidden[row], self.heads[classes])
+        result = np.einsum("ij,ij->i", hidden.take(row, 0), self.heads.take(classes, 0))
         total = np.empty(len(context), np.float32)
         for at in range(0, len(context), ROWS):
             total[at:at + ROWS] = _log_sum(hidden[at:at + ROWS] @ self.heads.T)
@@ -137,7 +142,7 @@ class LanguageModel:
             start, stop = self.starts[classes[own[0]]:][:2]
             for at in range(0, len(own), ROWS):
                 some = own[at:at + ROWS]
-                scores = hidden[row[some]] @ self.after[start:stop].T
+                scores = hidden.take(row[some], 0) @ self.after[start:stop].T
                 result[some] += scores[np.arange(len(some)), units[some] - start] - _log_sum(scores)
         return result
 
@@ -170,57 +175,77 @@ class Trainer:
         self.noise /= self.noise.sum()
         self.log_noise = np.log(NOISE * self.noise).astype(np.float32)
 
-    def _add(self, which: int, index: np.ndarray, rows: np.ndarray) -> None:
-        """One adaptive step along rows[k] for parameters index[k], which may repeat."""
-        order = np.argsort(index, kind="stable")
-        starts = np.append(0, np.nonzero(np.diff(index[order]))[0] + 1)
-        found, step = index[order[starts]], np.add.reduceat(rows[order], starts)
-        self.squares[which][found] += step ** 2
-        self.own[which][found] += self.rate * step / np.sqrt(self.squares[which][found])
-        self.met[which][found] += np.diff(np.append(starts, len(index)))
+    def _add(self, which: int, index: np.ndarray, rows: np.ndarray, met: np.ndarray | None = None) -> None:
+        """One adaptive step along rows[k] for parameters index[k], which may repeat; met[k] tokens (1 by default) are summed in a row."""
+        order = np.argsort(index)
+        index = index[order]
+        starts = np.append(0, np.nonzero(np.diff(index))[0] + 1)
+        found, times = index[starts], np.diff(np.append(starts, len(index)))
+        step, again = rows.take(order[starts], 0), times > 1
+        if again.any():  # summing costs more than copying, and most rows come once
+            ends = np.cumsum(times[again])
+            step[again] = np.add.reduceat(rows.take(order[np.repeat(again, times)], 0), ends - times[again])
+        squares = self.squares[which].take(found, 0) + step * step
+        self.squares[which][found] = squares
+        step *= self.rate
+        step /= np.sqrt(squares)
+        self.own[which][found] = self.own[which].take(found, 0) + step
+        self.met[which][found] += times if met is None else np.add.reduceat(met[order], starts)
 
     def learn(self, units: np.ndarray, last: np.ndarray, second: np.ndarray) -> None:
-        """One step on a batch of tokens and the two before each."""
+        """One step on a batch of tokens and the two before each. Tokens of a class share the noise words inside it."""
         before, after, heads, weights = self.own
+        order = np.argsort(units)
+        units, last, second = units[order], last[order], second[order]  # so that every class lies in a row
+        near, far = before.take(last, 0), before.take(second, 0)
         hidden = np.ones((len(units), SIZE + 1), np.float32)
-        hidden[:, :SIZE] = before[last] * weights[0] + before[second] * weights[1]
+        hidden[:, :SIZE] = near * weights[0] + far * weights[1]
         classes, false = self.model.class_of(units), self.rng.choice(len(heads), NOISE, p=self.noise)
-        up = _surprise((hidden * heads[classes]).sum(1) - self.log_noise[classes]) / BATCH
-        down = -_surprise(self.log_noise[false] - hidden @ heads[false].T) / BATCH
-        to_hidden = up[:, None] * heads[classes] + down @ heads[false]
-        steps = [(2, np.append(classes, false), np.concatenate([up[:, None] * hidden, down.T @ hidden]))]
-        inside = np.nonzero(classes >= self.model.side)[0]
-        if len(inside):
-            start, stop = self.model.starts[classes[inside]], self.model.starts[classes[inside] + 1]
-            size, own = stop - start, hidden[inside]
-            false = start[:, None] + (self.rng.random((len(inside), NOISE_INSIDE)) * size[:, None]).astype(np.int64)
-            log_noise = np.log(NOISE_INSIDE / size).astype(np.float32)
-            up = _surprise((own * after[units[inside]]).sum(1) - log_noise) / BATCH
-            down = -_surprise(log_noise[:, None] - np.einsum("ij,ikj->ik", own, after[false])) / BATCH
-            to_hidden[inside] += up[:, None] * after[units[inside]] + np.einsum("ik,ikj->ij", down, after[false])
-            steps.append((1, np.append(units[inside], false), np.concatenate([up[:, None] * own, (down[:, :, None] * own[:, None]).reshape(-1, SIZE + 1)])))
+        firsts = np.append(0, np.nonzero(np.diff(classes))[0] + 1)
+        true, noise = heads.take(classes, 0), heads[false]
+        up = _surprise(np.einsum("ij,ij->i", hidden, true) - self.log_noise[classes])
+        down = -_surprise(self.log_noise[false] - hidden @ noise.T)
+        to_hidden = up[:, None] * true + down @ noise
+        steps = [(2, np.append(classes[firsts], false), np.concatenate([np.add.reduceat(up[:, None] * hidden, firsts), down.T @ hidden]),
+                  np.append(np.diff(np.append(firsts, len(units))), np.ones(NOISE, int)))]
+        inside = np.searchsorted(units, self.model.side)
+        if inside < len(units):
+            units, own, firsts = units[inside:], hidden[inside:], firsts[firsts >= inside] - inside
+            start, stop = self.model.starts[classes[inside:][firsts]], self.model.starts[classes[inside:][firsts] + 1]
+            times = np.diff(np.append(firsts, len(units)))
+            false = start[:, None] + (self.rng.random((len(start), NOISE_INSIDE)) * (stop - start)[:, None]).astype(np.int64)
+            true, noise = after.take(units, 0), np.repeat(after.take(false, 0), times, 0)
+            log_noise = np.repeat(np.log(NOISE_INSIDE / (stop - start)).astype(np.float32), times)
+            up = _surprise(np.einsum("ij,ij->i", own, true) - log_noise)
+            down = -_surprise(log_noise[:, None] - np.einsum("ij,ikj->ik", own, noise))
+            to_hidden[inside:] += up[:, None] * true + np.einsum("ik,ikj->ij", down, noise)
+            of_noise = np.add.reduceat((down[:, :, None] * own[:, None]).reshape(len(own), -1), firsts)
+            steps.append((1, np.append(units, false), np.concatenate([up[:, None] * own, of_noise.reshape(-1, SIZE + 1)])))
         to_hidden = to_hidden[:, :SIZE]
         steps.append((0, np.append(last, second), np.concatenate([to_hidden * weights[0], to_hidden * weights[1]])))
-        steps.append((3, np.arange(2), np.stack([(to_hidden * before[last]).sum(0), (to_hidden * before[second]).sum(0)])))
+        steps.append((3, np.arange(2), np.stack([np.einsum("ij,ij->j", to_hidden, near), np.einsum("ij,ij->j", to_hidden, far)])))
         for step in steps:
             self._add(*step)
 
     def read(self, texts: list[str | None], passes: int, part: int = 0, parts: int = 1) -> None:
-        """Steps on every token, `passes` times on each; or on one of the parts into which each text is dealt out by place."""
+        """Steps on every token, `passes` times on each; or on those of one of the parts into which whole texts are dealt out."""
+        if parts > 1:
+            texts = [text for text in texts if xxhash.xxh3_64_intdigest(text or "") % parts == part]
         codes, counts = token_codes(texts)
         units = self.model.look_up(codes)[0]
         last, second = self.model.contexts(units, counts)
-        places = np.arange(len(units)) - np.repeat(np.cumsum(counts) - counts, counts)
-        own = np.nonzero(places % parts == part)[0]
-        order = self.rng.permuted(np.tile(own, (passes, 1)), axis=1).ravel()
+        order = self.rng.permuted(np.tile(np.arange(len(units)), (passes, 1)), axis=1).ravel()
         for at in range(0, len(order), BATCH):
             some = order[at:at + BATCH]
             self.learn(units[some], last[some], second[some])
 
 
 def _surprise(scores: np.ndarray) -> np.ndarray:
-    """1 - sigmoid: how wrong it was to doubt a true word, or with the sign turned, to believe a false one."""
-    return 1 / (1 + np.exp(np.clip(scores, -30, 30)))
+    """1 - sigmoid, shared out over a batch: how wrong it was to doubt a true word, or with the sign turned, to believe a false one."""
+    result = np.tanh(scores * 0.5)
+    result -= 1
+    result *= -0.5 / BATCH
+    return result
 
 
 def _averages(texts: DataFrame, model: LanguageModel, passes: int, part: int) -> LanguageModel:

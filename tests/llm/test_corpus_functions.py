@@ -193,6 +193,18 @@ def test_training_learns_from_every_token():
     assert sorted(np.hstack(learned).T.tolist()) == sorted(expected.T.tolist() * 3)
 
 
+def test_each_round_splits_only_its_own_texts(monkeypatch):
+    texts = [f"text number {k}" for k in range(100)] + [None]
+    codes, sizes = neural_lm.token_codes(texts)
+    words, counts = np.unique(codes, return_counts=True)
+    trainer = neural_lm.Trainer(neural_lm.LanguageModel.untrained(len(codes), len(words), words, counts), 1.0, 1)
+    split, whole = [], neural_lm.token_codes
+    monkeypatch.setattr(neural_lm, "token_codes", lambda some: split.extend(some) or whole(some))
+    for part in range(neural_lm.ROUNDS):
+        trainer.read(texts, 1, part, neural_lm.ROUNDS)
+    assert sorted(split, key=str) == sorted(texts, key=str)
+
+
 def test_shingles_and_similarity():
     a = near_duplicates.shingles("A b c d e f", 5)
     assert len(a) == 2 and (a == near_duplicates.shingles("a B  c\nd e f", 5)).all()
