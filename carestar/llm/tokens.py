@@ -9,6 +9,7 @@ numpy gathers the ids of all texts. The result equals encoding every text whole.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Iterator
@@ -28,6 +29,8 @@ ROW_BYTES = 256
 KEPT = 1 << 18
 #: The split pattern of the 50k byte-level vocabulary.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Characters beyond the first 65,536, for which the faster pattern below does not hold.
+_FAR = re.compile("[\U00010000-\U0010ffff]")
 
 
 @lru_cache(maxsize=2)
@@ -42,6 +45,16 @@ def load_tokenizer(folder: str | None = None) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def _near_pre_token() -> re.Pattern:
+    """PRE_TOKEN for texts without far characters, its classes written out; the standard module runs it several times as fast."""
+    near = "".join(map(chr, range(0x10000)))
+    letters, numbers, spaces = ("".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(kind, near))
+                                for kind in (r"\p{L}+", r"\p{N}+", r"\s+"))
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+                      f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
 def _byte_letters() -> str:
     """The letter that byte-level vocabularies write for each byte: itself if printable, else the next from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -112,9 +125,10 @@ def encode_pieces(pieces: list[str], folder: str | None = None) -> tuple[np.ndar
 def pre_tokens(text: str) -> Iterator[list[str]]:
     """The text's pre-tokens, in lists that cover about SLICE_BYTES characters each."""
     at, reach = 0, SLICE_BYTES
+    pattern = PRE_TOKEN if not text.isascii() and _FAR.search(text) else _near_pre_token()
     while at < len(text):
         stop = at + reach
-        pieces = PRE_TOKEN.findall(text, at, stop)
+        pieces = pattern.findall(text, at, stop)
         end = min(stop, len(text))
         while pieces and stop - 2 < end < len(text):  # what lies beyond the stretch may change these
             end -= len(pieces.pop())

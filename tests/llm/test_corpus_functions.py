@@ -23,6 +23,19 @@ def test_ids_equal_encoding_every_text_whole():
     assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [encoded(t) for t in ODD_TEXTS * 2]
 
 
+def test_common_texts_split_faster_and_alike():
+    near = [chr(k) for k in range(0x10000) if not 0xD800 <= k < 0xE000]
+    random.Random(4).shuffle(near)
+    for text in ("".join(near), " ".join(near), "a".join(near), "1 ".join(near), "".join(near) + "\U00020000 \U0001D7CE\U0001F600"):
+        assert sum(tokens.pre_tokens(text), []) == tokens.PRE_TOKEN.findall(text)
+    text, seconds = "Some words, 12 of them; é and ñ too.\n" * 20_000, []
+    for split in (tokens.PRE_TOKEN.findall, lambda t: list(tokens.pre_tokens(t))):
+        began = time.process_time()
+        split(text)
+        seconds.append(time.process_time() - began)
+    assert seconds[1] < 0.75 * seconds[0]
+
+
 def test_long_texts_are_encoded_in_stretches(monkeypatch):
     rnd = random.Random(1)
     text = "".join(rnd.choices(["word", " ", "  ", "\n", "'re", "é", "12", "!?", "a" * 40], k=3000))
