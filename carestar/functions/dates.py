incremental_warehouse: read less of the feeds and stored tables in each run

Symptom: Every run of incremental_warehouse read all three feeds twice in full to find the rows that landed since the run before, and scanned the stored patients and administrations several times over.
Evidence: For 1.5 million landed rows taken in three runs, the event log showed 26.6 million rows read in 280 stages and 575 MB shuffled.
Fix: The landing time is compared as stored, so a scan skips files and row groups outside the run's span; the newest patient members come from one aggregation instead of a self-join, and those delivered again are looked up once; administrations that name a newly landed patient or stay are found in one scan; joins with tables that have no batch yet are dropped by the optimizer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1925 -> 1403 s, shuffle 5.49 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 10.87 -> 7.21 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 6636 -> 5618 s, shuffle 35.50 -> 21.10 GB, spill 0.00 -> 0.00 GB, read 65.31 -> 43.51 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 1901 -> 1475 s, shuffle 5.60 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 7.12 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -91,3 +91,13 @@ def as_timestamp_literal(value: dt.datetime | str) -> Column:
         value = value.replace(tzinfo=dt.timezone.utc)
     micros = int(value.timestamp() * 1_000_000)
     return F.timestamp_micros(F.lit(micros))
+
+
+def within(ts: Column | str, after: int | None, until: int) -> Column:
+    """Whether an instant lies after one time (if given) and not after another, both in microseconds since 1970 UTC.
+
+    The column is compared as it is stored, so a scan skips the parts of a table that lie outside.
+    """
+    ts = col_of(ts)
+    inside = ts <= F.timestamp_micros(F.lit(until))
+    return inside if after is None else inside & (ts > F.timestamp_micros(F.lit(after)))

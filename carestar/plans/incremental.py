@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from carestar import schemas
 from carestar.functions.calendar import CALENDAR_END, CALENDAR_START
-from carestar.functions.dates import as_timestamp_literal, utc_date
+from carestar.functions.dates import as_timestamp_literal, utc_date, within
 from carestar.functions.ids import restore, shorten
 from carestar.operators.keys import dense_key
 from carestar.plans import dimensions, facts, silver
@@ -50,7 +50,7 @@ class StoredWarehouse:
         return record.orderBy(F.col("batch").cast("int").desc()).first()
 
     def patient_members(self) -> DataFrame:
-        return newest_rows(self.batches("dim_patient", MEMBERS), "patient_id").drop("batch")
+        return newest_rows(self.batches("dim_patient", MEMBERS), "patient_id", single=True).drop("batch")
 
     def fact(self, name: str) -> DataFrame:
         """Rows of a fact that no later run has replaced."""
@@ -73,10 +73,13 @@ class StoredWarehouse:
                 for name, schema in schemas.WAREHOUSE_TABLES.items()}
 
 
-def _with_new_members(known: DataFrame, found: DataFrame, natural: list[str], key: str) -> DataFrame:
-    """The members of found that known lacks, with the keys after those in use."""
+def _next_key(members: DataFrame, key: str) -> int:
+    return members.agg(F.coalesce(F.max(key) + 1, F.lit(0))).first()[0]
+
+
+def _with_new_members(known: DataFrame, found: DataFrame, natural: list[str], key: str, used: int) -> DataFrame:
+    """The members of found that known lacks, with keys from used on."""
     same = [known[c].eqNullSafe(found[c]) for c in natural]
-    used = known.agg(F.coalesce(F.max(key) + 1, F.lit(0))).first()[0]
     new = found.join(known, same, "left_anti").select(*found.columns)
     return dense_key(new, natural, key).withColumn(key, (F.col(key) + used).cast("long"))
 
@@ -99,9 +102,7 @@ def advance_warehouse(spark: SparkSession, feeds: Feeds, root: str, cutoff: dt.d
     until = (cutoff - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
     new, marks = {}, {}
     for feed in FEEDS:
-        before = last[feed] if last else None
-        rows = getattr(feeds, feed).where(landed <= until)
-        new[feed] = rows if before is None else rows.where(landed > before)
+        new[feed] = getattr(feeds, feed).where(within("received_at", last[feed] if last else None, until))
         marks[feed] = new[feed].agg(F.max(landed)).first()[0]
     if not any(mark is not None for mark in marks.values()):
         return stored.tables()
@@ -119,18 +120,22 @@ def advance_warehouse(spark: SparkSession, feeds: Feeds, root: str, cutoff: dt.d
 
     # A patient's member may change with a new delivery; its key stays.
     order, kept = ["dob", "gender", "zip"], ["gender", "dob", "zip"]
-    known = stored.patient_members()
-    touched = known.join(fresh["silver_patients"], "patient_id", "left_semi").select("patient_id", *kept)
-    members = dimensions.survivor_per_key(touched.unionByName(fresh["silver_patients"].select("patient_id", *kept)), "patient_id", order, kept)
-    arrived = _with_new_members(known, members, ["patient_id"], "patient_key").select(*MEMBERS.fieldNames()).checkpoint()
-    changed = members.join(known.select("patient_id", "patient_key"), "patient_id")
-    keep("dim_patient", arrived.unionByName(changed.select(*MEMBERS.fieldNames())), MEMBERS)
+    known, delivered = stored.patient_members(), fresh["silver_patients"].select("patient_id", *kept)
+    touched = known.join(delivered, known["patient_id"].eqNullSafe(delivered["patient_id"]), "left_semi")
+    if last is not None:
+        touched = touched.checkpoint()  # looked up once for the steps below
+    members = dimensions.survivor_per_key(touched.select("patient_id", *kept).unionByName(delivered), "patient_id", order, kept)
+    used = _next_key(stored.batches("dim_patient", MEMBERS), "patient_key")
+    added = _with_new_members(touched, members, ["patient_id"], "patient_key", used)
+    changed = members.join(touched.select("patient_id", "patient_key"), "patient_id")
+    arrived = keep("dim_patient", added.unionByName(changed), MEMBERS).where(F.col("patient_key") >= used)
     for name, found, natural, key in (
             ("dim_provider", fresh["silver_encounters"].select("provider_id").distinct(), ["provider_id"], "provider_key"),
             ("dim_diagnosis", dimensions.diagnosis_members(fresh["silver_encounters"]), ["diagnosis_code"], "diagnosis_key"),
             ("dim_medication", fresh["silver_medications"].select(*dimensions.medication_member()).distinct(), ["med_name", "route"],
              "medication_key")):
-        keep(name, _with_new_members(stored.batches(name), found, natural, key))
+        members = stored.batches(name)
+        keep(name, _with_new_members(members, found, natural, key, _next_key(members, key)))
 
     now = StoredWarehouse(spark, root)
     now.runs = stored.runs | {run}
@@ -144,8 +149,9 @@ def advance_warehouse(spark: SparkSession, feeds: Feeds, root: str, cutoff: dt.d
     rows = with_replaced("fact_encounter", "silver_encounters", late)
     keep("fact_encounter", facts.fact_encounter(rows, now.patient_members(), now.batches("dim_provider"), start, end))
     given = shorten(earlier["silver_medications"], "medication_admin_id", "patient_id", "encounter_id")
-    late = given.join(shorten(arrived, "patient_id"), "patient_id", "left_semi").select("medication_admin_id").unionByName(
-        given.join(shorten(fresh["silver_encounters"], "encounter_id"), "encounter_id", "left_semi").select("medication_admin_id"))
+    named = given.select("medication_admin_id", F.explode(F.array("patient_id", "encounter_id")).alias("id"))
+    landed_now = arrived.select(F.col("patient_id").alias("id")).union(fresh["silver_encounters"].select("encounter_id"))
+    late = named.join(shorten(landed_now, "id"), "id", "left_semi").select("medication_admin_id")
     rows = with_replaced("fact_medication_admin", "silver_medications", restore(late, "medication_admin_id"))
     keep("fact_medication_admin", facts.fact_medication_admin(
         rows, now.batches("dim_medication"), now.patient_members(), now.batches("silver_encounters"), start, end))

@@ -29,11 +29,17 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, names: se
     paths = [f"{root}/batch={name}" for name in sorted(done if names is None else done & names)]
     stored = T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
     if not paths:
-        return spark.createDataFrame([], stored)
+        return spark.createDataFrame([], stored).limit(0)  # the optimizer sees that it is empty and drops joins with it
     return spark.read.schema(stored).option("basePath", root).parquet(*paths)
 
 
-def newest_rows(df: DataFrame, key: str) -> DataFrame:
-    """The rows of each key that its last batch holds; batches are numbered."""
+def newest_rows(df: DataFrame, key: str, single: bool = False) -> DataFrame:
+    """The rows of each key that its last batch holds; batches are numbered.
+
+    ``single`` says that no batch holds a key twice: then one pass over the rows finds them.
+    """
+    if single:
+        newest = [F.max_by(c, F.col("batch").cast("long")).alias(c) for c in df.columns if c != key]
+        return df.groupBy(key).agg(*newest).select(*df.columns)
     last = df.groupBy(F.col(key).alias("_key")).agg(F.max(F.col("batch").cast("long")).alias("_last"))
     return (df.join(last, F.col(key).eqNullSafe(F.col("_key")) & (F.col("batch").cast("long") == F.col("_last")), "left_semi"))
