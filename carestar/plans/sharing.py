@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from carestar import schemas
@@ -50,8 +51,11 @@ def _as_digits(df: DataFrame, *pseudonyms: str) -> DataFrame:
 
 
 def _shuffled(df: DataFrame, pseudonym: str, *others: str) -> DataFrame:
-    """Rows in the order of a pseudonym, which tells nothing about where they stood."""
-    short = _as_bytes(df, pseudonym, *others).repartitionByRange(pseudonym).sortWithinPartitions(pseudonym)
+    """Rows dealt out and ordered by a pseudonym, which tells nothing about where they stood.
+
+    Ranges of pseudonyms would do as well, but to find them Spark computes all rows once more.
+    """
+    short = _as_bytes(df, pseudonym, *others).repartition(pseudonym).sortWithinPartitions(pseudonym)
     return _as_digits(short, pseudonym, *others)
 
 
@@ -91,7 +95,7 @@ def deidentified_warehouse(spark: SparkSession, tables: dict[str, DataFrame], ou
             providers.select(pseudonym("provider_id").alias("provider_id")), ["provider_id"], "provider_key")),
     }
 
-    codes = _common(stays, "diagnosis_code")
+    codes = _common(stays, "diagnosis_code").persist(StorageLevel.DISK_ONLY)
     copy["dim_diagnosis"] = write("dim_diagnosis", dense_key(
         tables["dim_diagnosis"].drop("diagnosis_key").join(codes, "diagnosis_code", "left_semi"),
         ["diagnosis_code"], "diagnosis_key"))
@@ -101,12 +105,12 @@ def deidentified_warehouse(spark: SparkSession, tables: dict[str, DataFrame], ou
         drugs.select("med_name", "route").join(names, "med_name", "left_semi"), ["med_name", "route"],
         "medication_key"))
 
-    # From old keys to new ones; these are joined, never stored.
+    # From old keys to new ones; these are joined and stay in no table. Both facts need those of patients.
     draw = F.conv(F.substring(keyed_hash(secret, F.concat(F.lit("days:"), F.col("patient_id"))), 1, 15), 16, 10)
     new_patients = (patients.select(F.col("patient_key").alias("_old"), pseudonym("patient_id").alias("patient_id"),
                                     (F.pmod(draw.cast("long"), F.lit(MAX_SHIFT_DAYS)) + 1).alias("_shift"))
                     .join(copy["dim_patient"].select("patient_id", F.col("patient_key").alias("_patient")), "patient_id")
-                    .drop("patient_id"))
+                    .drop("patient_id").persist(StorageLevel.DISK_ONLY))
     member = copy["dim_provider"].select(F.col("provider_id").alias("_pseudonym"), F.col("provider_key").alias("_provider"))
     new_providers = (providers.select(F.col("provider_key").alias("_old_provider"), pseudonym("provider_id").alias("_id"))
                      .join(member, F.col("_id").eqNullSafe(F.col("_pseudonym"))).select("_old_provider", "_provider"))
@@ -123,22 +127,26 @@ def deidentified_warehouse(spark: SparkSession, tables: dict[str, DataFrame], ou
         return fact.select(*[changed.get(c, F.col(c)).alias(c) for c in columns])
 
     kept = codes.select(F.col("diagnosis_code").alias("_code"))
-    copy["fact_encounter"] = write("fact_encounter", _shuffled(recoded(
-        shorten(stays, "encounter_id").join(new_patients, F.col("patient_key") == F.col("_old"), "left")
-        .join(new_providers, F.col("provider_key") == F.col("_old_provider"), "left")
-        .join(kept, F.col("diagnosis_code") == F.col("_code"), "left"),
-        "fact_encounter", {
-            "encounter_id": of_short("encounter_id"), "patient_key": F.col("_patient"),
-            "provider_key": F.col("_provider"), "diagnosis_code": F.col("_code"),
-            "admit_date_key": moved("admit_date_key"), "discharge_date_key": moved("discharge_date_key")}),
-        "encounter_id"))
-    copy["fact_medication_admin"] = write("fact_medication_admin", _shuffled(recoded(
-        shorten(given, "medication_admin_id", "encounter_id").join(new_patients, F.col("patient_key") == F.col("_old"), "left")
-        .join(new_drugs, F.col("med_key") == F.col("_old_drug"), "left"),
-        "fact_medication_admin", {
-            "medication_admin_id": of_short("medication_admin_id"), "encounter_id": of_short("encounter_id"),
-            "patient_key": F.col("_patient"), "med_key": F.col("_drug"), "admin_date_key": moved("admin_date_key")}),
-        "medication_admin_id", "encounter_id"))
+    try:
+        copy["fact_encounter"] = write("fact_encounter", _shuffled(recoded(
+            shorten(stays, "encounter_id").join(new_patients, F.col("patient_key") == F.col("_old"), "left")
+            .join(new_providers, F.col("provider_key") == F.col("_old_provider"), "left")
+            .join(kept, F.col("diagnosis_code") == F.col("_code"), "left"),
+            "fact_encounter", {
+                "encounter_id": of_short("encounter_id"), "patient_key": F.col("_patient"),
+                "provider_key": F.col("_provider"), "diagnosis_code": F.col("_code"),
+                "admit_date_key": moved("admit_date_key"), "discharge_date_key": moved("discharge_date_key")}),
+            "encounter_id"))
+        copy["fact_medication_admin"] = write("fact_medication_admin", _shuffled(recoded(
+            shorten(given, "medication_admin_id", "encounter_id").join(new_patients, F.col("patient_key") == F.col("_old"), "left")
+            .join(new_drugs, F.col("med_key") == F.col("_old_drug"), "left"),
+            "fact_medication_admin", {
+                "medication_admin_id": of_short("medication_admin_id"), "encounter_id": of_short("encounter_id"),
+                "patient_key": F.col("_patient"), "med_key": F.col("_drug"), "admin_date_key": moved("admin_date_key")}),
+            "medication_admin_id", "encounter_id"))
+    finally:
+        codes.unpersist()
+        new_patients.unpersist()
     return copy
 
 
