merge_fact_medication_admin: read only its own rows for each batch

Symptom: merge_fact_medication_admin read the whole medication feed again for every batch that it merged, so a merge of more batches read more of the same rows.
Evidence: For 1.1 million administrations merged in five batches, the event log showed 10.25 million rows read, of them 5.5 million by the five batches.
Fix: A batch's span of landing time was tested by an expression that a Parquet scan cannot use. It is now a comparison of the landing time itself, so the scan skips files and row groups outside the span. Patient upserts are merged by the same code and gain likewise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1142 -> 1127 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.82 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5209 -> 4747 s, shuffle 26.13 -> 26.13 GB, spill 0.41 -> 0.41 GB, read 27.55 -> 16.88 GB, longest task 52 -> 41 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1104 -> 1087 s, shuffle 4.05 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.76 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 471 -> 471 MB.

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from carestar import schemas
+from carestar.functions.dates import within
 from carestar.functions.ids import restore, shorten
 from carestar.plans import facts
 from carestar.plans.silver import silver_encounters, silver_medications, silver_patients
@@ -85,7 +86,9 @@ def _merge_batches(spark: SparkSession, rows: DataFrame, root: str, schema: T.St
     for batch in sorted(found.collect()):  # one row for each cutoff
         name = f"{batch.n}_{batch.digest}"
         if name not in merged:
-            write_batch(latest(rows.where(span == batch.span)), root, name)
+            taken = (within("received_at", ends[batch.span - 1], ends[batch.span]) if batch.span
+                     else F.isnull("received_at") | within("received_at", None, ends[0]))
+            write_batch(latest(rows.where(taken)), root, name)
     return latest(read_batches(spark, root, schema).drop("batch"))
 
 

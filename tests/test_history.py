@@ -161,3 +161,28 @@ def test_merged_administrations_resume_and_add_nothing_twice(spark):
     before = finished_batches(spark, root)
     assert rows(merge(cutoffs), got.columns) == rows(got, got.columns)
     assert finished_batches(spark, root) == before and len(before) == 2
+
+
+def test_rows_of_a_batch_are_chosen_in_the_scan(spark, monkeypatch):
+    # Made-up deliveries, one file for each year; the first has rows without an id or a landing time.
+    from carestar.schemas import feed_schema
+    schema, folder, root, read = feed_schema("medications"), tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="merge-"), []
+    blank = dict.fromkeys(schema.fieldNames())
+    landings = [dt.datetime(year, 6, 1, tzinfo=UTC) for year in (2022, 2023, 2024)]
+    for landed in landings:
+        some = [blank | {"medication_admin_id": id_, "dose": str(landed.year), "received_at": landed} for id_ in ("m", "m", f"n{landed.year}")]
+        if landed == landings[0]:
+            some += [blank | {"dose": "a", "received_at": landed}, blank | {"medication_admin_id": "o", "dose": "b"}]
+        spark.createDataFrame(some, schema).coalesce(1).write.mode("append").parquet(folder)
+    write = history.write_batch
+
+    def counting(df, path, name):
+        write(df, path, name)
+        text = df._jdf.queryExecution().executedPlan().toString()
+        read.append("LessThanOrEqual(received_at" in text.partition("PushedFilters")[2])
+
+    monkeypatch.setattr(history, "write_batch", counting)
+    got = history._merge_batches(spark, spark.read.schema(schema).parquet(folder), root, schema, "medication_admin_id", landings)
+    assert read == [True] * 3
+    assert Counter((r.medication_admin_id, r.dose) for r in got.collect()) == Counter(
+        [("m", "2024"), ("n2022", "2022"), ("n2023", "2023"), ("n2024", "2024"), (None, "a"), ("o", None)])
